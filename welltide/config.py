@@ -81,3 +81,13 @@ class Window:
 
 DEFAULT_WINDOW = Window(dt.date(2022, 1, 1), dt.date(2026, 8, 1))
 DEFAULT_CUTOFF = DEFAULT_WINDOW.end
+
+# Default evaluation clock of the scheduled gates (a parameter, never the
+# system time) and the expected source address of each price series.
+DEFAULT_NOW = dt.datetime(2026, 10, 15, 0, 0, 0, tzinfo=dt.timezone.utc)
+PRICE_SOURCE_URLS = {
+    "oil": "https://prices.example.org/series/oil-monthly.htm",
+    "gas": "https://prices.example.org/series/gas-monthly.htm",
+}
+# Earlier load cutoff compared against the current fact by the snapshot audits.
+DEFAULT_SNAPSHOT_T0 = dt.datetime(2026, 6, 1, 0, 0, 0, tzinfo=dt.timezone.utc)

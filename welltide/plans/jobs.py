@@ -7,21 +7,59 @@ they compose take every parameter explicitly.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from welltide import config as C
 from welltide.operators import fact as FACT
 from welltide.operators import mart as MART
 from welltide.operators import rollups as R
 from welltide.operators import valuation as V
+from welltide.operators import quality as Q
+from welltide.operators import views as VW
+from welltide.session import checkpoint_root, materialize, scratch_path
+from welltide.sources import price_pages as PP
 from welltide.sources import tables as T
 from welltide.sources.groups import operator_group_scan as _scan_groups
 
 
 # ---------------------------------------------------------------- shared inputs
 
+# Tables written once per application and read by every later job: the fact
+# and the mart are inputs of many jobs, and writing them to the shared
+# checkpoint folder both avoids recomputation and cuts lineage so a lost
+# executor does not replay the whole plan.  Keyed by application, table,
+# source folder and window.
+_STORED: dict[tuple, DataFrame] = {}
+
+
+def _store_key(spark: SparkSession, name: str, tables_dir: str, window: C.Window) -> tuple:
+    return (spark.sparkContext.applicationId, name, os.path.abspath(tables_dir), window)
+
+
+def _has_shared_folder(spark: SparkSession) -> bool:
+    try:
+        checkpoint_root(spark)
+        return True
+    except RuntimeError:
+        return False
+
+
 def fact_of(spark: SparkSession, tables_dir: str, window: C.Window = C.DEFAULT_WINDOW) -> DataFrame:
-    return FACT.build_well_month_fact(T.declarations(spark, tables_dir), window)
+    """The well-month fact, written once per application when a shared folder is configured."""
+    key = _store_key(spark, "fact", tables_dir, window)
+    if key in _STORED:
+        return _STORED[key]
+    fact = FACT.build_well_month_fact(T.declarations(spark, tables_dir), window)
+    if not _has_shared_folder(spark):
+        return fact
+    path = scratch_path(spark, "well-month-fact")
+    FACT.write_fact(fact, path)
+    stored = spark.read.schema(fact.schema).parquet(path).select(*FACT.FACT_COLUMNS)
+    _STORED[key] = stored
+    return stored
 
 
 def groups_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,3 +187,213 @@ def dashboard_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship dense dashboard mart."""
     return MART.dashboard_mart(fact_of(spark, tables_dir), T.benchmark_prices(spark, tables_dir),
                                groups_of(spark, tables_dir))
+
+
+def stored_mart(spark: SparkSession, tables_dir: str, window: C.Window = C.DEFAULT_WINDOW) -> DataFrame:
+    """The mart as the views read it: written once per application when a shared folder is set."""
+    key = _store_key(spark, "mart", tables_dir, window)
+    if key in _STORED:
+        return _STORED[key]
+    mart = MART.dashboard_mart(fact_of(spark, tables_dir, window), T.benchmark_prices(spark, tables_dir),
+                               groups_of(spark, tables_dir), window)
+    if not _has_shared_folder(spark):
+        return mart
+    stored = materialize(mart, "dashboard-mart")
+    _STORED[key] = stored
+    return stored
+
+
+# ---------------------------------------------------------------- views over the mart
+
+
+def mart_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stored_mart(spark, tables_dir)
+
+
+def history_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return VW.history_window(mart_of(spark, tables_dir))
+
+
+def production_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return VW.production_series(mart_of(spark, tables_dir))
+
+
+def production_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return VW.production_kpis(mart_of(spark, tables_dir))
+
+
+def record_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return VW.record_month(mart_of(spark, tables_dir))
+
+
+def headline_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return VW.headline_metrics(mart_of(spark, tables_dir))
+
+
+def price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    parts = MartParts(spark, tables_dir)
+    checked = V.with_price_validity(parts.prices)
+    return VW.price_changes(parts.context, checked)
+
+
+def activity_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return VW.activity_series(mart_of(spark, tables_dir))
+
+
+def activity_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return VW.activity_kpis(mart_of(spark, tables_dir))
+
+
+def operator_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    h = VW.entity_history(mart_of(spark, tables_dir), "company")
+    return h.select("entity_id", "periodo", "volume", "value", "base_value", "delta", "pct", "share_pct",
+                    "wells")
+
+
+def area_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    h = VW.entity_history(mart_of(spark, tables_dir), "area")
+    return h.select("entity_id", "periodo", "value", "volume", "wells", "delta", "pct")
+
+
+def operator_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    r = VW.ranking(mart_of(spark, tables_dir), "company")
+    return r.select("entity_id", "display_name", "position", "volume", "value", "base_value", "delta", "pct",
+                    "share_pct")
+
+
+def area_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    r = VW.ranking(mart_of(spark, tables_dir), "area")
+    return r.select("entity_id", "entity_name", "volume_rank", "volume", "value", "base_value", "delta",
+                    "pct", "share_pct", "positive_producing_wells")
+
+
+def filter_operators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    r = VW.ranking(mart_of(spark, tables_dir), "company")
+    return VW.filter_operators(r).select("entity_id", "display_name", "position", "delta", "pct",
+                                         "share_pct", "sort_position")
+
+
+def filter_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    r = VW.ranking(mart_of(spark, tables_dir), "area")
+    return VW.filter_areas(r).select("entity_id", "entity_name", "volume_rank", "pct", "share_pct",
+                                     "sort_position")
+
+
+def top_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return VW.top_entities(mart_of(spark, tables_dir))
+
+
+def contribution_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return VW.contribution_breakdown(mart_of(spark, tables_dir))
+
+
+def entity_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return VW.entity_overview(mart_of(spark, tables_dir))
+
+
+def leader_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return VW.leader_histories(mart_of(spark, tables_dir))
+
+
+def yearly_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return VW.yearly_comparison(mart_of(spark, tables_dir))
+
+
+def map_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    r = VW.ranking(mart_of(spark, tables_dir), "area")
+    return VW.map_values(r).select("entity_id", "map_value", "radius")
+
+
+def operator_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return VW.operator_report(VW.entity_history(mart_of(spark, tables_dir), "company"), "oil")
+
+
+# ---------------------------------------------------------------- quality gates
+
+def grain_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.grain_check(T.declarations(spark, tables_dir))
+
+
+def period_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.period_counts(T.declarations(spark, tables_dir))
+
+
+def raw_history_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.raw_history_gate(T.declarations(spark, tables_dir))
+
+
+def payload_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.payload_lineage(T.declarations(spark, tables_dir))
+
+
+def source_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.source_manifest(T.declarations(spark, tables_dir))
+
+
+def negative_volume_policy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.negative_volume_policy(T.declarations(spark, tables_dir), "lenient")
+
+
+def period_set_difference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.period_set_difference(T.declarations(spark, tables_dir), fact_of(spark, tables_dir))
+
+
+def source_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.source_freshness(T.declarations(spark, tables_dir), T.benchmark_prices(spark, tables_dir),
+                              C.DEFAULT_NOW)
+
+
+def column_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.column_constraints(fact_of(spark, tables_dir))
+
+
+def name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.name_conflicts(fact_of(spark, tables_dir))
+
+
+def rollup_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    f = fact_of(spark, tables_dir)
+    return Q.rollup_reconciliation(f, R.company_month(f), R.area_month(f), R.headline_rate(f))
+
+
+def valuation_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.valuation_contract(well_valuation(spark, tables_dir))
+
+
+def entity_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.entity_reconciliation(mart_of(spark, tables_dir))
+
+
+def period_enforcement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fact = fact_of(spark, tables_dir)
+    return Q.period_enforcement(mart_of(spark, tables_dir), fact, R.headline_rate(fact))
+
+
+def price_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.price_contract(T.benchmark_prices(spark, tables_dir), C.DEFAULT_NOW, C.PRICE_SOURCE_URLS)
+
+
+def reference_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    quotes, _ = PP.load_reference_prices(T.price_pages(spark, tables_dir))
+    return quotes
+
+
+def price_page_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, report = PP.load_reference_prices(T.price_pages(spark, tables_dir))
+    return report
+
+
+def quote_binding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.quote_binding(MartParts(spark, tables_dir).context, reference_prices(spark, tables_dir))
+
+
+def price_revision_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PP.price_revision_events(T.price_pages(spark, tables_dir))
+
+
+def independent_valuation_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    f = fact_of(spark, tables_dir)
+    prices = T.benchmark_prices(spark, tables_dir)
+    valued = V.value_well_months(f, prices)
+    return Q.independent_valuation_check(f, prices, valued, V.value_entities(valued),
+                                         mart_of(spark, tables_dir))
