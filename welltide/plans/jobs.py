@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from welltide import config as C
 from welltide.operators import fact as FACT
+from welltide.operators import geo as G
 from welltide.operators import mart as MART
+from welltide.operators import monitor as M
+from welltide.operators import revisions as RV
 from welltide.operators import rollups as R
 from welltide.operators import valuation as V
 from welltide.operators import quality as Q
@@ -397,3 +400,91 @@ def independent_valuation_check(spark: SparkSession, tables_dir: str) -> DataFra
     valued = V.value_well_months(f, prices)
     return Q.independent_valuation_check(f, prices, valued, V.value_entities(valued),
                                          mart_of(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- revision monitor
+
+def monthly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.monthly_profile(T.declarations(spark, tables_dir))
+
+
+def monthly_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.monthly_fingerprint(T.declarations(spark, tables_dir))
+
+
+def advance_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.advance_observations(T.declarations(spark, tables_dir))
+
+
+def revision_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.revision_events(T.declarations(spark, tables_dir))
+
+
+def refresh_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.refresh_plan(T.source_catalog(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- snapshot audits and revisions
+
+def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = T.declarations(spark, tables_dir)
+    return RV.snapshot_diff(RV.fact_as_of(raw, C.DEFAULT_SNAPSHOT_T0), fact_of(spark, tables_dir))
+
+
+def dimension_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = T.declarations(spark, tables_dir)
+    return RV.dimension_transitions(RV.fact_as_of(raw, C.DEFAULT_SNAPSHOT_T0), fact_of(spark, tables_dir))
+
+
+def apply_membership_revision(spark: SparkSession, tables_dir: str) -> DataFrame:
+    gas = mart_of(spark, tables_dir).filter(F.col("fluid") == "gas")
+    return RV.apply_membership_revision(gas, T.membership_revisions(spark, tables_dir))
+
+
+def apply_area_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    area = mart_of(spark, tables_dir).filter(F.col("dimension") == "area")
+    return RV.apply_area_transfers(area, dimension_transitions(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- geometry
+
+def geojson_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return G.geojson_scan(T.area_shapes(spark, tables_dir))
+
+
+def validate_polygons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return G.validate_polygons(geojson_scan(spark, tables_dir))
+
+
+def match_geometry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    names = MartParts(spark, tables_dir).names
+    return G.match_geometry(geojson_scan(spark, tables_dir), G.area_catalog(names))
+
+
+def _matched_area_polygons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    feats = geojson_scan(spark, tables_dir)
+    return G.area_polygons(feats, match_geometry(spark, tables_dir), G.validate_polygons(feats))
+
+
+def polygon_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return G.polygon_measures(_matched_area_polygons(spark, tables_dir))
+
+
+def interior_anchors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    polys = _matched_area_polygons(spark, tables_dir)
+    return G.interior_anchors(polys, G.polygon_measures(polys))
+
+
+def points_in_polygons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    feats = geojson_scan(spark, tables_dir)
+    return G.points_in_polygons(G.bbox_centre_points(feats), feats.select("feature_id", "polygons"), "feature_id")
+
+
+def prepare_area_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    feats = geojson_scan(spark, tables_dir)
+    return G.prepare_area_map(feats, match_geometry(spark, tables_dir), G.validate_polygons(feats))
+
+
+def map_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    values = VW.map_values(VW.ranking(mart_of(spark, tables_dir), "area"))
+    return VW.map_coverage(values, match_geometry(spark, tables_dir))
