@@ -120,8 +120,8 @@ def write_fact(fact: DataFrame, path: str) -> int:
     from pyspark.sql import Observation
 
     obs = Observation("fact_receipt")
-    observed = fact.observe(obs, F.count(F.lit(1)).alias("rows"))
-    (observed.repartitionByRange("anio", "periodo", "idpozo")
+    ranged = fact.repartitionByRange("anio", "periodo", "idpozo")
+    (ranged.observe(obs, F.count(F.lit(1)).alias("rows"))
      .write.mode("errorifexists").partitionBy("anio").parquet(path))
     rows = int(obs.get["rows"])
     written = fact.sparkSession.read.parquet(path)

@@ -22,8 +22,10 @@ from welltide.operators import rollups as R
 from welltide.operators import valuation as V
 from welltide.operators import quality as Q
 from welltide.operators import views as VW
-from welltide.session import checkpoint_root, materialize, scratch_path
+from welltide.session import checkpoint_root, materialize, new_folder, scratch_path
+from welltide.sources import landing as LD
 from welltide.sources import price_pages as PP
+from welltide.sources import release as RL
 from welltide.sources import tables as T
 from welltide.sources.groups import operator_group_scan as _scan_groups
 
@@ -488,3 +490,52 @@ def prepare_area_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 def map_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     values = VW.map_values(VW.ranking(mart_of(spark, tables_dir), "area"))
     return VW.map_coverage(values, match_geometry(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- landing and release files
+
+def land_declarations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate and land the raw declarations; returns the landed rows read back from the new version."""
+    table = new_folder(spark, "landed-declarations")
+    receipt = LD.land_declarations(T.declarations(spark, tables_dir), table)
+    return LD.read_landed(spark, table, receipt["version"])
+
+
+def ndjson_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed rows written as normalised NDJSON with a checksum and read back under the fixed schema."""
+    landed, _ = LD.validate_declarations(T.declarations(spark, tables_dir))
+    folder = new_folder(spark, "declarations-ndjson")
+    LD.write_ndjson(landed, folder)
+    return LD.read_ndjson(spark, folder)
+
+
+def operator_group_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return groups_of(spark, tables_dir)
+
+
+def release_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return RL.release_export(mart_of(spark, tables_dir), new_folder(spark, "release"))
+
+
+def delivery_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return RL.delivery_shards(mart_of(spark, tables_dir), new_folder(spark, "delivery"))
+
+
+def verified_shard_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    mart = mart_of(spark, tables_dir)
+    folder = new_folder(spark, "delivery")
+    manifest = RL.delivery_shards(mart, folder)
+    _, check = RL.verified_shard_scan(spark, folder, manifest, mart.schema)
+    return check
+
+
+def price_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    export = RL.price_export(T.benchmark_prices(spark, tables_dir))
+    RL.write_price_export(export, new_folder(spark, "price-export"))
+    return export
+
+
+def operator_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    report = VW.operator_report(VW.entity_history(mart_of(spark, tables_dir), "company"), "oil")
+    RL.write_operator_report(report, new_folder(spark, "operator-report"), "oil")
+    return report

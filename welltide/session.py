@@ -80,3 +80,20 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def work_root(spark: SparkSession) -> str:
+    """Folder for files a job writes: the shared checkpoint folder, or on a
+    single-machine (local) session without one, a fresh temporary folder."""
+    try:
+        return checkpoint_root(spark)
+    except RuntimeError:
+        if spark.sparkContext.master.startswith("local"):
+            import tempfile
+            return tempfile.mkdtemp(prefix="welltide-")
+        raise
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A fresh, unique folder for one run's output under :func:`work_root`."""
+    return os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex}")
