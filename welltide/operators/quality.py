@@ -413,3 +413,75 @@ def independent_valuation_check(fact: DataFrame, prices: DataFrame, valued: Data
         all_close = all_close & X.is_close(v, "recomputed_usd", rel)
     return rows.select("fluid", F.lit(period).alias("periodo"), "recomputed_usd", "well_sum_usd", "entity_usd",
                        "mart_usd", (all_close | all_null).alias("agrees"))
+
+
+# ------------------------------------------------------------------ publication gates
+
+MART_KEY = ["fluid", "dimension", "entity_id", "periodo"]
+
+
+def publication_contract(mart: DataFrame) -> DataFrame:
+    """Rules the mart must meet before release, one row per rule with its failing rows."""
+    dup = F.count(F.lit(1)).over(W.partitionBy(*MART_KEY)) > 1
+    oil = F.col("fluid") == "oil"
+
+    def finite_nonneg(c: str) -> Column:
+        return X.is_finite(F.col(c).cast("double")) & (F.col(c) >= 0)
+    basin_months = mart.filter((F.col("dimension") == "basin") & (F.col("reported_well_rows") > 0)).select(
+        "fluid", "periodo", F.lit(True).alias("_basin"))
+    m = (mart.join(F.broadcast(basin_months), ["fluid", "periodo"], "left")
+         .withColumn("_dup", dup))
+    method_ok = F.when(F.col("estimated_value_usd").isNull(), F.lit(True)).otherwise(
+        F.col("valuation_method") == F.when(oil, F.lit(C.OIL_METHOD)).otherwise(F.lit(C.GAS_METHOD)))
+    rules = {
+        "unique_grain": F.col("_dup"),
+        "finite_non_negative_measures": ~(finite_nonneg("volume") & finite_nonneg("rate")
+                                          & finite_nonneg("reported_well_rows")
+                                          & finite_nonneg("positive_producing_wells")
+                                          & (F.col("estimated_value_usd").isNull() | finite_nonneg("estimated_value_usd"))),
+        "valid_rows_equal_reported": F.col("valid_volume_rows") != F.col("reported_well_rows"),
+        "volume_unit": F.col("volume_unit") != F.when(oil, F.lit(C.OIL_VOLUME_UNIT)).otherwise(F.lit(C.GAS_VOLUME_UNIT)),
+        "valuation_method": ~method_ok,
+        "energy_basis": F.when(oil, F.col("energy_basis").isNotNull()).otherwise(
+            ~F.coalesce(F.col("energy_basis") == C.GAS_ENERGY_BASIS, F.lit(False))),
+        "availability": F.col("estimated_value_usd").isNotNull() & (F.col("valuation_method") == "unavailable"),
+        "entity_without_basin_month": (F.col("dimension") != "basin") & (F.col("reported_well_rows") > 0)
+                                      & F.col("_basin").isNull(),
+    }
+    agg = m.agg(*[F.count_if(F.coalesce(v, F.lit(True))).alias(k) for k, v in rules.items()])
+    out = agg.select(F.inline(F.array(*[F.struct(F.lit(k).alias("rule"), F.col(k).cast("bigint").alias("failures"))
+                                        for k in rules])))
+    return out.withColumn("passed", F.col("failures") == 0)
+
+
+def release_gate(mart: DataFrame, window: C.Window, now: dt.datetime,
+                 extraction_warn_days: int = 40, extraction_fail_days: int = 70,
+                 lag_warn_months: int = 2, lag_fail_months: int = 3, rel: float = 1e-10) -> DataFrame:
+    """Gate a release: contiguous accepted months ending at the cutoff, source and period age,
+    and company and area totals reconciling with the basin."""
+    basin = mart.filter((F.col("dimension") == "basin") & (F.col("reported_well_rows") > 0))
+    months = basin.groupBy("fluid").agg(
+        F.min("periodo").alias("first"), F.max("periodo").alias("last"),
+        F.count_distinct("periodo").alias("n"), F.max("source_loaded_at").alias("loaded"))
+    span = F.months_between(F.col("last"), F.col("first")).cast("int") + 1
+    contiguous = months.select(
+        F.concat(F.lit("contiguous_months_"), "fluid").alias("check"),
+        F.when((F.col("n") == span) & (F.col("last") == F.lit(window.end)), "pass").otherwise("fail").alias("status"),
+        F.concat_ws(" ", F.col("first").cast("string"), F.col("last").cast("string"), F.col("n").cast("string"))
+        .alias("detail"))
+    age_days = (F.unix_timestamp(F.lit(now).cast("timestamp")) - F.unix_timestamp("loaded")) / 86400
+    extraction = months.agg(F.max("loaded").alias("loaded")).select(
+        F.lit("extraction_age").alias("check"),
+        F.when(age_days > extraction_fail_days, "fail").when(age_days > extraction_warn_days, "warn")
+        .otherwise("pass").alias("status"), F.round(age_days, 2).cast("string").alias("detail"))
+    lag = F.months_between(F.trunc(F.lit(now).cast("timestamp"), "month"), F.lit(window.end)).cast("int")
+    period = months.agg(F.count(F.lit(1)).alias("_n")).select(
+        F.lit("period_lag").alias("check"),
+        F.when(lag > lag_fail_months, "fail").when(lag > lag_warn_months, "warn").otherwise("pass").alias("status"),
+        lag.cast("string").alias("detail"))
+    rec = entity_reconciliation(mart, rel).agg(
+        F.count_if(~(F.col("volume_ok") & F.col("usd_ok"))).alias("bad"))
+    totals = rec.select(F.lit("totals_reconcile").alias("check"),
+                        F.when(F.col("bad") == 0, "pass").otherwise("fail").alias("status"),
+                        F.col("bad").cast("string").alias("detail"))
+    return contiguous.unionByName(extraction).unionByName(period).unionByName(totals)

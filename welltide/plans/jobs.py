@@ -539,3 +539,16 @@ def operator_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     report = VW.operator_report(VW.entity_history(mart_of(spark, tables_dir), "company"), "oil")
     RL.write_operator_report(report, new_folder(spark, "operator-report"), "oil")
     return report
+
+
+def publication_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.publication_contract(mart_of(spark, tables_dir))
+
+
+def release_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.release_gate(mart_of(spark, tables_dir), C.DEFAULT_WINDOW, C.DEFAULT_NOW)
+
+
+def candidate_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from welltide.plans.candidate_build import run_candidate_build
+    return run_candidate_build(spark, tables_dir)
