@@ -22,7 +22,7 @@ from welltide.operators import rollups as R
 from welltide.operators import valuation as V
 from welltide.operators import quality as Q
 from welltide.operators import views as VW
-from welltide.session import checkpoint_root, materialize, new_folder, scratch_path
+from welltide.session import checkpoint_root, materialize, new_folder, scratch_path, stage_table
 from welltide.sources import landing as LD
 from welltide.sources import price_pages as PP
 from welltide.sources import release as RL
@@ -80,8 +80,9 @@ class MartParts:
         self.prices = T.benchmark_prices(spark, tables_dir)
         self.groups = groups_of(spark, tables_dir)
         self.rows = MART.well_rows(self.fact, self.prices, self.groups)
-        self.aggregates = MART.entity_aggregates(self.rows)
-        self.names = MART.entity_names(self.rows)
+        self.month_aggregates = stage_table(MART.entity_month_aggregates(self.rows))
+        self.aggregates = self.month_aggregates.select(*MART.AGGREGATE_COLUMNS)
+        self.names = MART.names_from_aggregates(self.month_aggregates)
         self.context = MART.price_context(self.aggregates, self.prices)
         self.grid = MART.dense_month_grid(self.names, self.aggregates, self.context, window)
 
@@ -89,6 +90,10 @@ class MartParts:
     def ranked(self) -> DataFrame:
         return MART.entity_volume_ranks(self.grid)
 
+    @property
+    def concentration(self) -> DataFrame:
+        return MART.top5_concentration(self.ranked)
+
     @property
     def compared(self) -> DataFrame:
         return MART.calendar_comparisons(self.grid)

@@ -97,3 +97,18 @@ def work_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder for one run's output under :func:`work_root`."""
     return os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def stage_table(df: DataFrame) -> DataFrame:
+    """Materialise a table that several branches of one plan read.
+
+    With a shared checkpoint folder this is an eager ``checkpoint()``: the
+    rows are written there once and lineage is cut, so later stages (and
+    retries after a lost executor) read the written rows.  Without one (a
+    local session) the rows are persisted in memory and on disk.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    from pyspark import StorageLevel
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -35,6 +35,11 @@ def _manifest_path(state_dir: str, batch_id: int) -> str:
     return os.path.join(state_dir, "_manifests", f"{batch_id:012d}.json")
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p))
+
+
 def _read_text(spark: SparkSession, path: str) -> str | None:
     try:
         rows = spark.read.text(path, wholetext=True).collect()
@@ -46,11 +51,10 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
 def current_manifest(spark: SparkSession, state_dir: str) -> tuple[int, dict[str, str]]:
     """The newest committed manifest: (batch id, year -> data folder)."""
     folder = os.path.join(state_dir, "_manifests")
-    try:
-        listing = (spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(folder)
-                   .select("path").collect())
-    except Exception:
+    if not _exists(spark, folder):
         return -1, {}
+    listing = (spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(folder)
+               .select("path").collect())
     if not listing:
         return -1, {}
     newest = max(listing, key=lambda r: r["path"])["path"]
