@@ -485,3 +485,82 @@ def release_gate(mart: DataFrame, window: C.Window, now: dt.datetime,
                         F.when(F.col("bad") == 0, "pass").otherwise("fail").alias("status"),
                         F.col("bad").cast("string").alias("detail"))
     return contiguous.unionByName(extraction).unionByName(period).unionByName(totals)
+
+
+# DuckDB statements of the raw-table gates, written independently of the
+# Spark plans (plain GROUP BY and CASE), for cross-checking.
+_SCOPE = "(formacion = 'vaca muerta' AND tipo_de_recurso = 'NO CONVENCIONAL')"
+
+PERIOD_COUNTS_SQL = f"""
+SELECT anio, mes, count(*) AS rows,
+       count(*) FILTER (WHERE coalesce({_SCOPE}, false)) AS in_scope_rows,
+       sum(CASE WHEN coalesce({_SCOPE}, false) THEN prod_pet END) AS oil_m3,
+       sum(CASE WHEN coalesce({_SCOPE}, false) THEN prod_gas END) AS gas_km3
+FROM well_declarations GROUP BY anio, mes"""
+
+GRAIN_CHECK_SQL = """
+WITH g AS (
+  SELECT idpozo, anio, mes, _source_sha256, count(*) AS n,
+         count(*) FILTER (WHERE periodo IS NOT NULL AND year(periodo) <> anio) AS n_year
+  FROM well_declarations GROUP BY idpozo, anio, mes, _source_sha256
+)
+SELECT 'month_out_of_range' AS "check", idpozo, anio, mes, _source_sha256, n FROM g WHERE NOT (mes BETWEEN 1 AND 12)
+UNION ALL SELECT 'well_id_not_positive', idpozo, anio, mes, _source_sha256, n FROM g WHERE idpozo <= 0
+UNION ALL SELECT 'year_mismatch', idpozo, anio, mes, _source_sha256, n_year FROM g WHERE n_year > 0
+UNION ALL SELECT 'repeated_well_month', idpozo, anio, mes, _source_sha256, n FROM g WHERE n > 1"""
+
+PAYLOAD_LINEAGE_SQL = """
+SELECT _source_sha256, count(*) AS rows, count(DISTINCT anio) AS n_years,
+       count(DISTINCT _sdc_batched_at) AS n_batches,
+       count(*) FILTER (WHERE periodo IS NOT NULL AND (NOT (mes BETWEEN 1 AND 12)
+              OR periodo <> make_date(CAST(anio AS INTEGER), CAST(mes AS INTEGER), 1))) AS period_mismatch_rows,
+       count(*) FILTER (WHERE _sdc_extracted_at IS NULL OR _sdc_batched_at IS NULL
+              OR _sdc_received_at IS NULL) AS missing_stamp_rows,
+       count(DISTINCT anio) = 1 AND count(DISTINCT _sdc_batched_at) = 1
+         AND count(*) FILTER (WHERE periodo IS NOT NULL AND (NOT (mes BETWEEN 1 AND 12)
+              OR periodo <> make_date(CAST(anio AS INTEGER), CAST(mes AS INTEGER), 1))) = 0
+         AND count(*) FILTER (WHERE _sdc_extracted_at IS NULL OR _sdc_batched_at IS NULL
+              OR _sdc_received_at IS NULL) = 0 AS passes
+FROM well_declarations GROUP BY _source_sha256"""
+
+RAW_HISTORY_GATE_SQL = f"""
+WITH r AS (
+  SELECT *, coalesce({_SCOPE}, false) AS s FROM well_declarations
+), rep AS (
+  SELECT count(*) AS repeated_groups FROM (
+    SELECT 1 FROM well_declarations GROUP BY idpozo, anio, mes, _source_sha256 HAVING count(*) > 1) x
+)
+SELECT anio, mes, count(*) AS rows, count(*) FILTER (WHERE s) AS in_scope_rows,
+       count(*) FILTER (WHERE idpozo <= 0 OR NOT (mes BETWEEN 1 AND 12)) AS invalid_key_rows,
+       count(*) FILTER (WHERE s AND (lower(CAST(prod_pet AS VARCHAR)) IN ('nan', '-nan', 'inf', '-inf', 'infinity', '-infinity') OR prod_pet < 0
+                                  OR lower(CAST(prod_gas AS VARCHAR)) IN ('nan', '-nan', 'inf', '-inf', 'infinity', '-infinity') OR prod_gas < 0
+                                  OR lower(CAST(prod_agua AS VARCHAR)) IN ('nan', '-nan', 'inf', '-inf', 'infinity', '-infinity') OR prod_agua < 0)) AS invalid_volume_rows,
+       coalesce(sum(CASE WHEN NOT s THEN (CASE WHEN prod_pet < 0 THEN 1 ELSE 0 END)
+                                       + (CASE WHEN prod_gas < 0 THEN 1 ELSE 0 END)
+                                       + (CASE WHEN prod_agua < 0 THEN 1 ELSE 0 END) END), 0)
+         AS out_of_scope_negative_fields,
+       count(*) FILTER (WHERE _sdc_extracted_at > _sdc_batched_at OR _sdc_received_at < _sdc_batched_at)
+         AS stamp_order_violations,
+       sum(CASE WHEN s THEN prod_pet END) AS oil_m3, sum(CASE WHEN s THEN prod_gas END) AS gas_km3,
+       (SELECT repeated_groups FROM rep) AS repeated_groups
+FROM r GROUP BY anio, mes"""
+
+NEGATIVE_VOLUME_POLICY_SQL = f"""
+SELECT idpozo, anio, mes, field, value, s AS in_scope, CASE WHEN s THEN 'error' ELSE 'kept' END AS action
+FROM (
+  SELECT idpozo, anio, mes, coalesce({_SCOPE}, false) AS s, 'prod_pet' AS field, prod_pet AS value FROM well_declarations
+  UNION ALL SELECT idpozo, anio, mes, coalesce({_SCOPE}, false), 'prod_gas', prod_gas FROM well_declarations
+  UNION ALL SELECT idpozo, anio, mes, coalesce({_SCOPE}, false), 'prod_agua', prod_agua FROM well_declarations
+) u WHERE value < 0"""
+
+SOURCE_MANIFEST_SQL = """
+WITH files AS (
+  SELECT _source_sha256, min(anio) AS year, count(*) AS rows, min(_sdc_extracted_at) AS oldest_extracted_at
+  FROM well_declarations GROUP BY _source_sha256
+), b AS (
+  SELECT sha256(string_agg(_source_sha256, chr(10) ORDER BY _source_sha256)) AS bundle_hash FROM files
+)
+SELECT 'file' AS level, _source_sha256, year, rows, oldest_extracted_at, (SELECT bundle_hash FROM b) AS bundle_hash
+FROM files
+UNION ALL
+SELECT 'bundle', NULL, NULL, sum(rows), min(oldest_extracted_at), (SELECT bundle_hash FROM b) FROM files"""

@@ -150,7 +150,7 @@ COMPANY_MONTH_SQL = "WITH " + _FACT + """
 SELECT idempresa, periodo, CAST(year(periodo) AS BIGINT) AS anio, CAST(month(periodo) AS BIGINT) AS mes,
        CAST(day(last_day(periodo)) AS BIGINT) AS days_in_month, max(empresa) AS empresa,
        count(*) AS well_month_row_count, count(DISTINCT idpozo) AS well_count,
-       count(DISTINCT CASE WHEN prod_pet_m3 > 0 AND NOT isnan(prod_pet_m3) THEN idpozo END) AS wells_with_oil,
+       count(DISTINCT CASE WHEN prod_pet_m3 > 0 AND NOT lower(CAST(prod_pet_m3 AS VARCHAR)) IN ('nan', '-nan') THEN idpozo END) AS wells_with_oil,
        sum(prod_pet_m3) AS prod_pet_m3, sum(prod_gas_km3) AS prod_gas_km3, sum(prod_agua_m3) AS prod_agua_m3,
        sum(tef) AS tef_sum, max(source_batched_at) AS source_batched_at_max, max(fecha_data) AS fecha_data_max
 FROM fact GROUP BY idempresa, periodo"""
@@ -161,7 +161,7 @@ SELECT idareapermisoconcesion, periodo, CAST(year(periodo) AS BIGINT) AS anio,
        max(areapermisoconcesion) AS areapermisoconcesion,
        count(*) AS well_month_row_count, count(DISTINCT idpozo) AS well_count,
        count(DISTINCT idempresa) AS company_count,
-       count(DISTINCT CASE WHEN prod_pet_m3 > 0 AND NOT isnan(prod_pet_m3) THEN idpozo END) AS wells_with_oil,
+       count(DISTINCT CASE WHEN prod_pet_m3 > 0 AND NOT lower(CAST(prod_pet_m3 AS VARCHAR)) IN ('nan', '-nan') THEN idpozo END) AS wells_with_oil,
        sum(prod_pet_m3) AS prod_pet_m3, sum(prod_gas_km3) AS prod_gas_km3, sum(prod_agua_m3) AS prod_agua_m3,
        sum(tef) AS tef_sum, max(source_batched_at) AS source_batched_at_max, max(fecha_data) AS fecha_data_max
 FROM fact GROUP BY idareapermisoconcesion, periodo"""

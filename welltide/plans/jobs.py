@@ -80,7 +80,10 @@ class MartParts:
         self.prices = T.benchmark_prices(spark, tables_dir)
         self.groups = groups_of(spark, tables_dir)
         self.rows = MART.well_rows(self.fact, self.prices, self.groups)
-        self.month_aggregates = stage_table(MART.entity_month_aggregates(self.rows))
+        key = _store_key(spark, "entity_month_aggregates", tables_dir, window)
+        if key not in _STORED:
+            _STORED[key] = stage_table(MART.entity_month_aggregates(self.rows))
+        self.month_aggregates = _STORED[key]
         self.aggregates = self.month_aggregates.select(*MART.AGGREGATE_COLUMNS)
         self.names = MART.names_from_aggregates(self.month_aggregates)
         self.context = MART.price_context(self.aggregates, self.prices)
@@ -194,9 +197,8 @@ def yoy_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dashboard_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The flagship dense dashboard mart."""
-    return MART.dashboard_mart(fact_of(spark, tables_dir), T.benchmark_prices(spark, tables_dir),
-                               groups_of(spark, tables_dir))
+    """The flagship dense dashboard mart (built and stored once per application)."""
+    return stored_mart(spark, tables_dir)
 
 
 def stored_mart(spark: SparkSession, tables_dir: str, window: C.Window = C.DEFAULT_WINDOW) -> DataFrame:
@@ -204,8 +206,9 @@ def stored_mart(spark: SparkSession, tables_dir: str, window: C.Window = C.DEFAU
     key = _store_key(spark, "mart", tables_dir, window)
     if key in _STORED:
         return _STORED[key]
-    mart = MART.dashboard_mart(fact_of(spark, tables_dir, window), T.benchmark_prices(spark, tables_dir),
-                               groups_of(spark, tables_dir), window)
+    parts = MartParts(spark, tables_dir, window)
+    mart = MART.dashboard_mart(parts.fact, parts.prices, parts.groups, window,
+                               stage=lambda _: parts.month_aggregates)
     if not _has_shared_folder(spark):
         return mart
     stored = materialize(mart, "dashboard-mart")

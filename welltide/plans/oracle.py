@@ -6,7 +6,7 @@ them with the job they state, for tests and cross-engine checks.
 
 from __future__ import annotations
 
-from welltide.operators import fact, rollups
+from welltide.operators import fact, quality, rollups, valuation
 from welltide.plans import jobs as J
 
 ORACLE_JOBS = {
@@ -16,6 +16,14 @@ ORACLE_JOBS = {
     "build_dim_company": J.dim_company,
     "build_dim_area": J.dim_area,
     "headline_rate": J.headline_rate,
+    "period_counts": J.period_counts,
+    "grain_check": J.grain_check,
+    "payload_lineage": J.payload_lineage,
+    "raw_history_gate": J.raw_history_gate,
+    "negative_volume_policy": J.negative_volume_policy,
+    "source_manifest": J.source_manifest,
+    "value_well_months": J.well_valuation,
+    "missing_prices": J.missing_prices,
 }
 
 _SQL = {
@@ -25,6 +33,14 @@ _SQL = {
     "build_dim_company": rollups.DIM_COMPANY_SQL,
     "build_dim_area": rollups.DIM_AREA_SQL,
     "headline_rate": rollups.HEADLINE_RATE_SQL,
+    "period_counts": quality.PERIOD_COUNTS_SQL,
+    "grain_check": quality.GRAIN_CHECK_SQL,
+    "payload_lineage": quality.PAYLOAD_LINEAGE_SQL,
+    "raw_history_gate": quality.RAW_HISTORY_GATE_SQL,
+    "negative_volume_policy": quality.NEGATIVE_VOLUME_POLICY_SQL,
+    "source_manifest": quality.SOURCE_MANIFEST_SQL,
+    "value_well_months": valuation.VALUE_WELL_MONTHS_SQL,
+    "missing_prices": valuation.MISSING_PRICES_SQL,
 }
 
 
