@@ -1,8 +1,10 @@
 """Source revision monitor: monthly profiles, content fingerprints, observation replay, events.
 
-Fingerprints are order-blind multiset digests.  Each canonical row is hashed
-with SHA-256; the month's digest is built from the row count and the sums of
-four 60-bit slices of the row hashes (exact ``decimal(38,0)`` sums).  Because
+Fingerprints are order-blind multiset digests.  Each canonical row gets four
+salted 64-bit hashes (``xxhash64`` over the fields plus a NULL bitmask, so
+NULL placement cannot collide); the month's digest is built from the row
+count and the sums of eight 28-bit slices of those hashes (224 bits), kept as
+``bigint`` sums that cannot overflow below 2^35 rows per month.  Because
 the digest is a sum, it aggregates partially like any other sum: no month's
 rows are ever collected into one group, and the content of a month at any
 observation time is a running sum of per-load changes.
@@ -31,8 +33,8 @@ KEY = ["idpozo", "anio", "mes"]
 # Canonical content: the source fields except the arrival fields.
 FINGERPRINT_EXCLUDED = ("fecha_data", "idusuario")
 CANONICAL_COLUMNS = [c for c in SOURCE_COLUMNS if c not in FINGERPRINT_EXCLUDED]
-SLICES = 4
-DEC = "decimal(38,0)"
+SLICES = 8
+DEC = "bigint"
 
 
 def row_hash() -> Column:
@@ -40,15 +42,26 @@ def row_hash() -> Column:
     return X.canonical_digest(*CANONICAL_COLUMNS)
 
 
-def hash_slices(h: Column) -> list[Column]:
-    return [F.conv(F.substring(h, 1 + 15 * k, 15), 16, 10).cast(DEC) for k in range(SLICES)]
+SLICE_MASK = (1 << 28) - 1
 
 
-def digest_parts(prefix: str, h: Column, keep: Column | None = None) -> list[Column]:
-    """Aggregates: row count and slice sums of the hashes (optionally only rows in ``keep``)."""
+def row_hash_slices() -> list[Column]:
+    """Eight non-negative 28-bit slices of four salted 64-bit hashes of the canonical content."""
+    fields = [F.col(c) for c in CANONICAL_COLUMNS]
+    nulls = F.concat(*[F.when(f.isNull(), F.lit("1")).otherwise(F.lit("0")) for f in fields])
+    out = []
+    for salt in range(SLICES // 2):
+        h = F.xxhash64(F.lit(salt), nulls, *fields)
+        out.append(h.bitwiseAND(SLICE_MASK))
+        out.append(F.shiftrightunsigned(h, 36).bitwiseAND(SLICE_MASK))
+    return out
+
+
+def digest_parts(prefix: str, slices: list[Column], keep: Column | None = None) -> list[Column]:
+    """Aggregates: row count and slice sums (optionally only rows in ``keep``)."""
     cond = keep if keep is not None else F.lit(True)
     parts = [F.count_if(cond).cast(DEC).alias(f"{prefix}_n")]
-    for k, s in enumerate(hash_slices(h)):
+    for k, s in enumerate(slices):
         parts.append(F.coalesce(F.sum(F.when(cond, s)), F.lit(0).cast(DEC)).alias(f"{prefix}_s{k}"))
     return parts
 
@@ -101,9 +114,11 @@ def monthly_profile(raw: DataFrame, at: dt.datetime | None = None) -> DataFrame:
 
 def monthly_fingerprint(raw: DataFrame, at: dt.datetime | None = None) -> DataFrame:
     """Order-blind content digests per month of the snapshot, overall and in scope."""
-    s = snapshot(raw, at).withColumn("periodo", month_of()).withColumn("_h", row_hash())
+    s = snapshot(raw, at).withColumn("periodo", month_of())
+    s = s.select("periodo", in_scope().alias("_vm"), *[h.alias(f"_h{k}") for k, h in enumerate(row_hash_slices())])
+    hs = [F.col(f"_h{k}") for k in range(SLICES)]
     g = s.groupBy("periodo").agg(F.count(F.lit(1)).alias("rows"),
-                                 *digest_parts("all", F.col("_h")), *digest_parts("vm", F.col("_h"), in_scope()))
+                                 *digest_parts("all", hs), *digest_parts("vm", hs, F.col("_vm")))
     return g.select("periodo", "rows", digest_text("all").alias("fingerprint"),
                     digest_text("vm").alias("vm_fingerprint"))
 
@@ -114,17 +129,22 @@ def observation_content(raw: DataFrame) -> DataFrame:
     Observations of a month are the load times of its year from the month's
     first delivery on.  One row per (month, observation).
     """
-    r = raw.filter(F.col("mes").between(1, 12)).withColumn("_h", row_hash())
-    per_load = r.groupBy(*KEY, "_sdc_batched_at").agg(*digest_parts("all", F.col("_h")),
-                                                      *digest_parts("vm", F.col("_h"), in_scope()))
+    r = raw.filter(F.col("mes").between(1, 12)).select(
+        *KEY, "_sdc_batched_at", in_scope().alias("_vm"),
+        *[h.alias(f"_h{k}") for k, h in enumerate(row_hash_slices())])
+    hs = [F.col(f"_h{k}") for k in range(SLICES)]
+    per_load = r.groupBy(*KEY, "_sdc_batched_at").agg(*digest_parts("all", hs),
+                                                      *digest_parts("vm", hs, F.col("_vm")))
     cols = digest_columns("all") + digest_columns("vm")
     prev = W.partitionBy(*KEY).orderBy("_sdc_batched_at")
     deltas = per_load.select(
         *KEY, "_sdc_batched_at",
         (F.lag(F.lit(1)).over(prev).isNull()).cast("bigint").alias("d_keys"),
         *[(F.col(c) - F.coalesce(F.lag(c).over(prev), F.lit(0).cast(DEC))).alias(f"d_{c}") for c in cols])
-    month_deltas = deltas.groupBy("anio", "mes", "_sdc_batched_at").agg(
-        F.sum("d_keys").alias("d_keys"), *[F.sum(f"d_{c}").alias(f"d_{c}") for c in cols])
+    # One row per month and delivering load: small, and read twice below, so it is staged once.
+    from welltide.session import stage_table
+    month_deltas = stage_table(deltas.groupBy("anio", "mes", "_sdc_batched_at").agg(
+        F.sum("d_keys").alias("d_keys"), *[F.sum(f"d_{c}").alias(f"d_{c}") for c in cols]))
     first = month_deltas.groupBy("anio", "mes").agg(F.min("_sdc_batched_at").alias("_first"))
     loads = raw.select("anio", F.col("_sdc_batched_at").alias("observed_at")).distinct()
     obs = first.join(loads, "anio").filter(F.col("observed_at") >= F.col("_first"))
@@ -185,15 +205,35 @@ def revision_events(raw: DataFrame, window: C.Window = C.DEFAULT_WINDOW) -> Data
                       F.col("e.reason").alias("reason"))
 
 
+EVENT_COLUMNS = ["event_id", "kind", "fluid", "periodo", "observed_at", "details"]
+
+
+def source_events(events: DataFrame) -> DataFrame:
+    """Revision-monitor events in the common event shape (no fluid; details as JSON)."""
+    details = F.to_json(F.struct("vm_changed", "reason"), {"ignoreNullFields": "false"})
+    return events.select("kind", F.lit(None).cast("string").alias("fluid"), "periodo", "observed_at",
+                         details.alias("details"))
+
+
+def price_events(events: DataFrame) -> DataFrame:
+    """Price revision events in the common event shape (observed at the later retrieval)."""
+    details = F.to_json(F.struct("before", "after"), {"ignoreNullFields": "false"})
+    return events.select("kind", "fluid", "periodo", F.col("retrieved_at").alias("observed_at"),
+                         details.alias("details"))
+
+
 def event_identity(events: DataFrame) -> DataFrame:
-    """Adds a content identity: SHA-256 over kind, fluid (when present), month, time and details."""
-    cols = [c for c in ("kind", "fluid", "periodo", "observed_at", "retrieved_at", "vm_changed", "reason",
-                        "before", "after") if c in events.columns]
-    return events.withColumn("event_id", X.canonical_digest(*cols))
+    """Adds ``event_id``: SHA-256 over kind, fluid, month, observation time and details.
+
+    The fluid is part of the identity, so an oil and a gas event of the same
+    month and time stay distinct.
+    """
+    return events.withColumn("event_id", X.canonical_digest("kind", "fluid", "periodo", "observed_at",
+                                                            "details")).select(*EVENT_COLUMNS)
 
 
 def dedupe_events(events: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Events with their identity, once each, skipping ids already delivered."""
+    """Events with their identity, once each, skipping ids already delivered in earlier runs."""
     e = event_identity(events).dropDuplicates(["event_id"])
     return e.join(delivered.select("event_id").distinct(), "event_id", "left_anti")
 

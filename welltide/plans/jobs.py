@@ -560,3 +560,21 @@ def release_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def candidate_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     from welltide.plans.candidate_build import run_candidate_build
     return run_candidate_build(spark, tables_dir)
+
+
+def monitor_events_as_of(spark: SparkSession, tables_dir: str, loaded_by=None) -> DataFrame:
+    """All monitor events (source revisions and price revisions) seen by a run at ``loaded_by``."""
+    raw = T.declarations(spark, tables_dir)
+    pages = T.price_pages(spark, tables_dir)
+    if loaded_by is not None:
+        ts = F.lit(loaded_by).cast("timestamp")
+        raw = raw.filter(F.col("_sdc_batched_at") <= ts)
+        pages = pages.filter(F.col("retrieved_at") <= ts)
+    return M.source_events(M.revision_events(raw)).unionByName(
+        M.price_events(PP.price_revision_events(pages)))
+
+
+def dedupe_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events of the current run not delivered by the earlier run at the audit cutoff."""
+    delivered = M.event_identity(monitor_events_as_of(spark, tables_dir, C.DEFAULT_SNAPSHOT_T0))
+    return M.dedupe_events(monitor_events_as_of(spark, tables_dir), delivered)
