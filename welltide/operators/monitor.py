@@ -94,47 +94,72 @@ def _exact(c: str) -> Column:
     return F.when(X.is_finite(x), x.cast("string").cast("decimal(38,6)"))
 
 
-def monthly_profile(raw: DataFrame, at: dt.datetime | None = None) -> DataFrame:
-    """Per month of the snapshot: rows, in-scope rows, exact totals, repeats, producing wells,
-    negative fields outside the product."""
-    s = snapshot(raw, at).withColumn("periodo", month_of())
+def load_parts(raw: DataFrame) -> DataFrame:
+    """One narrow row per (well-month, delivering load): counts, exact in-scope totals,
+    producing flags, negative fields and the digest slices of the load's rows.
+
+    Everything the profile, the fingerprint and the replay need is additive
+    over the rows of one well-month in one load, so the wide raw rows are
+    reduced here, once, by a map-side partially aggregated group-by on a key
+    that no operator or file skew concentrates.
+    """
     vm = in_scope()
     neg = (F.coalesce(F.col("prod_pet") < 0, F.lit(False)).cast("int")
            + F.coalesce(F.col("prod_gas") < 0, F.lit(False)).cast("int"))
+    r = raw.filter(F.col("mes").between(1, 12)).select(
+        *KEY, "_sdc_batched_at", vm.alias("_vm"),
+        F.when(vm, _exact("prod_pet")).alias("_oil"), F.when(vm, _exact("prod_gas")).alias("_gas"),
+        (vm & X.is_positive("prod_pet")).alias("_oilpos"), (vm & X.is_positive("prod_gas")).alias("_gaspos"),
+        F.when(~vm, neg).otherwise(F.lit(0)).alias("_neg"),
+        *[h.alias(f"_h{k}") for k, h in enumerate(row_hash_slices())])
+    hs = [F.col(f"_h{k}") for k in range(SLICES)]
+    return r.groupBy(*KEY, "_sdc_batched_at").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("_vm").alias("vm_rows"),
+        F.sum("_oil").alias("oil_m3"), F.sum("_gas").alias("gas_km3"),
+        F.bool_or("_oilpos").alias("oil_pos"), F.bool_or("_gaspos").alias("gas_pos"),
+        F.sum("_neg").cast("bigint").alias("neg_fields"),
+        *digest_parts("all", hs), *digest_parts("vm", hs, F.col("_vm")))
+
+
+def latest_parts(parts: DataFrame, at: dt.datetime | None = None) -> DataFrame:
+    """Per well-month, the parts of the latest load at or before ``at`` (the snapshot S(t))."""
+    p = parts if at is None else parts.filter(F.col("_sdc_batched_at") <= F.lit(at).cast("timestamp"))
+    w = W.partitionBy(*KEY).orderBy(F.col("_sdc_batched_at").desc())
+    return p.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
+
+
+def monthly_profile(raw: DataFrame, at: dt.datetime | None = None) -> DataFrame:
+    """Per month of the snapshot: rows, in-scope rows, exact totals, repeats, producing wells,
+    negative fields outside the product."""
+    s = latest_parts(load_parts(raw), at).withColumn("periodo", month_of())
     return s.groupBy("periodo").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(vm).alias("vm_rows"),
-        F.sum(F.when(vm, _exact("prod_pet"))).cast("decimal(38,6)").alias("oil_m3"),
-        F.sum(F.when(vm, _exact("prod_gas"))).cast("decimal(38,6)").alias("gas_km3"),
-        (F.count(F.lit(1)) - F.count_distinct("idpozo")).alias("duplicate_rows"),
-        F.count_distinct(F.when(vm & X.is_positive("prod_pet"), F.col("idpozo"))).alias("oil_wells"),
-        F.count_distinct(F.when(vm & X.is_positive("prod_gas"), F.col("idpozo"))).alias("gas_wells"),
-        F.sum(F.when(~vm, neg).otherwise(F.lit(0))).cast("bigint").alias("negative_fields_outside_product"))
+        F.sum("rows").cast("bigint").alias("rows"),
+        F.sum("vm_rows").cast("bigint").alias("vm_rows"),
+        F.sum("oil_m3").cast("decimal(38,6)").alias("oil_m3"),
+        F.sum("gas_km3").cast("decimal(38,6)").alias("gas_km3"),
+        (F.sum("rows") - F.count(F.lit(1))).cast("bigint").alias("duplicate_rows"),
+        F.count_if("oil_pos").cast("bigint").alias("oil_wells"),
+        F.count_if("gas_pos").cast("bigint").alias("gas_wells"),
+        F.sum("neg_fields").cast("bigint").alias("negative_fields_outside_product"))
 
 
 def monthly_fingerprint(raw: DataFrame, at: dt.datetime | None = None) -> DataFrame:
     """Order-blind content digests per month of the snapshot, overall and in scope."""
-    s = snapshot(raw, at).withColumn("periodo", month_of())
-    s = s.select("periodo", in_scope().alias("_vm"), *[h.alias(f"_h{k}") for k, h in enumerate(row_hash_slices())])
-    hs = [F.col(f"_h{k}") for k in range(SLICES)]
-    g = s.groupBy("periodo").agg(F.count(F.lit(1)).alias("rows"),
-                                 *digest_parts("all", hs), *digest_parts("vm", hs, F.col("_vm")))
+    s = latest_parts(load_parts(raw), at).withColumn("periodo", month_of())
+    cols = digest_columns("all") + digest_columns("vm")
+    g = s.groupBy("periodo").agg(F.sum("rows").cast("bigint").alias("rows"),
+                                 *[F.sum(c).cast(DEC).alias(c) for c in cols])
     return g.select("periodo", "rows", digest_text("all").alias("fingerprint"),
                     digest_text("vm").alias("vm_fingerprint"))
 
 
-def observation_content(raw: DataFrame) -> DataFrame:
+def observation_content(raw: DataFrame, parts: DataFrame | None = None) -> DataFrame:
     """Per month and observation time: the snapshot's digest parts, rows and distinct wells.
 
     Observations of a month are the load times of its year from the month's
     first delivery on.  One row per (month, observation).
     """
-    r = raw.filter(F.col("mes").between(1, 12)).select(
-        *KEY, "_sdc_batched_at", in_scope().alias("_vm"),
-        *[h.alias(f"_h{k}") for k, h in enumerate(row_hash_slices())])
-    hs = [F.col(f"_h{k}") for k in range(SLICES)]
-    per_load = r.groupBy(*KEY, "_sdc_batched_at").agg(*digest_parts("all", hs),
-                                                      *digest_parts("vm", hs, F.col("_vm")))
+    per_load = parts if parts is not None else load_parts(raw)
     cols = digest_columns("all") + digest_columns("vm")
     prev = W.partitionBy(*KEY).orderBy("_sdc_batched_at")
     deltas = per_load.select(
