@@ -16,7 +16,6 @@ on the order in which loads arrive.
 
 from __future__ import annotations
 
-import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,40 +25,15 @@ from pyspark.sql.streaming import StreamingQuery
 from welltide import config as C
 from welltide.operators.fact import dedupe_declarations, fact_projection, scope_filter, with_period
 from welltide.sources.schemas import DECLARATIONS, DECLARATION_COLUMNS
+from welltide.streaming import versioned as VS
 
 STREAM_COLUMNS = ["idpozo", "anio", "mes", "periodo", "prod_pet_m3", "prod_gas_km3", "idempresa",
                   "idareapermisoconcesion", "source_batched_at"]
 
 
-def _manifest_path(state_dir: str, batch_id: int) -> str:
-    return os.path.join(state_dir, "_manifests", f"{batch_id:012d}.json")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p))
-
-
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    try:
-        rows = spark.read.text(path, wholetext=True).collect()
-    except Exception:
-        return None
-    return rows[0][0] if rows else None
-
-
 def current_manifest(spark: SparkSession, state_dir: str) -> tuple[int, dict[str, str]]:
     """The newest committed manifest: (batch id, year -> data folder)."""
-    folder = os.path.join(state_dir, "_manifests")
-    if not _exists(spark, folder):
-        return -1, {}
-    listing = (spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(folder)
-               .select("path").collect())
-    if not listing:
-        return -1, {}
-    newest = max(listing, key=lambda r: r["path"])["path"]
-    batch = int(os.path.basename(newest).split(".")[0])
-    return batch, json.loads(_read_text(spark, newest) or "{}")
+    return VS.current_manifest(spark, state_dir)
 
 
 def read_state(spark: SparkSession, state_dir: str, years: list[int] | None = None) -> DataFrame | None:
@@ -90,27 +64,15 @@ def upsert_batch(batch: DataFrame, batch_id: int, state_dir: str,
         manifest = dict(manifest)
         for y in years:
             manifest[str(y)] = os.path.join(out, f"year_part={y}")
-    spark.createDataFrame([(json.dumps(manifest, sort_keys=True),)], "value string").coalesce(1).write.mode(
-        "errorifexists").text(_manifest_path(state_dir, batch_id) + ".tmp")
-    _promote(spark, state_dir, batch_id)
-
-
-def _promote(spark: SparkSession, state_dir: str, batch_id: int) -> None:
-    """Publish the batch's manifest under its final name (a rename, atomic on HDFS-like stores)."""
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    src = jvm.org.apache.hadoop.fs.Path(_manifest_path(state_dir, batch_id) + ".tmp")
-    fs = src.getFileSystem(conf)
-    parts = [s.getPath() for s in fs.listStatus(src) if s.getPath().getName().startswith("part-")]
-    dst = jvm.org.apache.hadoop.fs.Path(_manifest_path(state_dir, batch_id))
-    fs.rename(parts[0], dst)
+    VS.commit_manifest(spark, state_dir, batch_id, manifest)
 
 
 def start_fact_stream(spark: SparkSession, loads_dir: str, state_dir: str, checkpoint_dir: str,
                       files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
     """Stream declaration load files from ``loads_dir`` into the versioned fact state."""
+    # Old loads are never skipped for their age.
     stream = (spark.readStream.schema(DECLARATIONS).option("maxFilesPerTrigger", files_per_trigger)
-              .parquet(loads_dir))
+              .option("maxFileAge", "36500d").parquet(loads_dir))
     writer = (stream.writeStream.foreachBatch(lambda df, bid: upsert_batch(df, bid, state_dir))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
