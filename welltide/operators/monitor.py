@@ -128,10 +128,10 @@ def latest_parts(parts: DataFrame, at: dt.datetime | None = None) -> DataFrame:
     return p.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
 
 
-def monthly_profile(raw: DataFrame, at: dt.datetime | None = None) -> DataFrame:
+def monthly_profile(raw: DataFrame, at: dt.datetime | None = None, parts: DataFrame | None = None) -> DataFrame:
     """Per month of the snapshot: rows, in-scope rows, exact totals, repeats, producing wells,
-    negative fields outside the product."""
-    s = latest_parts(load_parts(raw), at).withColumn("periodo", month_of())
+    negative fields outside the product.  ``parts`` may pass stored :func:`load_parts`."""
+    s = latest_parts(parts if parts is not None else load_parts(raw), at).withColumn("periodo", month_of())
     return s.groupBy("periodo").agg(
         F.sum("rows").cast("bigint").alias("rows"),
         F.sum("vm_rows").cast("bigint").alias("vm_rows"),
@@ -143,9 +143,10 @@ def monthly_profile(raw: DataFrame, at: dt.datetime | None = None) -> DataFrame:
         F.sum("neg_fields").cast("bigint").alias("negative_fields_outside_product"))
 
 
-def monthly_fingerprint(raw: DataFrame, at: dt.datetime | None = None) -> DataFrame:
+def monthly_fingerprint(raw: DataFrame, at: dt.datetime | None = None,
+                        parts: DataFrame | None = None) -> DataFrame:
     """Order-blind content digests per month of the snapshot, overall and in scope."""
-    s = latest_parts(load_parts(raw), at).withColumn("periodo", month_of())
+    s = latest_parts(parts if parts is not None else load_parts(raw), at).withColumn("periodo", month_of())
     cols = digest_columns("all") + digest_columns("vm")
     g = s.groupBy("periodo").agg(F.sum("rows").cast("bigint").alias("rows"),
                                  *[F.sum(c).cast(DEC).alias(c) for c in cols])
@@ -169,7 +170,7 @@ def observation_content(raw: DataFrame, parts: DataFrame | None = None) -> DataF
     # One row per month and delivering load: small, and read twice below, so it is staged once.
     from welltide.session import stage_table
     month_deltas = stage_table(deltas.groupBy("anio", "mes", "_sdc_batched_at").agg(
-        F.sum("d_keys").alias("d_keys"), *[F.sum(f"d_{c}").alias(f"d_{c}") for c in cols]))
+        F.sum("d_keys").alias("d_keys"), *[F.sum(f"d_{c}").alias(f"d_{c}") for c in cols]), "month-deltas")
     first = month_deltas.groupBy("anio", "mes").agg(F.min("_sdc_batched_at").alias("_first"))
     loads = raw.select("anio", F.col("_sdc_batched_at").alias("observed_at")).distinct()
     obs = first.join(loads, "anio").filter(F.col("observed_at") >= F.col("_first"))
@@ -189,9 +190,9 @@ def _changed(prefix: str, w: W) -> Column:
     return diff
 
 
-def replay(raw: DataFrame) -> DataFrame:
+def replay(raw: DataFrame, parts: DataFrame | None = None) -> DataFrame:
     """Observation history per month with change flags, stability start and confirmation count."""
-    o = observation_content(raw)
+    o = observation_content(raw, parts)
     w = W.partitionBy("periodo").orderBy("observed_at")
     o = (o.withColumn("_seq", F.row_number().over(w))
          .withColumn("changed", (F.col("_seq") == 1) | _changed("all", w))
@@ -203,17 +204,18 @@ def replay(raw: DataFrame) -> DataFrame:
     return o.withColumn("duplicate_rows", F.col("rows") - F.col("wells"))
 
 
-def advance_observations(raw: DataFrame) -> DataFrame:
+def advance_observations(raw: DataFrame, parts: DataFrame | None = None) -> DataFrame:
     """Per month after the last observation: when, stable since when, how many confirmations, rows."""
-    r = replay(raw)
+    r = replay(raw, parts)
     last = W.partitionBy("periodo").orderBy(F.col("observed_at").desc())
     return (r.withColumn("_r", F.row_number().over(last)).filter(F.col("_r") == 1)
             .select("periodo", "observed_at", "stable_since", F.col("observations").cast("bigint"), "rows"))
 
 
-def revision_events(raw: DataFrame, window: C.Window = C.DEFAULT_WINDOW) -> DataFrame:
+def revision_events(raw: DataFrame, window: C.Window = C.DEFAULT_WINDOW,
+                    parts: DataFrame | None = None) -> DataFrame:
     """Events of the replay: accepted months revised, new months observed, repeated well-months."""
-    r = replay(raw)
+    r = replay(raw, parts)
     accepted = F.col("periodo").between(F.lit(window.start), F.lit(window.end))
     ev = F.array(
         F.when(accepted & (F.col("_seq") > 1) & F.col("changed"),
@@ -315,3 +317,106 @@ def _differs(a, b) -> bool:
     if na or nb:
         return True
     return a != b
+
+
+# ------------------------------------------------------------------ readiness review
+
+READINESS_COUNTS = ["rows", "vm_rows", "oil_wells", "gas_wells"]
+READINESS_VOLUMES = ["oil_m3", "gas_km3"]
+
+
+def month_readiness(replayed: DataFrame, profiles: DataFrame, prices: DataFrame, now: dt.datetime,
+                    window: C.Window = C.DEFAULT_WINDOW, zone: str = C.BUSINESS_ZONE,
+                    fresh_hours: float = 36, stable_hours: float = 48, min_observations: int = 2,
+                    count_ratio: float = 0.98, volume_band: tuple[float, float] = (0.5, 2.0)) -> DataFrame:
+    """Whether each unaccepted month is ready for review, with the reasons it is not and its ratios.
+
+    ``replayed`` is the per-month observation state (latest row per month of
+    :func:`replay`), ``profiles`` the monthly profiles.  Coverage compares four
+    counts and both volumes with the median of the three latest accepted
+    months before the candidate (an inequality join, top three per candidate).
+    """
+    from welltide.operators.valuation import monthly_price_columns
+    ts_now = F.lit(now).cast("timestamp")
+    last = W.partitionBy("periodo").orderBy(F.col("observed_at").desc())
+    state = replayed.withColumn("_r", F.row_number().over(last)).filter(F.col("_r") == 1).select(
+        "periodo", "observed_at", "stable_since", "observations", "duplicate_rows")
+    cand = state.filter(F.col("periodo") > F.lit(window.end)).join(profiles.drop("duplicate_rows"), "periodo", "left")
+    acc = profiles.filter(F.col("periodo").between(F.lit(window.start), F.lit(window.end))).select(
+        F.col("periodo").alias("_ap"), *[F.col(c).cast("double").alias(f"_a_{c}") for c in
+                                         READINESS_COUNTS + READINESS_VOLUMES])
+    pairs = cand.select("periodo").join(acc, F.col("_ap") < F.col("periodo"))
+    top3 = pairs.withColumn("_k", F.row_number().over(W.partitionBy("periodo").orderBy(F.col("_ap").desc()))) \
+        .filter(F.col("_k") <= 3)
+    med = top3.groupBy("periodo").agg(*[F.median(f"_a_{c}").alias(f"_m_{c}")
+                                        for c in READINESS_COUNTS + READINESS_VOLUMES])
+    p = monthly_price_columns(prices).select(
+        "periodo", (F.coalesce("oil_price_valid", F.lit(False))
+                    & F.coalesce("gas_price_valid", F.lit(False))
+                    & F.coalesce("gas_basis_valid", F.lit(False))).alias("_prices"))
+    j = cand.join(med, "periodo", "left").join(F.broadcast(p), "periodo", "left")
+    ratios = {c: F.try_divide(F.col(c).cast("double"), F.col(f"_m_{c}")) for c in READINESS_COUNTS + READINESS_VOLUMES}
+    month_end = F.to_utc_timestamp(F.add_months(F.col("periodo"), 1).cast("timestamp"), zone)
+
+    def hours(a: Column, b: Column) -> Column:
+        return (F.unix_timestamp(a) - F.unix_timestamp(b)) / 3600
+    lo, hi = volume_band
+    reasons = F.array(
+        F.when(month_end > ts_now, F.lit("month_not_elapsed")),
+        F.when(hours(ts_now, F.col("observed_at")) > fresh_hours, F.lit("observation_stale")),
+        F.when(F.col("duplicate_rows") > 0, F.lit("duplicate_well_months")),
+        *[F.when(~F.coalesce(ratios[c] >= count_ratio, F.lit(False)), F.lit(f"low_{c}")) for c in READINESS_COUNTS],
+        *[F.when(~F.coalesce(ratios[c].between(lo, hi), F.lit(False)), F.lit(f"unusual_{c}"))
+          for c in READINESS_VOLUMES],
+        F.when((hours(ts_now, F.col("stable_since")) < stable_hours)
+               | (F.col("observations") < min_observations), F.lit("not_stable")),
+        F.when(~F.coalesce(F.col("_prices"), F.lit(False)), F.lit("missing_prices")))
+    reasons = F.array_compact(reasons)
+    return j.select("periodo", (F.size(reasons) == 0).alias("ready"), reasons.alias("reasons"),
+                    F.create_map(*[x for c in READINESS_COUNTS + READINESS_VOLUMES
+                                   for x in (F.lit(c), ratios[c])]).alias("ratios"),
+                    "observed_at", "stable_since", "observations")
+
+
+def readiness_events(previous: DataFrame, current: DataFrame, failures: DataFrame) -> DataFrame:
+    """Ready and withdrawn events between two runs; any source failure demotes every pending month.
+
+    ``failures`` holds the run's source errors or quality failures; when it
+    has any row the run is degraded and no month counts as ready.
+    """
+    degraded = failures.agg((F.count(F.lit(1)) > 0).alias("degraded"))
+    # ``degraded`` is one row; attach it to every month by a constant key.
+    cur = current.withColumn("_k", F.lit(1)).join(F.broadcast(degraded.withColumn("_k", F.lit(1))), "_k").drop("_k")
+    cur = cur.withColumn("ready_now", F.col("ready") & ~F.col("degraded"))
+    prev = previous.select("periodo", F.col("ready").alias("ready_before"))
+    j = cur.join(prev, "periodo", "full_outer")
+    before, now_ = F.coalesce("ready_before", F.lit(False)), F.coalesce("ready_now", F.lit(False))
+    kind = (F.when(now_ & ~before, "month_ready_for_review").when(before & ~now_, "month_readiness_withdrawn"))
+    return j.select(kind.alias("kind"), "periodo", F.coalesce("degraded", F.lit(False)).alias("degraded"),
+                    "reasons").filter(F.col("kind").isNotNull())
+
+
+def bootstrap_state(replayed: DataFrame, profiles: DataFrame, released_basin: DataFrame,
+                    window: C.Window = C.DEFAULT_WINDOW, rel: float = 1e-9) -> DataFrame:
+    """Seed monitor state from accepted months whose profile matches the published release.
+
+    A month seeds only when its in-scope oil (in barrels), in-scope rows and
+    oil-producing wells equal the released basin oil row; the rest are
+    listed with the reasons they do not match.
+    """
+    last = W.partitionBy("periodo").orderBy(F.col("observed_at").desc())
+    state = replayed.withColumn("_r", F.row_number().over(last)).filter(F.col("_r") == 1).select(
+        "periodo", "observed_at", "stable_since", "observations")
+    rel_oil = released_basin.filter(F.col("fluid") == "oil").select(
+        "periodo", F.col("volume").alias("_vol"), F.col("reported_well_rows").alias("_rows"),
+        F.col("positive_producing_wells").alias("_wells"))
+    acc = profiles.filter(F.col("periodo").between(F.lit(window.start), F.lit(window.end)))
+    j = acc.join(state, "periodo", "left").join(rel_oil, "periodo", "left")
+    vol = (F.col("oil_m3").cast("double") * F.lit(C.OIL_BBL_PER_M3))
+    reasons = F.array_compact(F.array(
+        F.when(F.col("_vol").isNull(), F.lit("not_released")),
+        F.when(~X.is_close(vol, F.col("_vol"), rel), F.lit("volume_differs")),
+        F.when(~F.coalesce(F.col("vm_rows") == F.col("_rows"), F.lit(False)), F.lit("rows_differ")),
+        F.when(~F.coalesce(F.col("oil_wells") == F.col("_wells"), F.lit(False)), F.lit("wells_differ"))))
+    return j.select("periodo", "observed_at", "stable_since", "observations",
+                    (F.size(reasons) == 0).alias("seeded"), reasons.alias("reasons"))

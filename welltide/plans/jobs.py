@@ -414,20 +414,28 @@ def independent_valuation_check(spark: SparkSession, tables_dir: str) -> DataFra
 
 # ---------------------------------------------------------------- revision monitor
 
+def parts_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (well-month, load) parts of the declarations, stored once per application."""
+    key = _store_key(spark, "load_parts", tables_dir, C.DEFAULT_WINDOW)
+    if key not in _STORED:
+        _STORED[key] = stage_table(M.load_parts(T.declarations(spark, tables_dir)), "load-parts")
+    return _STORED[key]
+
+
 def monthly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.monthly_profile(T.declarations(spark, tables_dir))
+    return M.monthly_profile(T.declarations(spark, tables_dir), parts=parts_of(spark, tables_dir))
 
 
 def monthly_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.monthly_fingerprint(T.declarations(spark, tables_dir))
+    return M.monthly_fingerprint(T.declarations(spark, tables_dir), parts=parts_of(spark, tables_dir))
 
 
 def advance_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.advance_observations(T.declarations(spark, tables_dir))
+    return M.advance_observations(T.declarations(spark, tables_dir), parts_of(spark, tables_dir))
 
 
 def revision_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.revision_events(T.declarations(spark, tables_dir))
+    return M.revision_events(T.declarations(spark, tables_dir), parts=parts_of(spark, tables_dir))
 
 
 def refresh_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -578,3 +586,34 @@ def dedupe_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events of the current run not delivered by the earlier run at the audit cutoff."""
     delivered = M.event_identity(monitor_events_as_of(spark, tables_dir, C.DEFAULT_SNAPSHOT_T0))
     return M.dedupe_events(monitor_events_as_of(spark, tables_dir), delivered)
+
+
+def _readiness_at(spark: SparkSession, tables_dir: str, now) -> DataFrame:
+    raw = T.declarations(spark, tables_dir).filter(F.col("_sdc_batched_at") <= F.lit(now).cast("timestamp"))
+    prices = T.benchmark_prices(spark, tables_dir).filter(F.col("retrieved_at") <= F.lit(now).cast("timestamp"))
+    parts = parts_of(spark, tables_dir).filter(F.col("_sdc_batched_at") <= F.lit(now).cast("timestamp"))
+    return M.month_readiness(M.replay(raw, parts), M.monthly_profile(raw, parts=parts), prices, now)
+
+
+def month_readiness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readiness of every unaccepted month at the default clock."""
+    return _readiness_at(spark, tables_dir, C.DEFAULT_NOW)
+
+
+def readiness_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readiness changes between the run a week before the default clock and the run at it."""
+    import datetime as _dt
+    before = _readiness_at(spark, tables_dir, C.DEFAULT_NOW - _dt.timedelta(days=7))
+    current = _readiness_at(spark, tables_dir, C.DEFAULT_NOW)
+    failures = M.revision_events(T.declarations(spark, tables_dir), parts=parts_of(spark, tables_dir)).filter(
+        (F.col("kind") == "source_quality_failure")
+        & (F.col("observed_at") > F.lit(C.DEFAULT_NOW - _dt.timedelta(days=7)).cast("timestamp")))
+    return M.readiness_events(before, current, failures)
+
+
+def bootstrap_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monitor state seeded from accepted months that match the released basin rows."""
+    raw = T.declarations(spark, tables_dir)
+    basin = mart_of(spark, tables_dir).filter(F.col("dimension") == "basin")
+    parts = parts_of(spark, tables_dir)
+    return M.bootstrap_state(M.replay(raw, parts), M.monthly_profile(raw, parts=parts), basin)

@@ -99,16 +99,19 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex}")
 
 
-def stage_table(df: DataFrame) -> DataFrame:
+def stage_table(df: DataFrame, name: str = "staged") -> DataFrame:
     """Materialise a table that several branches of one plan read.
 
-    With a shared checkpoint folder this is an eager ``checkpoint()``: the
-    rows are written there once and lineage is cut, so later stages (and
-    retries after a lost executor) read the written rows.  Without one (a
-    local session) the rows are persisted in memory and on disk.
+    With a shared checkpoint folder the rows are written there once as
+    Parquet and read back: lineage is cut, so later stages (and retries after
+    a lost executor) read the written rows, and the input is computed once
+    (an eager RDD checkpoint would compute it twice).  Without one (a local
+    session) the rows are persisted in memory and on disk.
     """
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    from pyspark import StorageLevel
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        checkpoint_root(spark)
+    except RuntimeError:
+        from pyspark import StorageLevel
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    return materialize(df, name)
