@@ -564,3 +564,161 @@ SELECT 'file' AS level, _source_sha256, year, rows, oldest_extracted_at, (SELECT
 FROM files
 UNION ALL
 SELECT 'bundle', NULL, NULL, sum(rows), min(oldest_extracted_at), (SELECT bundle_hash FROM b) FROM files"""
+
+
+# ------------------------------------------------------------------ evidence gates
+
+# Barrels per cubic metre at full precision, used when matching published anchors.
+ANCHOR_BBL_PER_M3 = 6.289810770432105
+
+
+def anchor_reconciliation(raw: DataFrame, anchors: DataFrame, window: C.Window = C.DEFAULT_WINDOW,
+                          rel: float = 1e-9, abs_tol: float = 1e-6) -> DataFrame:
+    """Each accepted fluid-month against exactly one complete published anchor.
+
+    Raw side: in-scope rows and volumes per month (oil in barrels at the full
+    factor, gas in million cubic metres).  ``anchors`` has periodo, fluid,
+    is_complete, reported_well_rows and volume.
+    """
+    counts = period_counts(raw).withColumn("periodo", X.first_of_month("anio", "mes")).filter(
+        F.col("periodo").between(F.lit(window.start), F.lit(window.end)))
+    fluids = counts.select("periodo", F.col("in_scope_rows").alias("raw_rows"), F.inline(F.array(
+        F.struct(F.lit("oil").alias("fluid"), (F.col("oil_m3") * F.lit(ANCHOR_BBL_PER_M3)).alias("raw_volume")),
+        F.struct(F.lit("gas").alias("fluid"), (F.col("gas_km3") / F.lit(1000.0)).alias("raw_volume")))))
+    a = anchors.groupBy("periodo", "fluid").agg(
+        F.count(F.lit(1)).alias("anchors"), F.count_if(F.col("is_complete")).alias("complete"),
+        F.max(F.when(F.col("is_complete"), F.col("reported_well_rows"))).alias("anchor_rows"),
+        F.max(F.when(F.col("is_complete"), F.col("volume"))).alias("anchor_volume"))
+    j = fluids.join(F.broadcast(a), ["periodo", "fluid"], "left")
+    one = F.coalesce((F.col("anchors") == 1) & (F.col("complete") == 1), F.lit(False))
+    rows_ok = F.coalesce(F.col("raw_rows") == F.col("anchor_rows"), F.lit(False))
+    vol_ok = is_close_or_both_null("raw_volume", "anchor_volume", rel, abs_tol)
+    return j.select("periodo", "fluid", F.coalesce("anchors", F.lit(0)).cast("bigint").alias("anchors"),
+                    "raw_rows", "anchor_rows", "raw_volume", "anchor_volume", one.alias("one_complete_anchor"),
+                    rows_ok.alias("rows_ok"), vol_ok.alias("volume_ok"), (one & rows_ok & vol_ok).alias("passes"))
+
+
+def is_close_or_both_null(a: str, b: str, rel: float, abs_tol: float) -> Column:
+    return X.is_close(a, b, rel, abs_tol) & F.col(a).isNotNull() & F.col(b).isNotNull()
+
+
+def baseline_anchor_check(mart: DataFrame, baseline: DataFrame, rel: float = 1e-10,
+                          abs_tol: float = 1e-8) -> DataFrame:
+    """Every baseline key must exist in the mart with matching volume, rate and well counts.
+
+    Money is not compared.  ``baseline`` has the mart key (fluid, dimension,
+    entity_id, periodo) with volume, rate, reported_well_rows and
+    positive_producing_wells.
+    """
+    keys = ["fluid", "dimension", "entity_id", "periodo"]
+    m = mart.select(*keys, F.col("volume").alias("m_volume"), F.col("rate").alias("m_rate"),
+                    F.col("reported_well_rows").alias("m_rows"), F.col("positive_producing_wells").alias("m_wells"),
+                    F.lit(True).alias("_found"))
+    j = baseline.join(m, keys, "left")
+    found = F.coalesce(F.col("_found"), F.lit(False))
+    vol = X.is_close("volume", "m_volume", rel, abs_tol)
+    rate = X.is_close("rate", "m_rate", rel, abs_tol)
+    wells = F.coalesce((F.col("reported_well_rows") == F.col("m_rows"))
+                       & (F.col("positive_producing_wells") == F.col("m_wells")), F.lit(False))
+    return j.select(*keys, found.alias("found"), vol.alias("volume_ok"), rate.alias("rate_ok"),
+                    wells.alias("wells_ok"), (found & vol & rate & wells).alias("passes"))
+
+
+def snapshot_counters(raw: DataFrame, year: int, month: int, cutoff) -> DataFrame:
+    """Counters of one raw year-month: rows, wrong years, NULL keys, repeated well-months,
+    periods after the cutoff, invalid in-scope volumes and values with more than two decimals."""
+    r = raw.filter((F.col("anio") == year) & (F.col("mes") == month))
+    vm = in_scope()
+    bad_vol = vm & (_non_finite_or_negative("prod_pet") | _non_finite_or_negative("prod_gas")
+                    | _non_finite_or_negative("prod_agua"))
+    round_off = F.lit(False)
+    for c in ("prod_pet", "prod_gas", "prod_agua"):
+        x = F.col(c)
+        round_off = round_off | F.coalesce(X.is_finite(x) & (F.round(x, 2) != x), F.lit(False))
+    per_key = r.groupBy("idpozo", "anio", "mes").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("periodo").isNotNull() & (F.year("periodo") != F.col("anio"))).alias("wrong_year"),
+        F.count_if(F.col("idpozo").isNull() | F.col("idempresa").isNull()).alias("null_keys"),
+        F.count_if(F.col("periodo") > F.lit(cutoff)).alias("future_periods"),
+        F.count_if(bad_vol).alias("bad_volumes"), F.count_if(round_off).alias("round_off"),
+        F.min("_sdc_extracted_at").alias("extracted"), F.max("_sdc_batched_at").alias("loaded"))
+    return per_key.agg(
+        F.sum("n").alias("rows"), F.sum("wrong_year").alias("wrong_year"), F.sum("null_keys").alias("null_keys"),
+        F.sum(F.when(F.col("n") > 1, F.col("n") - 1).otherwise(0)).alias("duplicates"),
+        F.sum("future_periods").alias("future_periods"), F.sum("bad_volumes").alias("bad_volumes"),
+        F.sum("round_off").alias("round_off"), F.min("extracted").alias("extracted_at"),
+        F.max("loaded").alias("loaded_at"))
+
+
+SNAPSHOT_COUNTERS = ["rows", "wrong_year", "null_keys", "duplicates", "future_periods", "bad_volumes", "round_off"]
+
+
+def raw_snapshot_gate(raw: DataFrame, evidence: DataFrame, year: int, month: int, now: dt.datetime,
+                      window: C.Window = C.DEFAULT_WINDOW, max_age: dt.timedelta = dt.timedelta(days=7)) -> DataFrame:
+    """One year-month of the raw snapshot against reviewed evidence; one row per check.
+
+    ``evidence`` is one row: year, month, the counters of
+    :data:`SNAPSHOT_COUNTERS`, ``extracted_at`` and ``accepted`` (whether the
+    month is accepted).  Counters must be equal; extraction must not follow
+    loading, loading must not follow ``now`` and be within ``max_age``; the
+    month must be accepted.
+    """
+    got = snapshot_counters(raw, year, month, window.end)
+    ev = evidence.filter((F.col("year") == year) & (F.col("month") == month))
+    ev = ev.select(*[F.col(c).alias(f"e_{c}") for c in SNAPSHOT_COUNTERS], F.col("extracted_at").alias("e_extracted"),
+                   F.col("accepted").alias("e_accepted"))
+    j = got.withColumn("_k", F.lit(1)).join(ev.withColumn("_k", F.lit(1)), "_k", "left")
+    now_ts = F.lit(now).cast("timestamp")
+    checks = [F.struct(F.lit(c).alias("check"), F.col(f"e_{c}").cast("string").alias("expected"),
+                       F.col(c).cast("string").alias("actual"),
+                       F.coalesce(F.col(c) == F.col(f"e_{c}"), F.lit(False)).alias("passes"))
+              for c in SNAPSHOT_COUNTERS]
+    checks += [
+        F.struct(F.lit("accepted").alias("check"), F.lit("true").alias("expected"),
+                 F.col("e_accepted").cast("string").alias("actual"),
+                 F.coalesce(F.col("e_accepted"), F.lit(False)).alias("passes")),
+        F.struct(F.lit("stamp_order").alias("check"), F.lit("extracted <= loaded <= now").alias("expected"),
+                 F.concat_ws(" ", F.col("extracted_at").cast("string"), F.col("loaded_at").cast("string")).alias("actual"),
+                 F.coalesce((F.col("extracted_at") <= F.col("loaded_at")) & (F.col("loaded_at") <= now_ts),
+                            F.lit(False)).alias("passes")),
+        F.struct(F.lit("fresh").alias("check"), F.lit(str(max_age)).alias("expected"),
+                 F.col("loaded_at").cast("string").alias("actual"),
+                 F.coalesce(F.unix_timestamp(now_ts) - F.unix_timestamp("loaded_at") <= max_age.total_seconds(),
+                            F.lit(False)).alias("passes")),
+        F.struct(F.lit("extraction_matches").alias("check"), F.col("e_extracted").cast("string").alias("expected"),
+                 F.col("extracted_at").cast("string").alias("actual"),
+                 F.coalesce(F.col("e_extracted") == F.col("extracted_at"), F.lit(False)).alias("passes")),
+    ]
+    return j.select(F.inline(F.array(*checks)))
+
+
+def loaded_lineage(raw: DataFrame, prices: DataFrame, raw_manifest: DataFrame, price_manifest: DataFrame,
+                   cutoff=C.DEFAULT_CUTOFF) -> DataFrame:
+    """Loaded tables against their manifests row by row, one cutoff quote per product, no repeats.
+
+    Manifests list the expected row digests (``row_digest``) per table; a row
+    is matched by its digest, with multiplicity.  NULLs are part of the
+    digest, so a NULL where a value is expected is a mismatch.
+    """
+    from welltide.sources.release import row_digest
+    from welltide.sources.schemas import BENCHMARK_PRICES, DECLARATION_COLUMNS
+
+    def compare(name: str, table: DataFrame, cols: list[str], manifest: DataFrame) -> DataFrame:
+        have = table.select(row_digest(*cols).alias("row_digest")).groupBy("row_digest").agg(
+            F.count(F.lit(1)).alias("have"))
+        want = manifest.groupBy("row_digest").agg(F.count(F.lit(1)).alias("want"))
+        j = have.join(want, "row_digest", "full_outer")
+        return j.agg(
+            F.lit(name).alias("table"),
+            F.coalesce(F.sum("have"), F.lit(0)).cast("bigint").alias("rows"),
+            F.coalesce(F.sum("want"), F.lit(0)).cast("bigint").alias("manifest_rows"),
+            F.count_if(~F.coalesce(F.col("have") == F.col("want"), F.lit(False))).cast("bigint").alias("mismatched_digests"),
+            F.coalesce(F.sum(F.when(F.col("have") > 1, F.col("have") - 1)), F.lit(0)).cast("bigint").alias("repeats"))
+    d = compare("well_declarations", raw, DECLARATION_COLUMNS, raw_manifest)
+    p = compare("benchmark_prices", prices, BENCHMARK_PRICES.fieldNames(), price_manifest)
+    quotes = prices.filter(F.col("periodo") == F.lit(cutoff)).groupBy("product").count()
+    cutoff_ok = quotes.agg(F.count_if(F.col("count") == 1).alias("_one"), F.count(F.lit(1)).alias("_n")) \
+        .select((F.col("_one") == 2).alias("one_cutoff_quote_per_product"))
+    out = d.unionByName(p).withColumn("_k", F.lit(1)).join(cutoff_ok.withColumn("_k", F.lit(1)), "_k").drop("_k")
+    return out.withColumn("passes", (F.col("mismatched_digests") == 0) & (F.col("repeats") == 0)
+                          & F.col("one_cutoff_quote_per_product"))
