@@ -22,7 +22,7 @@ from welltide.operators import rollups as R
 from welltide.operators import valuation as V
 from welltide.operators import quality as Q
 from welltide.operators import views as VW
-from welltide.session import checkpoint_root, materialize, new_folder, scratch_path, stage_table
+from welltide.session import checkpoint_root, new_folder, scratch_path, stage_table
 from welltide.sources import landing as LD
 from welltide.sources import price_pages as PP
 from welltide.sources import release as RL
@@ -59,7 +59,9 @@ def fact_of(spark: SparkSession, tables_dir: str, window: C.Window = C.DEFAULT_W
         return _STORED[key]
     fact = FACT.build_well_month_fact(T.declarations(spark, tables_dir), window)
     if not _has_shared_folder(spark):
-        return fact
+        # No shared folder (a local session): keep the fact persisted for this application.
+        _STORED[key] = stage_table(fact, "well-month-fact")
+        return _STORED[key]
     path = scratch_path(spark, "well-month-fact")
     FACT.write_fact(fact, path)
     stored = spark.read.schema(fact.schema).parquet(path).select(*FACT.FACT_COLUMNS)
@@ -209,11 +211,8 @@ def stored_mart(spark: SparkSession, tables_dir: str, window: C.Window = C.DEFAU
     parts = MartParts(spark, tables_dir, window)
     mart = MART.dashboard_mart(parts.fact, parts.prices, parts.groups, window,
                                stage=lambda _: parts.month_aggregates)
-    if not _has_shared_folder(spark):
-        return mart
-    stored = materialize(mart, "dashboard-mart")
-    _STORED[key] = stored
-    return stored
+    _STORED[key] = stage_table(mart, "dashboard-mart")
+    return _STORED[key]
 
 
 # ---------------------------------------------------------------- views over the mart
