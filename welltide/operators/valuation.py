@@ -172,8 +172,8 @@ _VALID_PRICE = """coalesce(price > 0 AND NOT lower(CAST(price AS VARCHAR)) IN ('
       OR (product = 'gas' AND benchmark = 'EIA_HENRY_HUB_MONTHLY' AND upper(price_unit) = 'MMBTU'
           AND energy_basis = 'EIA_US_AVERAGE_1036_BTU_PER_CUBIC_FOOT_SCENARIO_V1')), false)"""
 
-VALUE_WELL_MONTHS_SQL = "WITH " + _FACT_CTE + f"""
-, p AS (
+VALUED_CTE = f"""
+p AS (
   SELECT *, {_VALID_PRICE} AS ok FROM benchmark_prices
   WHERE (product, periodo) IN (SELECT product, periodo FROM benchmark_prices GROUP BY 1, 2 HAVING count(*) = 1)
 ), o AS (SELECT * FROM p WHERE product = 'oil' AND benchmark = 'EIA_BRENT_MONTHLY'),
@@ -184,7 +184,7 @@ j AS (
          coalesce(prod_pet_m3 >= 0 AND NOT lower(CAST(prod_pet_m3 AS VARCHAR)) IN ('nan', '-nan', 'inf', '-inf', 'infinity', '-infinity'), false) AS ov,
          coalesce(prod_gas_km3 >= 0 AND NOT lower(CAST(prod_gas_km3 AS VARCHAR)) IN ('nan', '-nan', 'inf', '-inf', 'infinity', '-infinity'), false) AS gv
   FROM fact f LEFT JOIN o ON f.periodo = o.periodo LEFT JOIN g ON f.periodo = g.periodo
-)
+), valued AS (
 SELECT idpozo, anio, mes, periodo, idempresa, idareapermisoconcesion,
        prod_pet_m3 * 6.28981077::DOUBLE AS oil_volume_bbl, op AS oil_price_usd_per_bbl,
        CASE WHEN coalesce(ook, false) AND ov THEN prod_pet_m3 * 6.28981077::DOUBLE * op END AS oil_value_usd,
@@ -198,7 +198,9 @@ SELECT idpozo, anio, mes, periodo, idempresa, idareapermisoconcesion,
        CASE WHEN gperiod IS NULL THEN 'missing_price' WHEN NOT gbasis THEN 'invalid_energy_basis'
             WHEN NOT gok THEN 'invalid_price' WHEN NOT gv THEN 'invalid_volume'
             ELSE 'reference_scenario' END AS gas_status
-FROM j"""
+FROM j)"""
+
+VALUE_WELL_MONTHS_SQL = "WITH " + _FACT_CTE + ", " + VALUED_CTE + "\nSELECT * FROM valued"
 
 MISSING_PRICES_SQL = "WITH " + _FACT_CTE + f"""
 , req AS (SELECT DISTINCT f.periodo, p.product FROM fact f, (VALUES ('oil'), ('gas')) p(product)),

@@ -6,7 +6,7 @@ them with the job they state, for tests and cross-engine checks.
 
 from __future__ import annotations
 
-from welltide.operators import fact, quality, rollups, valuation
+from welltide.operators import fact, mart, quality, rollups, valuation
 from welltide.plans import jobs as J
 
 ORACLE_JOBS = {
@@ -24,6 +24,9 @@ ORACLE_JOBS = {
     "source_manifest": J.source_manifest,
     "value_well_months": J.well_valuation,
     "missing_prices": J.missing_prices,
+    "operator_group_join": J.operator_group_mapping,
+    "entity_aggregates": J.entity_aggregates,
+    "dense_month_grid": J.dense_month_grid,
 }
 
 _SQL = {
@@ -41,6 +44,9 @@ _SQL = {
     "source_manifest": quality.SOURCE_MANIFEST_SQL,
     "value_well_months": valuation.VALUE_WELL_MONTHS_SQL,
     "missing_prices": valuation.MISSING_PRICES_SQL,
+    "operator_group_join": mart.OPERATOR_GROUP_JOIN_SQL,
+    "entity_aggregates": mart.ENTITY_AGGREGATES_SQL,
+    "dense_month_grid": mart.DENSE_MONTH_GRID_SQL,
 }
 
 
