@@ -25,9 +25,10 @@ def test_calendar_bases_ytd_and_ranks_by_joins(spark, sf0001):
         F.when((F.count(F.lit(1)) == F.month(F.col("a.periodo")))
                & (F.count_if(F.col("b.estimated_value_usd").isNull()) == 0),
                F.sum("b.estimated_value_usd")).alias("b_ytd"))
+    # Volumes compare at 1e-6, as the mart ranks them.
+    yv, xv = F.round("y.volume", 6), F.round("x.volume", 6)
     ahead = g.alias("x").join(g.alias("y"), ["fluid", "dimension", "periodo"]).filter(
-        (F.col("y.volume") > F.col("x.volume"))
-        | ((F.col("y.volume") == F.col("x.volume")) & (F.col("y.entity_id") < F.col("x.entity_id"))))
+        (yv > xv) | ((yv == xv) & (F.col("y.entity_id") < F.col("x.entity_id"))))
     ranks = ahead.groupBy("fluid", "dimension", "periodo", F.col("x.entity_id").alias("entity_id")).agg(
         (F.count(F.lit(1)) + 1).alias("b_rank"))
     brute = (g.join(prev, KEY, "left").join(prev_y, KEY, "left").join(ytd, KEY, "left")

@@ -223,7 +223,7 @@ def ranking(mart: DataFrame, dimension: str, fluid: str = "oil", period: dt.date
     bas = basin(mart, fluid).filter(F.col("periodo") == _d(period)).select(
         "fluid", "periodo", F.col("volume").alias("_basin"))
     j = cur.join(base, "entity_id", "left").join(F.broadcast(bas), ["fluid", "periodo"], "left")
-    pos = W.partitionBy("fluid", "dimension", "periodo").orderBy(F.col("volume").desc(), F.col("entity_id"))
+    pos = W.partitionBy("fluid", "dimension", "periodo").orderBy(F.round("volume", 6).desc(), F.col("entity_id"))
     return j.select(
         "fluid", "periodo",
         "entity_id", "entity_name", X.display_name("entity_name").alias("display_name"),

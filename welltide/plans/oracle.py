@@ -27,6 +27,10 @@ ORACLE_JOBS = {
     "operator_group_join": J.operator_group_mapping,
     "entity_aggregates": J.entity_aggregates,
     "dense_month_grid": J.dense_month_grid,
+    "entity_volume_ranks": J.entity_volume_ranks,
+    "top5_concentration": J.top5_concentration,
+    "calendar_comparisons": J.calendar_comparisons,
+    "yoy_contributions": J.yoy_contributions,
 }
 
 _SQL = {
@@ -47,6 +51,10 @@ _SQL = {
     "operator_group_join": mart.OPERATOR_GROUP_JOIN_SQL,
     "entity_aggregates": mart.ENTITY_AGGREGATES_SQL,
     "dense_month_grid": mart.DENSE_MONTH_GRID_SQL,
+    "entity_volume_ranks": mart.ENTITY_VOLUME_RANKS_SQL,
+    "top5_concentration": mart.TOP5_CONCENTRATION_SQL,
+    "calendar_comparisons": mart.CALENDAR_COMPARISONS_SQL,
+    "yoy_contributions": mart.YOY_CONTRIBUTIONS_SQL,
 }
 
 
