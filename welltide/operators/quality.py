@@ -18,6 +18,7 @@ from pyspark.sql.window import Window as W
 
 from welltide import config as C
 from welltide.functions import columns as X
+from welltide.operators.fact import WELL_MONTH_FACT_CTE as _FACT_SQL_CTE
 from welltide.operators.fact import in_scope
 from welltide.operators.valuation import with_price_validity
 
@@ -722,3 +723,25 @@ def loaded_lineage(raw: DataFrame, prices: DataFrame, raw_manifest: DataFrame, p
     out = d.unionByName(p).withColumn("_k", F.lit(1)).join(cutoff_ok.withColumn("_k", F.lit(1)), "_k").drop("_k")
     return out.withColumn("passes", (F.col("mismatched_digests") == 0) & (F.col("repeats") == 0)
                           & F.col("one_cutoff_quote_per_product"))
+
+NAME_CONFLICTS_SQL = "WITH " + _FACT_SQL_CTE + """
+, n AS (
+  SELECT 'company' AS kind, idempresa AS id, periodo, empresa AS name FROM fact
+  WHERE idempresa IS NOT NULL AND empresa IS NOT NULL
+  UNION ALL
+  SELECT 'area', idareapermisoconcesion, periodo, areapermisoconcesion FROM fact
+  WHERE idareapermisoconcesion IS NOT NULL AND areapermisoconcesion IS NOT NULL
+)
+SELECT kind, id, periodo, list_sort(list(DISTINCT name)) AS names, count(DISTINCT name) AS n_names
+FROM n GROUP BY kind, id, periodo HAVING count(DISTINCT name) > 1"""
+
+PERIOD_SET_DIFFERENCE_SQL = "WITH " + _FACT_SQL_CTE + """
+, seen AS (SELECT DISTINCT make_date(CAST(anio AS INTEGER), CAST(mes AS INTEGER), 1) AS periodo
+           FROM well_declarations WHERE mes BETWEEN 1 AND 12)
+, months AS (SELECT CAST(m AS DATE) AS periodo FROM range(DATE '2022-01-01', DATE '2026-08-02', INTERVAL 1 MONTH) t(m))
+SELECT 'seen_not_accepted' AS kind, CAST(NULL AS VARCHAR) AS fluid, periodo FROM seen
+WHERE periodo NOT BETWEEN DATE '2022-01-01' AND DATE '2026-08-01'
+UNION ALL
+SELECT 'expected_not_seen', f.fluid, m.periodo FROM months m, (VALUES ('oil'), ('gas')) f(fluid)
+WHERE NOT EXISTS (SELECT 1 FROM fact x WHERE x.periodo = m.periodo
+                  AND ((f.fluid = 'oil' AND x.prod_pet_m3 IS NOT NULL) OR (f.fluid = 'gas' AND x.prod_gas_km3 IS NOT NULL)))"""

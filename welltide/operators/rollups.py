@@ -127,7 +127,8 @@ def monthly_leaderboard(company: DataFrame, area: DataFrame) -> DataFrame:
             .unionByName(area.select(F.lit("area").alias("kind"),
                                      F.col("idareapermisoconcesion").alias("entity_id"),
                                      "periodo", "prod_pet_m3", "well_count")))
-    oil_sort = F.when(F.isnan("prod_pet_m3"), F.lit(None)).otherwise(F.col("prod_pet_m3"))
+    # Oil compares at 1e-6 m3, so totals equal in exact arithmetic tie and fall back to the id.
+    oil_sort = F.when(F.isnan("prod_pet_m3"), F.lit(None)).otherwise(F.round("prod_pet_m3", 6))
     w = W.partitionBy("kind").orderBy(F.col("periodo").desc(), oil_sort.desc_nulls_last(),
                                       F.col("entity_id").asc_nulls_last())
     return both.withColumn("ordinal", F.row_number().over(w).cast("bigint"))
@@ -205,3 +206,16 @@ SELECT periodo, CAST(year(periodo) AS BIGINT) AS anio, CAST(month(periodo) AS BI
        CASE WHEN tef_sum <> 0 THEN prod_pet_m3 / tef_sum * 6.28981077::DOUBLE END AS productivity_bbl_per_day,
        source_batched_at_max, fecha_data_max
 FROM m WHERE periodo = (SELECT max(periodo) FROM m)"""
+
+MONTHLY_LEADERBOARD_SQL = COMPANY_MONTH_SQL.replace("\nSELECT idempresa, periodo,", "\n, cm AS (SELECT idempresa, periodo,", 1) \
+    .replace("FROM fact GROUP BY idempresa, periodo", "FROM fact GROUP BY idempresa, periodo)", 1) + """
+, am AS (SELECT idareapermisoconcesion, periodo, sum(prod_pet_m3) AS prod_pet_m3, count(DISTINCT idpozo) AS well_count
+         FROM fact GROUP BY idareapermisoconcesion, periodo)
+, both_kinds AS (
+  SELECT 'company' AS kind, idempresa AS entity_id, periodo, prod_pet_m3, well_count FROM cm
+  UNION ALL SELECT 'area', idareapermisoconcesion, periodo, prod_pet_m3, well_count FROM am
+)
+SELECT *, row_number() OVER (PARTITION BY kind ORDER BY periodo DESC,
+          CASE WHEN lower(CAST(prod_pet_m3 AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE round(prod_pet_m3, 6) END
+            DESC NULLS LAST, entity_id ASC NULLS LAST) AS ordinal
+FROM both_kinds"""

@@ -31,6 +31,9 @@ ORACLE_JOBS = {
     "top5_concentration": J.top5_concentration,
     "calendar_comparisons": J.calendar_comparisons,
     "yoy_contributions": J.yoy_contributions,
+    "name_conflicts": J.name_conflicts,
+    "period_set_difference": J.period_set_difference,
+    "monthly_leaderboard": J.monthly_leaderboard,
 }
 
 _SQL = {
@@ -55,6 +58,9 @@ _SQL = {
     "top5_concentration": mart.TOP5_CONCENTRATION_SQL,
     "calendar_comparisons": mart.CALENDAR_COMPARISONS_SQL,
     "yoy_contributions": mart.YOY_CONTRIBUTIONS_SQL,
+    "name_conflicts": quality.NAME_CONFLICTS_SQL,
+    "period_set_difference": quality.PERIOD_SET_DIFFERENCE_SQL,
+    "monthly_leaderboard": rollups.MONTHLY_LEADERBOARD_SQL,
 }
 
 
