@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same_rows, duck_rows, spark_rows
-from welltide.plans import jobs as J
 from welltide.plans import oracle as O
 
 
