@@ -22,7 +22,7 @@ from welltide.operators import rollups as R
 from welltide.operators import valuation as V
 from welltide.operators import quality as Q
 from welltide.operators import views as VW
-from welltide.session import checkpoint_root, new_folder, scratch_path, stage_table
+from welltide.session import new_folder, scratch_path, stage_table
 from welltide.sources import landing as LD
 from welltide.sources import price_pages as PP
 from welltide.sources import release as RL
@@ -44,24 +44,12 @@ def _store_key(spark: SparkSession, name: str, tables_dir: str, window: C.Window
     return (spark.sparkContext.applicationId, name, os.path.abspath(tables_dir), window)
 
 
-def _has_shared_folder(spark: SparkSession) -> bool:
-    try:
-        checkpoint_root(spark)
-        return True
-    except RuntimeError:
-        return False
-
-
 def fact_of(spark: SparkSession, tables_dir: str, window: C.Window = C.DEFAULT_WINDOW) -> DataFrame:
-    """The well-month fact, written once per application when a shared folder is configured."""
+    """The well-month fact, written once per application to the shared folder."""
     key = _store_key(spark, "fact", tables_dir, window)
     if key in _STORED:
         return _STORED[key]
     fact = FACT.build_well_month_fact(T.declarations(spark, tables_dir), window)
-    if not _has_shared_folder(spark):
-        # No shared folder (a local session): keep the fact persisted for this application.
-        _STORED[key] = stage_table(fact, "well-month-fact")
-        return _STORED[key]
     path = scratch_path(spark, "well-month-fact")
     FACT.write_fact(fact, path)
     stored = spark.read.schema(fact.schema).parquet(path).select(*FACT.FACT_COLUMNS)

@@ -39,30 +39,26 @@ def build_session(master: str | None = None, app_name: str = "welltide",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The folder for tables that jobs stage between steps.
 
-    On a cluster this is the shared store every executor can read; jobs cut
-    lineage and materialise intermediate tables under it.  It must be set.
+    It is the one named by ``spark.checkpoint.dir``, which on a cluster is a
+    shared store every executor can read.  A session without that setting
+    uses its checkpoint folder or else a folder in the warehouse, which
+    executors share as well.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; welltide needs a shared folder for "
-                           "materialised tables and checkpoints")
-    return path
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return path or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_staged")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or set ``fallback`` where none is set."""
+    """Use the session's checkpoint folder, or ``fallback`` where none is set.
+
+    ``spark.checkpoint.dir`` itself can only be set when the session is built.
+    """
     current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if current:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(current)
-        return current
-    spark.conf.set("spark.checkpoint.dir", fallback)
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(current or fallback)
+    return checkpoint_root(spark)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -82,36 +78,17 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def work_root(spark: SparkSession) -> str:
-    """Folder for files a job writes: the shared checkpoint folder, or on a
-    single-machine (local) session without one, a fresh temporary folder."""
-    try:
-        return checkpoint_root(spark)
-    except RuntimeError:
-        if spark.sparkContext.master.startswith("local"):
-            import tempfile
-            return tempfile.mkdtemp(prefix="welltide-")
-        raise
-
-
 def new_folder(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder for one run's output under :func:`work_root`."""
-    return os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex}")
+    """A fresh, unique folder for one run's output under :func:`checkpoint_root`."""
+    return scratch_path(spark, name)
 
 
 def stage_table(df: DataFrame, name: str = "staged") -> DataFrame:
     """Materialise a table that several branches of one plan read.
 
-    With a shared checkpoint folder the rows are written there once as
-    Parquet and read back: lineage is cut, so later stages (and retries after
-    a lost executor) read the written rows, and the input is computed once
-    (an eager RDD checkpoint would compute it twice).  Without one (a local
-    session) the rows are persisted in memory and on disk.
+    The rows are written once to the shared folder as Parquet and read back:
+    lineage is cut, so later stages (and retries after a lost executor) read
+    the written rows, and the input is computed once (an eager RDD checkpoint
+    would compute it twice).
     """
-    spark = df.sparkSession
-    try:
-        checkpoint_root(spark)
-    except RuntimeError:
-        from pyspark import StorageLevel
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
     return materialize(df, name)
