@@ -3,7 +3,7 @@
 Weighted fair queueing: the documents of a source queue in shuffled order, and
 each has a virtual finish time, the words its source has sent so far divided
 by the source's target.  Sending in order of finish time keeps all sources at
-their shares throughout; the mix ends where the total is used up.  A source
+their shares throughout; the mix ends where the total budget is used up.  A source
 with a high weight queues again from its start, up to ``repeats`` times.
 
 Running totals are summed in two levels, cells of nearby positions and rows
@@ -91,22 +91,14 @@ def mix_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     targets = source_targets(sizes, weights, share, repeats)
     queued = sizes.join(targets, sizes["source"].eqNullSafe(targets["source"])).drop(targets["source"])
     queued = running_total(queued, ["source_no"], "position", ["id", "text_key"], "size", cells)
-    plan = materialize(queued.select(
-        "id", "text_key", "source", "size", "source_size", "target",
-        F.when(F.col("target") > 0, F.col("total") / F.col("target")).alias("finish"),
-        F.when(F.col("target") > 0, F.col("source_size") / F.col("target")).alias("lap")), "mix-queue")
-    turns = (plan.where("finish is not null").withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
-             .select(_finish(F.col("turn")).alias("time"), "id", "text_key", "size"))
-    sent = running_total(turns, [], "time", ["id", "text_key"], "size", cells)
-    budget = plan.groupBy("source").agg(F.first("target").alias("target")).agg(F.sum("target")).first()[0] or 0.0
-    # Half a word of slack: targets are fractions, word counts are not.
-    last = sent.where(F.col("total") <= budget + 0.5).agg(F.max("time")).first()[0]
-    taken = sum((F.when(_finish(F.lit(t)) <= F.lit(last), 1).otherwise(0) for t in range(repeats)), F.lit(0))
-    return plan.withColumn("copies", taken).withColumnRenamed("id", id_col)
-
-
-def _finish(turn: Column) -> Column:
-    return F.col("finish") + turn * F.col("lap")
+    finish, lap = F.col("total") / F.col("target"), F.col("source_size") / F.col("target")
+    # The targets add up to the total budget, so it is used up at time 1. The copy under way then is taken if half of it fits.
+    half = F.col("size") / 2 / F.col("target")
+    taken = sum((F.when(finish + lap * t - half <= 1 + 1e-9, 1).otherwise(0) for t in range(repeats)), F.lit(0))
+    used = F.col("target") > 0
+    return queued.select(F.col("id").alias(id_col), "text_key", "source", "size", "source_size", "target",
+                         F.when(used, finish).alias("finish"), F.when(used, lap).alias("lap"),
+                         F.when(used, taken).otherwise(0).alias("copies"))
 
 
 def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",

@@ -30,7 +30,7 @@ NEUTRAL_WORDS = 20
 # Most documents and passages of each label that training takes: about 20 MB of text.
 SAMPLE_DOCUMENTS = 4000
 SAMPLE_PASSAGES = 6000
-EPOCHS = 5
+STEPS = 200
 BATCH = 256
 RATE = 0.05
 DECAY = 0.1
@@ -84,7 +84,7 @@ def _bag(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return used.astype(np.int32), shares.astype(np.float32)
 
 
-def train(passages: list[list[str]], toxic: np.ndarray, epochs: int = EPOCHS, seed: int = SEED) -> Model:
+def train(passages: list[list[str]], toxic: np.ndarray, steps: int = STEPS, seed: int = SEED) -> Model:
     """Fit n-gram vectors and softmax together with Adam on small batches.
 
     Without passages of both labels there is nothing to tell apart; all texts
@@ -98,29 +98,29 @@ def train(passages: list[list[str]], toxic: np.ndarray, epochs: int = EPOCHS, se
     rng = np.random.default_rng(seed)
     params = [rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)), rng.normal(0, 0.1, (DIMENSIONS, 2)), np.zeros(2)]
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in params]
-    step = 0
-    for _ in range(epochs):
-        order = rng.permutation(len(passages))
-        for chosen in (order[at:at + BATCH] for at in range(0, len(order), BATCH)):
-            used, compact = np.unique(np.concatenate([bags[i][0] for i in chosen]), return_inverse=True)
-            shares = np.concatenate([bags[i][1] for i in chosen])
-            owner = np.repeat(np.arange(len(chosen)), sizes[chosen])
-            vectors, softmax, bias = params
-            own = vectors[used]
-            hidden = np.stack([np.bincount(owner, shares * column[compact], len(chosen)) for column in own.T], axis=1)
-            logits = hidden @ softmax + bias
-            error = np.exp(logits - logits.max(1, keepdims=True))
-            error /= error.sum(1, keepdims=True)
-            error[np.arange(len(chosen)), toxic[chosen]] -= 1
-            error /= len(chosen)
-            back = np.stack([np.bincount(compact, shares * column[owner], len(used)) for column in (error @ softmax.T).T], axis=1)
-            step += 1
-            for value, (mean, square), gradient, rows in zip(
-                    params, moments, (back, hidden.T @ error, error.sum(0)), (used, slice(None), slice(None))):
-                mean[rows] = 0.9 * mean[rows] + 0.1 * gradient
-                square[rows] = 0.99 * square[rows] + 0.01 * gradient ** 2
-                value[rows] *= 1 - RATE * DECAY
-                value[rows] -= RATE * (mean[rows] / (1 - 0.9 ** step)) / (np.sqrt(square[rows] / (1 - 0.99 ** step)) + 1e-8)
+    queue = np.empty(0, np.int64)
+    for step in range(1, steps + 1):
+        if len(queue) < min(BATCH, len(passages)):
+            queue = np.concatenate([queue, rng.permutation(len(passages))])
+        chosen, queue = queue[:BATCH], queue[BATCH:]
+        used, compact = np.unique(np.concatenate([bags[i][0] for i in chosen]), return_inverse=True)
+        shares = np.concatenate([bags[i][1] for i in chosen])
+        owner = np.repeat(np.arange(len(chosen)), sizes[chosen])
+        vectors, softmax, bias = params
+        own = vectors[used]
+        hidden = np.stack([np.bincount(owner, shares * column[compact], len(chosen)) for column in own.T], axis=1)
+        logits = hidden @ softmax + bias
+        error = np.exp(logits - logits.max(1, keepdims=True))
+        error /= error.sum(1, keepdims=True)
+        error[np.arange(len(chosen)), toxic[chosen]] -= 1
+        error /= len(chosen)
+        back = np.stack([np.bincount(compact, shares * column[owner], len(used)) for column in (error @ softmax.T).T], axis=1)
+        for value, (mean, square), gradient, rows in zip(
+                params, moments, (back, hidden.T @ error, error.sum(0)), (used, slice(None), slice(None))):
+            mean[rows] = 0.9 * mean[rows] + 0.1 * gradient
+            square[rows] = 0.99 * square[rows] + 0.01 * gradient ** 2
+            value[rows] *= 1 - RATE * DECAY
+            value[rows] -= RATE * (mean[rows] / (1 - 0.9 ** step)) / (np.sqrt(square[rows] / (1 - 0.99 ** step)) + 1e-8)
     vectors, softmax, bias = params
     return Model(vectors @ (softmax[:, 1] - softmax[:, 0]), float(bias[1] - bias[0]))
 
