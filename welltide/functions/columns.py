@@ -109,10 +109,10 @@ def ratio_pct(value: str | Column, base: str | Column) -> Column:
 
 
 def is_close(a: str | Column, b: str | Column, rel: float, abs_tol: float = 0.0) -> Column:
-    """|a - b| within the larger of an absolute and a relative tolerance."""
+    """|a - b| within the larger of an absolute and a relative tolerance; NaN is close to nothing."""
     a, b = col_of(a), col_of(b)
     tol = F.greatest(F.lit(abs_tol), F.lit(rel) * F.greatest(F.abs(a), F.abs(b)))
-    return F.coalesce(F.abs(a - b) <= tol, F.lit(False))
+    return F.coalesce((F.abs(a - b) <= tol) & ~F.isnan(a - b), F.lit(False))
 
 
 def display_name(s: str | Column) -> Column:
@@ -120,30 +120,14 @@ def display_name(s: str | Column) -> Column:
     return F.upper(F.regexp_replace(F.trim(col_of(s)), r"\s+", " "))
 
 
-def _normalize_one(s: str | None) -> str | None:
-    if s is None:
-        return None
-    folded = unicodedata.normalize("NFKD", s).encode("ascii", "ignore").decode("ascii").upper()
-    out, gap = [], False
-    for ch in folded:
-        if "A" <= ch <= "Z" or "0" <= ch <= "9":
-            if gap and out:
-                out.append(" ")
-            out.append(ch)
-            gap = False
-        else:
-            gap = True
-    return "".join(out)
-
-
 @F.pandas_udf(T.StringType())
-def _normalize_udf(s: pd.Series) -> pd.Series:
-    return s.map(_normalize_one)
+def _without_accents(s: pd.Series) -> pd.Series:
+    return s.str.normalize("NFKD").str.encode("ascii", "ignore").str.decode("ascii")
 
 
 def normalize_name(s: str | Column) -> Column:
     """Compatibility-decomposed, ASCII only, upper-cased, other runs as one space, trimmed."""
-    return _normalize_udf(col_of(s))
+    return F.trim(F.regexp_replace(F.upper(_without_accents(col_of(s))), "[^A-Z0-9]+", " "))
 
 
 def fold_text(s: str | Column) -> Column:

@@ -42,7 +42,8 @@ def valid_grain() -> Column:
 
 def scope_filter(raw: DataFrame, formation: str = C.SCOPE_FORMATION,
                  resource: str = C.SCOPE_RESOURCE) -> DataFrame:
-    return raw.filter(in_scope(formation, resource) & valid_grain())
+    """Rows in scope with a usable key.  Bare comparisons, which drop NULL too, reach the Parquet scan."""
+    return raw.filter((F.col("formacion") == formation) & (F.col("tipo_de_recurso") == resource) & valid_grain())
 
 
 def with_period(df: DataFrame) -> DataFrame:

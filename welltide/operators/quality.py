@@ -10,6 +10,8 @@ second one is tiny.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import datetime as dt
 
 from pyspark.sql import Column, DataFrame
@@ -392,17 +394,20 @@ def independent_valuation_check(fact: DataFrame, prices: DataFrame, valued: Data
     one = (phys.unionByName(w, allowMissingColumns=True).unionByName(p.drop("periodo"), allowMissingColumns=True)
            .unionByName(e, allowMissingColumns=True).unionByName(g, allowMissingColumns=True))
     one = one.agg(*[F.max(c).alias(c) for c in one.columns])
-    gas_factor = (F.lit(1000).cast(dec) * F.lit(str(C.GAS_MMBTU_PER_M3)).cast("decimal(38,18)"))
-    oil_factor = F.lit(str(C.OIL_BBL_PER_M3)).cast("decimal(38,18)")
+    # Narrow types: a product of two decimals with 38 digits would keep only six decimals.
+    def usd(volume: str, factor: Decimal, price: str) -> Column:
+        rate = (F.lit(factor) * F.col(price).cast("decimal(14,6)")).cast("decimal(20,12)")
+        return (F.col(volume).cast("decimal(22,8)") * rate).cast("double")
+    oil_factor, gas_factor = Decimal(str(C.OIL_BBL_PER_M3)), 1000 * Decimal(str(C.GAS_MMBTU_PER_M3))
     rows = one.select(F.inline(F.array(
         F.struct(F.lit("oil").alias("fluid"),
                  F.when(F.col("oil_all") & F.col("oil_price_valid") & (F.col("n") > 0),
-                        (F.col("oil_sum") * oil_factor * d(F.col("oil_price"))).cast("double")).alias("recomputed_usd"),
+                        usd("oil_sum", oil_factor, "oil_price")).alias("recomputed_usd"),
                  F.col("oil_w").alias("well_sum_usd"), F.col("oil_e").alias("entity_usd"),
                  F.col("oil_m").alias("mart_usd")),
         F.struct(F.lit("gas").alias("fluid"),
                  F.when(F.col("gas_all") & F.col("gas_price_valid") & F.col("gas_basis_valid") & (F.col("n") > 0),
-                        (F.col("gas_sum") * gas_factor * d(F.col("gas_price"))).cast("double")).alias("recomputed_usd"),
+                        usd("gas_sum", gas_factor, "gas_price")).alias("recomputed_usd"),
                  F.col("gas_w").alias("well_sum_usd"), F.col("gas_e").alias("entity_usd"),
                  F.col("gas_m").alias("mart_usd")))))
     vals = ["well_sum_usd", "entity_usd", "mart_usd"]

@@ -282,7 +282,7 @@ def filter_operators(ranked: DataFrame, query: str = "sur", direction: str = "gr
     """Accent- and case-blind search, growth direction and sort, keeping ranking columns."""
     out = ranked.filter(_matches(query, F.col("display_name"), F.col("entity_id"), F.col("entity_name")))
     d = F.col("delta")
-    cond = {"all": F.lit(True), "growing": d > 0, "declining": d < 0,
+    cond = {"all": F.lit(True), "growing": X.is_positive(d), "declining": d < 0,
             "no-base": F.col("base_value").isNull()}[direction]
     out = out.filter(F.coalesce(cond, F.lit(False)))
     order = {"growth": [d.desc_nulls_last(), F.col("position")], "volume": [F.col("position")],
@@ -294,8 +294,8 @@ def filter_areas(ranked: DataFrame, query: str = "cerro", activity: str = "produ
                  direction: str = "all", sort: str = "change") -> DataFrame:
     """Search by name and id, filter by activity and change direction, sort by rank, name, wells or change."""
     out = ranked.filter(_matches(query, F.concat_ws(" ", F.col("entity_name"), F.col("entity_id"))))
-    act = {"all": F.lit(True), "producing": F.col("volume") > 0, "inactive": F.col("volume") == 0}[activity]
-    dirn = {"all": F.lit(True), "up": F.col("delta") > 0, "down": F.col("delta") < 0}[direction]
+    act = {"all": F.lit(True), "producing": X.is_positive("volume"), "inactive": F.col("volume") == 0}[activity]
+    dirn = {"all": F.lit(True), "up": X.is_positive("delta"), "down": F.col("delta") < 0}[direction]
     out = out.filter(F.coalesce(act & dirn, F.lit(False)))
     rank = F.col("volume_rank")
     order = {"change": [F.col("pct").desc_nulls_last(), rank], "volume": [rank],
@@ -337,7 +337,7 @@ def entity_overview(mart: DataFrame) -> DataFrame:
     d = F.col("yoy_volume_delta")
     mover_key = F.when(d.isNotNull(), F.struct((-F.abs(d)).alias("a"), F.col("volume_rank").alias("r")))
     return ent.groupBy("fluid", "dimension", "periodo").agg(
-        F.count_if(F.col("volume") > 0).alias("producing_entities"),
+        F.count_if(X.is_positive("volume")).alias("producing_entities"),
         F.count_if(~F.col("is_absent_current")).alias("reported_entities"),
         F.min_by("entity_id", "volume_rank").alias("leader_id"),
         F.first("top5_share_pct").alias("top5_share_pct"),

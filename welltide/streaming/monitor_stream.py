@@ -186,14 +186,23 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str,
     parts_b.unpersist()
 
 
-def start_monitor_stream(spark: SparkSession, loads_dir: str, state_dir: str, checkpoint_dir: str,
-                         files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Stream declaration load files into the monitor state (files of one load arrive whole)."""
+def start_monitor_stream(spark: SparkSession, announced_dir: str, state_dir: str, checkpoint_dir: str,
+                         loads_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+    """Stream announced loads into the monitor state.
+
+    A load may have any number of files.  Once all of them are in place, its
+    producer adds a text file to ``announced_dir`` that holds the path of the
+    load's folder; the stream reads these and takes each load as a whole.
+    """
+    def process(announced: DataFrame, batch_id: int) -> None:
+        folders = sorted({r["value"].strip() for r in announced.collect()} - {""})
+        if folders:
+            process_batch(spark.read.schema(DECLARATIONS).parquet(*folders), batch_id, state_dir)
+
     # Old loads are never skipped for their age.
-    stream = (spark.readStream.schema(DECLARATIONS).option("maxFilesPerTrigger", files_per_trigger)
-              .option("maxFileAge", "36500d").parquet(loads_dir))
-    writer = (stream.writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, state_dir))
-              .option("checkpointLocation", checkpoint_dir))
+    stream = (spark.readStream.option("maxFilesPerTrigger", loads_per_trigger)
+              .option("maxFileAge", "36500d").text(announced_dir))
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
