@@ -84,7 +84,7 @@ def _bag(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return used.astype(np.int32), shares.astype(np.float32)
 
 
-def train(passages: list[list[str]], toxic: np.ndarray, steps: int = STEPS, seed: int = SEED) -> Model:
+def train(passages: list[str], toxic: np.ndarray, steps: int = STEPS, seed: int = SEED) -> Model:
     """Fit n-gram vectors and softmax together with Adam on small batches.
 
     Without passages of both labels there is nothing to tell apart; all texts
@@ -93,7 +93,7 @@ def train(passages: list[list[str]], toxic: np.ndarray, steps: int = STEPS, seed
     if len(passages) == 0 or toxic.min() == toxic.max():
         share = (toxic.sum() + 1) / (len(toxic) + 2) if len(toxic) else 0.5
         return Model(np.zeros(BUCKETS), float(np.log(share / (1 - share))))
-    bags = [_bag(p) for p in passages]
+    bags = [_bag(p.split()) for p in passages]
     sizes = np.array([len(b) for b, _ in bags])
     rng = np.random.default_rng(seed)
     params = [rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)), rng.normal(0, 0.1, (DIMENSIONS, 2)), np.zeros(2)]
@@ -152,7 +152,7 @@ class Scorer:
 
 
 def sample_passages(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    documents: int = SAMPLE_DOCUMENTS, passages: int = SAMPLE_PASSAGES) -> tuple[list[list[str]], np.ndarray]:
+                    documents: int = SAMPLE_DOCUMENTS, passages: int = SAMPLE_PASSAGES) -> tuple[list[str], np.ndarray]:
     """Passages of labelled documents, at most ``passages`` of each label, from at most ``documents`` documents each.
 
     ``labels`` has the id and toxic (0 or 1).  The choice depends on hashes
@@ -174,7 +174,7 @@ def sample_passages(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
         split, "toxic int, passage string")
     rows = [r for y in (0, 1) for r in parts.where(F.col("toxic") == y).orderBy(F.xxhash64("passage"), "passage")
             .limit(passages).collect()]
-    return [r["passage"].split() for r in rows], np.array([r["toxic"] for r in rows], np.int64)
+    return [r["passage"] for r in rows], np.array([r["toxic"] for r in rows], np.int64)
 
 
 def score_toxicity(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
