@@ -64,6 +64,9 @@ def test_secret_patterns_and_entropy():
     found = [(text[s:e], kind) for s, e, kind in secret_scan.find_secrets(text)]
     assert found == [('api_key = "abcd1234', "assign"), ("AKIAABCDEFGHIJKL12", "access"), ("0f" * 16, "hex"), ("Zq8xV2mN7pL4kR9tW3yB6hJ1", "entropy")]
     assert secret_scan.find_secrets("token=token=abcdefgh")[0][:2] == (0, 20)
+    # Long rules of dashes are settled at once, and a known span hides the random strings inside it.
+    assert secret_scan.find_secrets("-" * 5000 + "1a " + "=" * 5000 + "x1") == []
+    assert [k for _, _, k in secret_scan.find_secrets("token=Zq8xV2mN7pL4kR9tW3yB6hJ1 " * 3)] == ["assign"] * 3
 
 
 def test_window_entropy_by_counts_equals_its_definition():

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -32,11 +34,12 @@ CLASSES = (
     (re.compile(r"[0-9a-fA-F]{%d,}" % WINDOW), 3.0),
     (re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % WINDOW), 3.9),
 )
-# Long strings that are no secrets: words without a digit, UUIDs, paths of words, placeholders and alphabets.
+# Long strings that are no secrets: words without a digit, UUIDs, paths of words and numbers, placeholders and alphabets.
+# Each takes time in proportion to the string, which can be very long.
 ALLOWED = (
     re.compile(r"[^0-9]*"),
     re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),
-    re.compile(r"([A-Za-z]*|[0-9]*)([-_/=]([A-Za-z]*|[0-9]*))*"),
+    re.compile(r"(?!.*([A-Za-z][0-9]|[0-9][A-Za-z]))[^+]*"),
     re.compile(r".*(example|placeholder|0123456789|abcdefgh).*", re.IGNORECASE),
 )
 _TERM = [0.0] + [c * math.log2(c) for c in range(1, WINDOW + 1)]
@@ -68,7 +71,9 @@ def find_secrets(text: str, allowed: Sequence[re.Pattern] = ALLOWED) -> list[tup
     """Spans (start, end, kind) in code points, end exclusive, by start and then kind as listed."""
     found = [(m.start(), m.end(), kind) for kind, (pattern, group, least) in PATTERNS.items()
              for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
-    known = list(found)
+    known = sorted((start, end) for start, end, _ in found)
+    # The furthest end of all known spans up to each one tells whether one of them covers a new span.
+    furthest = list(accumulate((end for _, end in known), max))
     for candidate in CANDIDATE.finditer(text):
         if any(a.fullmatch(candidate[0]) for a in allowed):
             continue
@@ -76,7 +81,8 @@ def find_secrets(text: str, allowed: Sequence[re.Pattern] = ALLOWED) -> list[tup
                  for pattern, limit in CLASSES for run in pattern.finditer(candidate[0]) for s, e in random_spans(run[0], limit)}
         last = -1
         for start, end in sorted(spans, key=lambda s: (s[0], -s[1])):
-            if end > last and not any(a <= start and end <= b for a, b, _ in known):
+            before = bisect_right(known, (start, math.inf))
+            if end > last and not (before and end <= furthest[before - 1]):
                 found.append((start, end, ENTROPY))
                 last = end
     rank = {kind: i for i, kind in enumerate([*PATTERNS, ENTROPY])}
