@@ -51,10 +51,11 @@ def expected_verdict(url, rules, default="allow"):
 
 
 def test_longest_fitting_rule_decides(spark):
-    rules = DEFAULT_RULES + [("block", "example.net", "/en/private"), ("allow", "shop.example.com", "/"), ("block", "example.com", "/")]
+    rules = DEFAULT_RULES + [("block", "example.net", "/en/private"), ("allow", "shop.example.com", "/"), ("block", "example.com", "/"),
+                             ("block", "exam", "")]
     urls = [None, "", "no scheme", "http://", "http://NET/", "http://a.net", "http://a.net/x", "https://example.net/en/a",
             "https://w.Example.net/en/private/b?q#f", "http://notexample.net/en/", "http://example.com/de/1", "http://example.com/d",
-            "http://shop.example.com/de/", "http://x.shop.example.com/", "http://b.org/fr/x", "http://b.org/en?x=/fr/", "x://y://z.net/",
+            "http://shop.example.com/de/", "http://x.shop.example.com/", "http://b.org/fr/x", "http://b.org/en?x=/fr/", "http://a.exam", "http://b.example", "x://y://z.net/",
             "http://éa.org/fr/\n", "http://a..net/", "http://b.org/fr/x"]
     pages = spark.createDataFrame([(i // 2, u, "k") for i, u in enumerate(urls * 2)], "page_id long, url string, key string")
     table = spark.createDataFrame(rules, "action string, host string, path string")

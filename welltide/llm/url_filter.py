@@ -1,7 +1,7 @@
 """Allow and block rules for web addresses, matched with a sort-merge range join.
 
 A host is written in reverse (``www.example.net`` becomes ``net.example.www``)
-and followed by the path, so that everything a rule covers starts with the
+and followed by ``#``, which neither part can hold, and the path, so that everything a rule covers starts with the
 rule's key and forms one interval of the sorted keys.  Rules and pages are
 sorted together; a sweep over the sorted rows carries the stack of nested rules
 that began last, and a page drops from it what has already ended.  As a rule
@@ -29,6 +29,9 @@ DEFAULT_RULES = [
 # After "://": the host up to "/", "?", "#" or the end, then the path up to "?", "#" or the end.
 URL_PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
+# Ends the host in a key, so that a rule for "net" without a path does not cover "network".
+HOST_END = "#"
+
 
 def nested_rules(rules: DataFrame) -> DataFrame:
     """One row per rule key with the stack of rules whose interval holds it, itself included, outermost first.
@@ -36,7 +39,7 @@ def nested_rules(rules: DataFrame) -> DataFrame:
     ``rules`` has action, host and path.  Of rules with one host and path, block wins.
     """
     keyed = (rules.select("action", F.coalesce("host", F.lit("")).alias("host"), F.coalesce("path", F.lit("")).alias("path"))
-             .withColumn("key", F.concat(_reversed("host"), "path"))
+             .withColumn("key", F.concat(_reversed("host"), F.lit(HOST_END), "path"))
              .groupBy("key", F.concat("host", "path").alias("rule")).agg(F.max("action").alias("action")))
     outer = keyed.select(F.col("key").alias("start"), F.struct(F.length("key").alias("n"), "key", "rule", "action").alias("outer"))
     starts = keyed.select("key", F.explode(F.sequence(F.lit(0), F.length("key"))).alias("n"))
@@ -70,7 +73,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     lookups = (parts.withColumn("labels", labels)
                .withColumn("k", F.explode(F.sequence(F.lit(1), F.size("labels"))))
                .select("id", "host", "path", F.size("labels").alias("parents"),
-                       F.concat(F.array_join(F.slice("labels", F.lit(1), F.col("k")), "."), "path").alias("key"),
+                       F.concat(F.array_join(F.slice("labels", F.lit(1), F.col("k")), "."), F.lit(HOST_END), "path").alias("key"),
                        F.lit(1).alias("kind"), F.pmod(F.xxhash64("id", "host", "path", "k"), F.lit(n)).alias("sweep")))
     begins = nested_rules(rules).select("key", "stack", F.lit(0).alias("kind"),
                                         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))).alias("sweep"))
