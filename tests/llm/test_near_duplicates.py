@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from welltide.llm import simhash as S
 from welltide.llm.components import connected_components
-from welltide.llm.passage_dedup import repeated_passages
+from welltide.llm.passage_dedup import repeated_passages, similar_contents
 
 
 def components(n, links):
@@ -85,3 +85,11 @@ def test_passages_repeated_in_other_documents(spark):
     assert set(removed) == {1, 5} and {r["doc_id"] for r in found if not r["removed"]} == {0, 4}
     assert docs[1][1][removed[1]["start"]:removed[1]["stop"]] in shared and removed[1]["keep_ids"] == [0]
     assert repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_each_pair_of_a_small_band_is_compared(spark):
+    # Nine paragraphs share a band; only two in the middle of their order are alike.
+    own = {c: [c * 100 + i for i in range(10)] for c in range(1, 10)}
+    own[6] = own[4][:9] + [601]
+    units = spark.createDataFrame([(c, [7, c + 100], s) for c, s in own.items()], "content long, bands array<long>, shingles array<int>")
+    assert [tuple(sorted(r)) for r in similar_contents(units).collect()] == [(4, 6)]
