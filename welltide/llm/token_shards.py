@@ -16,6 +16,7 @@ it in the whole corpus.  Any chunk can be read without the others.
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -33,18 +34,39 @@ VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 20
-# Distinct words whose ids a worker process remembers; about 220 bytes each.
-CACHED_WORDS = 600_000
+# Distinct words, and as many stems, whose ids a worker process remembers, and up to twice as many; about 150 bytes each.
+CACHED_WORDS = 300_000
+# Last letter of the Latin alphabets; words of other scripts are encoded as they are.
+LAST_LATIN = "\u024f"
 ID = np.dtype("<u4")
 CHUNK_SCHEMA = ("shard int, chunk int, first_doc long, doc_ids array<long>, n_tokens array<long>, n_ids long, "
                 "plane_bits int, block_ids int, planes array<binary>")
 
 
+class RecentIds:
+    """Ids of the words used most recently: at least ``most`` of them, if there were as many, and about twice that at most."""
+
+    def __init__(self, most: int = CACHED_WORDS):
+        self.most, self.now, self.before = most, {}, {}
+
+    def unknown(self, words: set) -> set:
+        """Those of ``words`` whose ids must be found; all others are in ``now`` afterwards."""
+        if len(self.now) > self.most:
+            self.before, self.now = self.now, {}
+        new = words.difference(self.now)
+        unknown = new.difference(self.before)
+        older = new - unknown
+        self.now.update(zip(older, map(self.before.__getitem__, older)))
+        return unknown
+
+
 class WordEncoder:
     """Encodes texts to little-endian 32-bit ids, each distinct word once.
 
     This is exact for tokenizers that drop white space and never join text
     across it, which a trial shows; for others, whole texts are encoded.
+    Words that differ only in case or in the marks after them share an entry
+    where a trial shows that this changes nothing.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -52,9 +74,13 @@ class WordEncoder:
         self.by_word = not self._ids(" \n") and all(
             self._ids(a + b + c) == self._ids(a) + self._ids(c)
             for a, b, c in (("ab", " ", "cd"), ("It's", "\t", "so."), ("é,", "  ", "́x"), ("1", "\n", "2")))
-        # Sentence marks that are tokens of their own let "word" and "word." share an entry.
-        self.marks = {m: self._bytes(m) for m in ".," if self._ids("ab" + m) == self._ids("ab") + self._ids(m)}
-        self.known: dict[str, bytes] = {}
+        self.folds = all(self._ids(w) == self._ids(w.lower()) for w in ("ABCDEFGHIJKLM", "NOPQRSTUVWXYZ", "ÀÉÎÕÜÇŁŽ"))
+        # Tokens that end a word, in vocabularies that mark them.
+        vocabulary, suffix = self.tokenizer.get_vocab(), getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self.known, self.stems = RecentIds(), RecentIds()
+        self.marks: dict[str, bytes | None] = {"": b""}
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -62,29 +88,53 @@ class WordEncoder:
     def _bytes(self, text: str) -> bytes:
         return np.array(self._ids(text), ID).tobytes()
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """Ids of UTF-8 texts."""
         if not self.by_word:
-            found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
             return [np.array(e.ids, ID).tobytes() for e in found]
-        # Only ASCII white space separates here; the tokenizer sees to the rest.
-        split = [[w.decode() for w in t.encode().split()] if not t.isascii() else t.split() for t in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        self._learn({w for words in split for w in words if w not in self.known})
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
-
-    def _learn(self, words: set[str]) -> None:
-        stems = {w: w[:-1] if w[-1] in self.marks and w[:-1].isascii() and w[:-1].isalpha() else w for w in words}
-        new = [s for s in set(stems.values()) if s not in self.known]
-        if new:
-            found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            data = np.array(found.ids, ID).tobytes()
-            at = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(new) + 1)) * ID.itemsize
-            at = at.tolist()
-            self.known.update((w, data[at[i]:at[i + 1]]) for i, w in enumerate(new))
-        for word, stem in stems.items():
-            if word != stem:
-                self.known[word] = self.known[stem] + self.marks[word[-1]]
+        # Bytes are split at ASCII white space only; the tokenizer sees to the rest.
+        split = [t.split() for t in texts]
+        self._learn(self.known.unknown(set().union(*split)))
+        return [b"".join(map(self.known.now.__getitem__, words)) for words in split]
+
+    def _parts(self, word: str) -> tuple[str, bytes]:
+        """What to encode of a word, and the ids of the marks after it."""
+        stem = word.rstrip(string.punctuation)
+        if not stem.isalpha() or not stem.isascii() and max(stem) > LAST_LATIN:
+            return word, b""
+        marks = word[len(stem):]
+        if marks not in self.marks:
+            apart = self._ids("ab" + marks) == self._ids("ab") + self._ids(marks)
+            self.marks[marks] = self._bytes(marks) if apart else None
+        if self.marks[marks] is None:
+            return word, b""
+        return stem.lower() if self.folds else stem, self.marks[marks]
+
+    def _learn(self, words: set[bytes]) -> None:
+        if len(self.marks) > CACHED_WORDS:
+            self.marks = {"": b""}
+        parts = [self._parts(w.decode()) for w in words]
+        new = self.stems.unknown({stem for stem, _ in parts})
+        letters = [w for w in new if w.isalpha()]
+        self._encode_new(letters, " ".join(letters))
+        self._encode_new([w for w in new if w not in self.stems.now])
+        self.known.now.update((word, self.stems.now[stem] + marks) for word, (stem, marks) in zip(words, parts))
+
+    def _encode_new(self, words: list[str], joined: str = "") -> None:
+        """Remember the ids of words; in a joined text they are told apart by the tokens that end a word, if that works out."""
+        if not words:
+            return
+        if joined:
+            ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, ID)
+            at = np.r_[0, np.flatnonzero(self.ends[ids]) + 1]
+            if len(at) != len(words) + 1 or at[-1] != len(ids):
+                return
+        else:
+            found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+            ids, at = np.array(found.ids, ID), np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(words) + 1))
+        data, at = ids.tobytes(), (at * ID.itemsize).tolist()
+        self.stems.now.update(zip(words, map(data.__getitem__, map(slice, at, at[1:]))))
 
 
 @lru_cache(maxsize=1)
@@ -160,7 +210,7 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, id_col:
         if doc_ids:
             yield flush()
 
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).cast("binary").alias("text"))
     chunks = texts.repartitionByRange("id").sortWithinPartitions("id", "text").mapInArrow(write, CHUNK_SCHEMA)
     chunks.write.option("compression", "none").parquet(os.path.join(path, "chunks"))
     written = docs.sparkSession.read.schema(CHUNK_SCHEMA).parquet(os.path.join(path, "chunks"))
