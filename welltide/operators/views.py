@@ -263,6 +263,34 @@ def operator_report(history: DataFrame, fluid: str = "oil") -> DataFrame:
         (F.col("base_value") * k).alias("base_value"), (F.col("delta") * k).alias("delta"), "pct")
 
 
+def production_report(mart: DataFrame, period: dt.date = DEFAULT_PERIOD) -> DataFrame:
+    """Monthly basin production of both fluids since the first month: oil in barrels, gas in cubic metres."""
+    reports = []
+    for fluid in ("oil", "gas"):
+        k = F.lit(1_000_000.0 if fluid == "gas" else 1.0)
+        usd = basin(mart, fluid).select("periodo", measure("usd").alias("estimated_value_usd"))
+        rows = production_series(mart, fluid, period, 0).join(usd, "periodo")
+        valued = F.col("estimated_value_usd").isNotNull() & F.lit(fluid == "gas")
+        reports.append(rows.select(
+            F.lit(fluid).alias("fluid"), F.col("periodo").alias("period"), (F.col("value") * k).alias("volume"),
+            (F.col("rate") * k).alias("daily_rate"), "price", "estimated_value_usd",
+            F.col("mom_base_periodo").alias("mom_base_period"), (F.col("mom_delta") * k).alias("mom_absolute"), "mom_pct",
+            F.col("yoy_base_periodo").alias("yoy_base_period"), (F.col("yoy_delta") * k).alias("yoy_absolute"), "yoy_pct",
+            F.when(valued, C.GAS_BENCHMARK).alias("benchmark"), F.when(valued, C.GAS_ENERGY_BASIS).alias("energy_basis"),
+            F.when(valued, C.GAS_MMBTU_PER_M3).alias("m3_to_mmbtu")))
+    return reports[0].unionByName(reports[1])
+
+
+def activity_report(mart: DataFrame, period: dt.date = DEFAULT_PERIOD) -> DataFrame:
+    """Producing wells, their net changes and daily output per well of both fluids since the first month."""
+    reports = [activity_series(mart, fluid, period, 0).select(
+        F.lit(fluid).alias("fluid"), "periodo", F.col("wells").alias("positive_producing_wells"),
+        F.col("average").alias("average_per_well_day"), F.col("mom").alias("net_wells_mom"),
+        F.add_months("periodo", -1).alias("mom_base"), F.col("yoy").alias("net_wells_yoy"),
+        F.add_months("periodo", -12).alias("yoy_base")) for fluid in ("oil", "gas")]
+    return reports[0].unionByName(reports[1])
+
+
 def _fold(c: Column) -> Column:
     return X.fold_text(c)
 

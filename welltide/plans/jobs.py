@@ -17,12 +17,14 @@ from welltide.operators import fact as FACT
 from welltide.operators import geo as G
 from welltide.operators import mart as MART
 from welltide.operators import monitor as M
+from welltide.operators import outlook as OUT
 from welltide.operators import revisions as RV
 from welltide.operators import rollups as R
 from welltide.operators import valuation as V
 from welltide.operators import quality as Q
 from welltide.operators import views as VW
 from welltide.session import new_folder, scratch_path, stage_table
+from welltide.sources import annual_csv as AC
 from welltide.sources import landing as LD
 from welltide.sources import price_pages as PP
 from welltide.sources import release as RL
@@ -128,6 +130,20 @@ def approx_distinct_wells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.approx_distinct_wells(fact_of(spark, tables_dir))
 
 
+def reporting_triangle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return OUT.reporting_triangle(T.declarations(spark, tables_dir))
+
+
+def vintage_type_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return OUT.vintage_type_curves(fact_of(spark, tables_dir))
+
+
+def base_decline_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast by area; the fitted curve of each well is written too."""
+    curves = stage_table(OUT.decline_curves(fact_of(spark, tables_dir)), "decline-curves")
+    return OUT.base_decline_forecast(curves)
+
+
 # ---------------------------------------------------------------- valuation
 
 def well_valuation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -544,6 +560,35 @@ def operator_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report
 
 
+def production_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly production of both fluids, also written as one CSV per fluid."""
+    report = stage_table(VW.production_report(mart_of(spark, tables_dir)), "production-report")
+    RL.write_fluid_reports(report, new_folder(spark, "production-report-csv"), "period", {
+        "volume": "volume_{unit}", "daily_rate": "daily_rate_{unit}_per_day", "price": "price_usd", "mom_absolute": "mom_absolute_{unit}",
+        "yoy_absolute": "yoy_absolute_{unit}"})
+    return report
+
+
+def activity_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Producing wells and output per well of both fluids, also written as one CSV per fluid."""
+    report = stage_table(VW.activity_report(mart_of(spark, tables_dir)), "activity-report")
+    RL.write_fluid_reports(report, new_folder(spark, "activity-report-csv"), "periodo", {
+        "average_per_well_day": "average_{unit}_per_well_day"})
+    return report
+
+
+def land_annual_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of the annual CSV files, landed or rejected with a reason."""
+    return AC.land_annual_files(T.annual_files(spark, tables_dir), new_folder(spark, "annual-files"))
+
+
+def price_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per price page; the quotes of good pages are written as price rows."""
+    report, prices = PP.price_snapshots(T.price_pages(spark, tables_dir))
+    prices.write.mode("errorifexists").parquet(new_folder(spark, "price-snapshots"))
+    return report
+
+
 def publication_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.publication_contract(mart_of(spark, tables_dir))
 

@@ -102,21 +102,50 @@ def refuse_without_cutoff(quotes: DataFrame, cutoff: dt.date = C.DEFAULT_CUTOFF,
         raise ValueError(f"no quote for the cutoff month {cutoff} for {missing}")
 
 
-def price_snapshot(quotes: DataFrame, cutoff: dt.date = C.DEFAULT_CUTOFF) -> DataFrame:
-    """Quotes as benchmark price rows with benchmark, unit, basis and a snapshot hash."""
-    oil = F.col("product") == "oil"
-    content = F.sha2(F.to_json(F.struct("product", "periodo", "price", "release_date")), 256)
-    snap = W.partitionBy(F.lit(1))
-    snapshot = F.sha2(F.array_join(F.array_sort(F.collect_list(content).over(snap)), "\n"), 256)
-    return quotes.select(
-        "product", "periodo",
-        F.when(oil, C.OIL_BENCHMARK).otherwise(C.GAS_BENCHMARK).alias("benchmark"),
-        "price", F.lit(C.PRICE_CURRENCY).alias("currency"),
-        F.when(oil, C.OIL_PRICE_UNIT).otherwise(C.GAS_PRICE_UNIT).alias("price_unit"),
-        F.col("release_date").alias("source_updated_at"), "retrieved_at",
-        F.lit(cutoff).alias("accepted_cutoff"),
-        F.when(~oil, F.lit(C.GAS_ENERGY_BASIS)).alias("energy_basis"),
-        snapshot.alias("snapshot_id"))
+def price_snapshots(pages: DataFrame, cutoff: dt.date = C.DEFAULT_CUTOFF) -> tuple[DataFrame, DataFrame]:
+    """Every page as a snapshot, or all the reasons why it failed; and the price rows of the good ones.
+
+    The hash of a page's text names its snapshot.  A failed page keeps the hash
+    but has no benchmark, dates or price rows.  ``cutoff`` must be quoted.
+    """
+    cells = page_cells(pages).withColumn("periodo", F.make_date("year", "month", F.lit(1)))
+    filled = ~F.col("cell").isin(*BLANK_CELLS)
+    good = F.coalesce(F.col("cell").rlike(PRICE_PATTERN) & (F.col("cell").try_cast("double") > 0), F.lit(False))
+    cells = cells.select("page_id", "periodo", F.when(filled & good, F.col("cell").cast("double")).alias("price"),
+                         (filled & ~good).alias("malformed"))
+    early = F.col("price").isNotNull() & (F.col("periodo") <= F.lit(cutoff))
+    found = cells.groupBy("page_id").agg(
+        F.count(F.lit(1)).alias("cells"), F.count_distinct("periodo").alias("months"), F.max("malformed").alias("malformed"),
+        F.count_if(early).alias("quotes"), F.min(F.when(early, F.col("periodo"))).alias("first_periodo"),
+        F.max(F.when(early, F.col("periodo"))).alias("last_periodo"))
+    oil, released = F.col("product") == "oil", F.col("release_date")
+    checks = {
+        "unknown_product": ~F.coalesce(F.col("product").isin("oil", "gas"), F.lit(False)),
+        "no_data_rows": F.col("cells").isNull(),
+        "repeated_month": F.col("cells") > F.col("months"),
+        "malformed_price": F.col("malformed"),
+        "no_release_date": released.isNull(),
+        "release_after_retrieval": released > F.to_date("retrieved_at"),
+        "missing_cutoff_price": ~F.coalesce(F.col("last_periodo") == F.lit(cutoff), F.lit(False)),
+    }
+    release = F.try_to_date(F.regexp_extract(F.coalesce("html", F.lit("")), RELEASE_PATTERN, 1), "M/d/yyyy")
+    judged = pages.select("page_id", "product", "retrieved_at", F.sha2("html", 256).alias("snapshot_id"), release.alias("release_date"))
+    judged = judged.join(found, "page_id", "left").withColumn(
+        "failures", F.array_sort(F.array_compact(F.array(*[F.when(failed, F.lit(name)) for name, failed in checks.items()]))))
+    details = {
+        "benchmark": F.when(oil, C.OIL_BENCHMARK).otherwise(C.GAS_BENCHMARK),
+        "price_unit": F.when(oil, C.OIL_PRICE_UNIT).otherwise(C.GAS_PRICE_UNIT),
+        "energy_basis": F.when(~oil, F.lit(C.GAS_ENERGY_BASIS)),
+        **{c: F.col(c) for c in ("release_date", "quotes", "first_periodo", "last_periodo")},
+    }
+    passes = F.size("failures") == 0
+    report = judged.select("page_id", "product", "failures", "snapshot_id",
+                           *[F.when(passes, value).alias(name) for name, value in details.items()])
+    kept = judged.where(passes).select("page_id", "product", "retrieved_at", "snapshot_id", F.col("release_date").alias("source_updated_at"),
+                                       *[details[c].alias(c) for c in ("benchmark", "price_unit", "energy_basis")])
+    prices = cells.where(early).select("page_id", "periodo", "price").join(kept, "page_id").withColumns(
+        {"currency": F.lit(C.PRICE_CURRENCY), "accepted_cutoff": F.lit(cutoff)})
+    return report, prices
 
 
 def price_revision_events(pages: DataFrame, window: C.Window = C.DEFAULT_WINDOW) -> DataFrame:

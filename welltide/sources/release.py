@@ -169,3 +169,17 @@ def write_operator_report(report: DataFrame, folder: str, fluid: str = "oil") ->
     (out.repartition("entity").sortWithinPartitions("period").write.mode("errorifexists")
      .option("header", "true").option("nullValue", "").option("emptyValue", "")
      .partitionBy("entity").csv(folder))
+
+
+def write_fluid_reports(report: DataFrame, folder: str, month: str, with_unit: dict[str, str]) -> None:
+    """One CSV per fluid, months ascending, NULL as an empty field.
+
+    ``with_unit`` names the columns whose header carries the fluid's volume
+    unit, as a pattern such as ``volume_{unit}``.  A report has one row per
+    month, so a single file holds it.
+    """
+    for fluid, unit in (("oil", "bbl"), ("gas", "m3")):
+        rows = report.where(F.col("fluid") == fluid).coalesce(1).sortWithinPartitions(month)
+        (rows.select(*[F.col(c).alias(with_unit.get(c, c).format(unit=unit)) for c in report.columns])
+         .write.mode("errorifexists").option("header", "true").option("nullValue", "").option("emptyValue", "")
+         .csv(os.path.join(folder, fluid)))

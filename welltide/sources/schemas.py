@@ -69,6 +69,10 @@ MEMBERSHIP_REVISIONS = _struct([
     ("gas_delta_million_m3", _D), ("reviewed_at", _TS),
 ])
 
+ANNUAL_FILES = _struct([
+    ("file_id", _L), ("year", _L), ("name", _S), ("retrieved_at", _TS), ("content", _S),
+])
+
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "well_declarations": DECLARATIONS,
     "benchmark_prices": BENCHMARK_PRICES,
@@ -77,6 +81,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "area_shapes": AREA_SHAPES,
     "source_catalog": SOURCE_CATALOG,
     "membership_revisions": MEMBERSHIP_REVISIONS,
+    "annual_files": ANNUAL_FILES,
 }
 
 # Polygons as GeoJSON nests them: polygon -> ring -> point -> [lon, lat].

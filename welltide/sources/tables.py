@@ -45,3 +45,7 @@ def source_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def membership_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "membership_revisions")
+
+
+def annual_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "annual_files")
