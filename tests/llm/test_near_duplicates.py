@@ -87,6 +87,24 @@ def test_passages_repeated_in_other_documents(spark):
     assert repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_short_passages_pasted_into_a_line_are_found_whole(spark):
+    # Made-up prose: random words, with a sentence end after every twelfth word or without any.
+    rng = random.Random(6)
+    def prose(n, ends):
+        return ["".join(rng.choices("abcdefghij", k=6)) + "." * (ends and i % 12 == 11) for i in range(n)]
+    docs, expected = [], {}
+    for k, (size, ends) in enumerate((size, ends) for size in (24, 25, 50, 60, 80) for ends in (True, False) for _ in range(4)):
+        passage = prose(size, ends)
+        for doc_id in (2 * k, 2 * k + 1):
+            host, at = prose(200, ends), rng.randrange(1, 199)
+            docs.append((doc_id, " ".join(host[:at] + passage + host[at:])))
+            if size >= 25:
+                expected[doc_id] = (" ".join(passage), size, [2 * k], doc_id > 2 * k)
+    found = repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert len(found) == len(expected)
+    assert {r["doc_id"]: (docs[r["doc_id"]][1][r["start"]:r["stop"]], r["n_words"], r["keep_ids"], r["removed"]) for r in found} == expected
+
+
 def test_each_pair_of_a_small_band_is_compared(spark):
     # Nine paragraphs share a band; only two in the middle of their order are alike.
     own = {c: [c * 100 + i for i in range(10)] for c in range(1, 10)}
