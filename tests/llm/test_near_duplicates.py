@@ -8,6 +8,7 @@ import re
 import xxhash
 from pyspark.sql import functions as F
 
+from welltide.llm import passage_dedup as P
 from welltide.llm import simhash as S
 from welltide.llm.components import connected_components
 from welltide.llm.passage_dedup import repeated_passages, similar_contents
@@ -111,3 +112,25 @@ def test_each_pair_of_a_small_band_is_compared(spark):
     own[6] = own[4][:9] + [601]
     units = spark.createDataFrame([(c, [7, c + 100], s) for c, s in own.items()], "content long, bands array<long>, shingles array<int>")
     assert [tuple(sorted(r)) for r in similar_contents(units).collect()] == [(4, 6)]
+
+
+def test_crowded_bands_connect_all_similar_paragraphs(spark, monkeypatch):
+    # Copies of a paragraph, each with a word of its own, are alike only through the paragraph itself.
+    rng, sets = random.Random(8), []
+    for k in range(6):
+        original = [k * 1000 + i for i in range(56)]
+        copies = [original[:at] + [10_000 + 1000 * k + 10 * n + i for i in range(5)] + original[at + 5:]
+                  for n, at in enumerate(rng.sample(range(51), 20))]
+        sets += [original, *copies]
+    sets += [[rng.randrange(60) for _ in range(12)] for _ in range(60)]
+    sets = [sorted({-1, *s}) for s in sets]  # all share one shingle
+    rng.shuffle(sets)
+    links = [(i, j) for i in range(len(sets)) for j in range(i)
+             if len(set(sets[i]) & set(sets[j])) >= 0.8 * len(set(sets[i]) | set(sets[j]))]
+    root, linked = components(len(sets), links), {i for e in links for i in e}
+    assert len(linked) >= 126
+    units = spark.createDataFrame([(i, [7], s) for i, s in enumerate(sets)], "content long, bands array<long>, shingles array<int>")
+    for block in (P.BLOCK, 50):
+        monkeypatch.setattr(P, "BLOCK", block)
+        got = {r["node"]: r["root"] for r in connected_components(similar_contents(units)).collect()}
+        assert got == {i: root[i] for i in linked}
