@@ -69,6 +69,15 @@ def test_secret_patterns_and_entropy():
     assert [k for _, _, k in secret_scan.find_secrets("token=Zq8xV2mN7pL4kR9tW3yB6hJ1 " * 3)] == ["assign"] * 3
 
 
+def test_most_random_keys_are_found_in_every_class():
+    # Made-up keys.
+    rng, digits, lower = random.Random(3), "0123456789", "abcdefghijklmnopqrstuvwxyz"
+    for letters, least in ((lower, 0.97), (lower.upper(), 0.97), (lower + lower.upper(), 0.75)):
+        for length in (20, 24, 32, 40):
+            keys = ["".join(rng.choices(letters + digits, k=length)) for _ in range(500)]
+            assert np.mean([secret_scan.find_secrets(f"see {k} there") != [] for k in keys]) >= least
+
+
 def test_window_entropy_by_counts_equals_its_definition():
     rng = random.Random(2)
     for _ in range(50):

@@ -32,6 +32,8 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % WINDOW)
 # Character classes and the bits per character above which a window looks random.
 CLASSES = (
     (re.compile(r"[0-9a-fA-F]{%d,}" % WINDOW), 3.0),
+    (re.compile(r"[0-9a-z]{%d,}" % WINDOW), 3.4),
+    (re.compile(r"[0-9A-Z]{%d,}" % WINDOW), 3.4),
     (re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % WINDOW), 3.9),
 )
 # Long strings that are no secrets: words without a digit, UUIDs, paths of words and numbers, placeholders and alphabets.
