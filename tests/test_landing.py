@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import tempfile
 
@@ -21,6 +22,23 @@ def test_ndjson_round_trip_is_exact_on_odd_rows(spark, odd_dir):
     assert back.exceptAll(landed).count() == 0 and landed.exceptAll(back).count() == 0
 
 
+def test_ndjson_checksum_needs_no_whole_file_and_no_order(spark):
+    rows = decl_df(spark, [decl(idpozo=i, proyecto="a\nb\r\u2028") for i in range(1, 40)])
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", 100)
+    try:
+        one = LD.write_ndjson(rows.coalesce(1), os.path.join(base, "one"))
+        many = LD.write_ndjson(rows.repartition(5), os.path.join(base, "many"))
+        less = LD.write_ndjson(rows.where("idpozo > 1"), os.path.join(base, "less"))
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+    files = [os.path.join(base, "one", n) for n in os.listdir(os.path.join(base, "one")) if n.endswith(".json")]
+    assert one["files"] == 1 and one["bytes"] == sum(map(os.path.getsize, files))
+    assert one["sha256"] == many["sha256"] != less["sha256"]
+    assert json.loads(spark.read.text(os.path.join(base, "one", "_checksum")).first()[0]) == one
+    assert LD.read_ndjson(spark, os.path.join(base, "one")).count() == 39
+
+
 def test_validation_rejects_contract_breaks_and_keeps_the_rest(spark):
     rows = [decl(idpozo=1, proyecto="", observaciones=None), decl(idpozo=2, mes=13),
             decl(idpozo=0), decl(idpozo=3, anio=2023, periodo=dt.date(2024, 1, 1)), decl(idpozo=4, prod_gas=float("inf")),

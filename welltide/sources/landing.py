@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from welltide.functions import columns as X
-from welltide.sources.files import file_hashes, folder_digest
+from welltide.sources.files import lines_digest
 from welltide.sources.schemas import DECLARATIONS, DECLARATION_COLUMNS
 
 
@@ -78,7 +78,10 @@ def read_landed(spark: SparkSession, table_dir: str, version: str) -> DataFrame:
 
 
 def write_ndjson(landed: DataFrame, folder: str) -> dict:
-    """Write rows as newline-delimited JSON, keys sorted, NULLs explicit; return the checksum.
+    """Write rows as newline-delimited JSON, keys sorted, NULLs explicit; write and return the checksum.
+
+    The checksum is taken from the written lines, whatever their order, and
+    lies in ``_checksum`` beside them.
 
     Non-finite doubles are written as NaN / Infinity / -Infinity tokens and
     read back by the same reader.
@@ -87,8 +90,12 @@ def write_ndjson(landed: DataFrame, folder: str) -> dict:
     (landed.select(*cols).write.mode("errorifexists").option("ignoreNullFields", "false")
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(folder))
     spark = landed.sparkSession
-    d = folder_digest(file_hashes(spark, folder, "*.json")).collect()[0]
-    return {"sha256": d["digest"], "bytes": int(d["bytes"] or 0), "files": int(d["files"])}
+    lines = spark.read.text(folder)
+    d = lines_digest(lines).first()
+    checksum = {"sha256": d["digest"], "bytes": d["bytes"], "files": len(lines.inputFiles())}
+    spark.createDataFrame([(json.dumps(checksum, sort_keys=True),)], "value string").coalesce(1).write.mode(
+        "errorifexists").text(os.path.join(folder, "_checksum"))
+    return checksum
 
 
 def read_ndjson(spark: SparkSession, folder: str) -> DataFrame:
