@@ -55,6 +55,16 @@ def test_fingerprints_and_their_components(spark):
     assert S.drop_near_duplicates(docs).columns == docs.columns
 
 
+def test_one_row_of_each_group_stays_with_null_and_repeated_ids(spark):
+    # Made-up words.
+    rng = random.Random(9)
+    a, b, c, d, e = (" ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(80)) for _ in range(5))
+    docs = [(None, a), (None, b), (None, b), (1, c), (1, d), (1, c), (2, c), (None, c), (3, e), (None, e), (None, None), (4, "")]
+    kept = S.drop_near_duplicates(spark.createDataFrame(docs, "doc_id long, text string").withColumn("more", F.lit(1)))
+    assert kept.columns == ["doc_id", "text", "more"]
+    assert sorted(map(str, ((r["doc_id"], r["text"]) for r in kept.collect()))) == sorted(map(str, [(None, a), (None, b), (1, c), (1, d), (3, e), (4, "")]))
+
+
 def test_crowded_blocks_link_the_same_fingerprints(spark, monkeypatch):
     rng, prints = random.Random(3), set()
     for _ in range(12):

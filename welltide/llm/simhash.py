@@ -117,13 +117,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Keep the document with the smallest id of each component, with all its columns.
+    """Keep one row of each component, with all its columns.
 
-    Rows that repeat the kept id are all kept only if the id itself is null.
+    It is the one with the smallest id, and among equal ids the one with the
+    smallest hash of its text; a null id comes after all others.  Of rows that
+    repeat both id and text, any one stays.
     """
-    found = near_duplicates(docs, id_col, text_col, shingle_words)
-    stays = found.where(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias("_stays")).distinct()
-    return docs.join(stays, F.col(id_col) == F.col("_stays"), "left_semi")
+    key = F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"),
+                   F.unhex(F.sha2(F.col(text_col).cast("binary"), 256)).alias("text"))
+    found = near_duplicates(docs.select(key.alias("key"), F.col(text_col).alias("text")), "key", "text", shingle_words)
+    stays = materialize(found.where(F.col("key") == F.col("component_id")).groupBy(F.col("key").alias("_stays"))
+                        .agg(F.count(F.lit(1)).alias("_rows")), "kept-documents")
+    keyed = docs.withColumn("_key", key)
+    once, repeated = (keyed.join(stays.where(rows), F.col("_key") == F.col("_stays"), "left_semi") for rows in ("_rows = 1", "_rows > 1"))
+    if not stays.where("_rows > 1").isEmpty():
+        once = once.unionByName(repeated.dropDuplicates(["_key"]))
+    return once.drop("_key")
 
 
 def hex_fingerprint(signed: Column | str) -> Column:
