@@ -157,3 +157,29 @@ def amended_flag(rectificado: str | Column = "rectificado") -> Column:
 
 def epoch_if_null(ts: str | Column) -> Column:
     return F.coalesce(col_of(ts), F.lit(_EPOCH).cast("timestamp"))
+
+
+def well_range(well: str = "idpozo") -> Column:
+    """Number of the range of 32,768 wells that a well belongs to; its bitmap covers exactly that range."""
+    return F.bitmap_bucket_number(F.col(well))
+
+
+def well_bitmap(well: str = "idpozo", when: Column | None = None) -> Column:
+    """Aggregate: a bitmap of the wells of one range, so that distinct wells can be merged and counted later."""
+    position = F.bitmap_bit_position(F.col(well))
+    return F.bitmap_construct_agg(position if when is None else F.when(when, position))
+
+
+def exact_decimal(value: str) -> Column:
+    """The decimal number that a double's shortest text shows; NULL for NaN and infinity.
+
+    Sums of these don't depend on the order of addition.
+    """
+    return F.when(is_finite(F.col(value)), F.col(value)).try_cast("decimal(38,18)")
+
+
+def descending(value: str, exact: str) -> list[Column]:
+    """Order from the largest exact total down: infinity, numbers, minus infinity, NaN, NULL."""
+    v = F.col(value)
+    infinite = F.when(is_finite(v), F.lit(0.0)).otherwise(F.when(~F.isnan(v), v))
+    return [F.when(v.isNull(), 2).when(F.isnan(v), 1).otherwise(0).asc(), infinite.desc(), F.col(exact).desc()]

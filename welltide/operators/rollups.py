@@ -2,12 +2,14 @@
 
 All are hash aggregations with map-side partial aggregation, so a hot
 operator (one legal id may hold a tenth of all rows) is reduced before the
-shuffle.  Exact distinct counts use Spark's distinct-aggregate rewrite, whose
-first shuffle is keyed by (group, well) and is therefore not skewed by group.
+shuffle.  Distinct wells are bits of bitmaps that each task builds for a range
+of well numbers, so the fact is shuffled once and never copied per count.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window as W
@@ -23,64 +25,61 @@ def _period_fields() -> list:
             X.days_in_month("periodo").alias("days_in_month")]
 
 
-def _production_aggs() -> list:
-    return [
-        F.count(F.lit(1)).alias("well_month_row_count"),
-        F.count_distinct("idpozo").alias("well_count"),
-        F.count_distinct(F.when(X.is_positive("prod_pet_m3"), F.col("idpozo"))).alias("wells_with_oil"),
-        F.sum("prod_pet_m3").alias("prod_pet_m3"),
-        F.sum("prod_gas_km3").alias("prod_gas_km3"),
-        F.sum("prod_agua_m3").alias("prod_agua_m3"),
-        F.sum("tef").alias("tef_sum"),
-        F.max("source_batched_at").alias("source_batched_at_max"),
-        F.max("fecha_data").alias("fecha_data_max"),
-    ]
+_SUMS = ("prod_pet_m3", "prod_gas_km3", "prod_agua_m3", "tef")
+
+
+def _months(fact: DataFrame, key: str, name: str) -> DataFrame:
+    """Monthly totals of each ``key``: first per range of wells, with bitmaps of them, then over the ranges."""
+    parts = fact.groupBy(key, "periodo", X.well_range().alias("well_range")).agg(
+        F.max(name).alias(name), F.count(F.lit(1)).alias("rows"), F.collect_set("idempresa").alias("companies"),
+        F.bitmap_count(X.well_bitmap()).alias("wells"),
+        F.bitmap_count(X.well_bitmap(when=X.is_positive("prod_pet_m3"))).alias("oil_wells"),
+        F.sum(X.exact_decimal("prod_pet_m3")).alias("exact_oil"), *[F.sum(c).alias(c) for c in _SUMS],
+        F.max("source_batched_at").alias("source_batched_at"), F.max("fecha_data").alias("fecha_data"))
+    return parts.groupBy(key, "periodo").agg(
+        F.max(name).alias(name), F.sum("rows").alias("well_month_row_count"), F.sum("wells").alias("well_count"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("companies")))).cast("bigint").alias("company_count"),
+        F.sum("oil_wells").alias("wells_with_oil"), F.sum("exact_oil").alias("exact_oil"),
+        *[F.sum(c).alias("tef_sum" if c == "tef" else c) for c in _SUMS],
+        F.max("source_batched_at").alias("source_batched_at_max"), F.max("fecha_data").alias("fecha_data_max"))
+
+
+COMPANY_MONTH_COLUMNS = ["well_month_row_count", "well_count", "wells_with_oil", "prod_pet_m3", "prod_gas_km3", "prod_agua_m3",
+                         "tef_sum", "source_batched_at_max", "fecha_data_max"]
+AREA_MONTH_COLUMNS = [*COMPANY_MONTH_COLUMNS[:2], "company_count", *COMPANY_MONTH_COLUMNS[2:]]
 
 
 def company_month(fact: DataFrame) -> DataFrame:
     """Per legal operator and month: rows, distinct and oil-producing wells, volume sums."""
-    agg = fact.groupBy("idempresa", "periodo").agg(F.max("empresa").alias("empresa"), *_production_aggs())
-    return agg.select(
-        "idempresa", "periodo", *_period_fields(), "empresa", "well_month_row_count", "well_count",
-        "wells_with_oil", "prod_pet_m3", "prod_gas_km3", "prod_agua_m3", "tef_sum",
-        "source_batched_at_max", "fecha_data_max")
+    return _months(fact, "idempresa", "empresa").select("idempresa", "periodo", *_period_fields(), "empresa", *COMPANY_MONTH_COLUMNS)
 
 
 def area_month(fact: DataFrame) -> DataFrame:
     """Per concession area and month, as :func:`company_month` plus distinct companies."""
-    agg = fact.groupBy("idareapermisoconcesion", "periodo").agg(
-        F.max("areapermisoconcesion").alias("areapermisoconcesion"),
-        F.count_distinct("idempresa").alias("company_count"), *_production_aggs())
-    return agg.select(
-        "idareapermisoconcesion", "periodo", *_period_fields(), "areapermisoconcesion",
-        "well_month_row_count", "well_count", "company_count", "wells_with_oil", "prod_pet_m3",
-        "prod_gas_km3", "prod_agua_m3", "tef_sum", "source_batched_at_max", "fecha_data_max")
+    return _months(fact, "idareapermisoconcesion", "areapermisoconcesion").select(
+        "idareapermisoconcesion", "periodo", *_period_fields(), "areapermisoconcesion", *AREA_MONTH_COLUMNS)
 
 
-def latest_name(name_col: str, period_col: str = "periodo"):
-    """Aggregate: the non-NULL name of the latest month; ties to the smallest (binary) name."""
-    order = F.when(F.col(name_col).isNotNull(),
-                   F.struct((-X.month_index(period_col)).alias("m"), F.col(name_col).alias("n")))
-    return F.min_by(F.col(name_col), order)
+def _dimension(fact: DataFrame, key: str, name: str) -> DataFrame:
+    """One row per ``key``; its name is that of the latest month with one, ties to the smallest (binary) name."""
+    latest = F.when(F.col(name).isNotNull(), F.struct((-X.month_index("periodo")).alias("month"), F.col(name).alias("name")))
+    parts = fact.groupBy(key, X.well_range().alias("well_range")).agg(
+        F.min(latest).alias("latest"), F.bitmap_count(X.well_bitmap()).alias("wells"), F.collect_set("idempresa").alias("companies"),
+        F.min("periodo").alias("first_periodo"), F.max("periodo").alias("last_periodo"))
+    return parts.groupBy(key).agg(
+        F.min("latest")["name"].alias(name), F.sum("wells").alias("well_count"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("companies")))).cast("bigint").alias("company_count"),
+        F.min("first_periodo").alias("first_periodo"), F.max("last_periodo").alias("last_periodo"))
 
 
 def dim_company(fact: DataFrame) -> DataFrame:
     """One row per legal operator: latest declared name, distinct wells, first and last month."""
-    return fact.groupBy("idempresa").agg(
-        latest_name("empresa").alias("empresa"),
-        F.count_distinct("idpozo").alias("well_count"),
-        F.min("periodo").alias("first_periodo"),
-        F.max("periodo").alias("last_periodo"))
+    return _dimension(fact, "idempresa", "empresa").drop("company_count")
 
 
 def dim_area(fact: DataFrame) -> DataFrame:
     """One row per concession area: latest name, distinct wells and companies, month range."""
-    return fact.groupBy("idareapermisoconcesion").agg(
-        latest_name("areapermisoconcesion").alias("areapermisoconcesion"),
-        F.count_distinct("idpozo").alias("well_count"),
-        F.count_distinct("idempresa").alias("company_count"),
-        F.min("periodo").alias("first_periodo"),
-        F.max("periodo").alias("last_periodo"))
+    return _dimension(fact, "idareapermisoconcesion", "areapermisoconcesion")
 
 
 def headline_rate(fact: DataFrame) -> DataFrame:
@@ -115,23 +114,23 @@ def check_headline_at_cutoff(headline: DataFrame, window: C.Window = C.DEFAULT_W
         raise ValueError(f"headline month {[r['periodo'] for r in rows]} differs from the cutoff {window.end}")
 
 
-def monthly_leaderboard(company: DataFrame, area: DataFrame) -> DataFrame:
+def monthly_leaderboard(fact: DataFrame) -> DataFrame:
     """Company-month and area-month rows numbered by month and oil, both descending.
 
     The ordinal is a global order within each kind, so it is a window over the
     kind; the input is one row per entity-month (already aggregated), which
-    bounds it by entities x months rather than by the raw data.
+    bounds it by entities x months rather than by the raw data.  Oil compares
+    by its exact total, NaN and NULL last.
     """
-    both = (company.select(F.lit("company").alias("kind"), F.col("idempresa").alias("entity_id"),
-                           "periodo", "prod_pet_m3", "well_count")
-            .unionByName(area.select(F.lit("area").alias("kind"),
-                                     F.col("idareapermisoconcesion").alias("entity_id"),
-                                     "periodo", "prod_pet_m3", "well_count")))
-    # Oil compares at 1e-6 m3, so totals equal in exact arithmetic tie and fall back to the id.
-    oil_sort = F.when(F.isnan("prod_pet_m3"), F.lit(None)).otherwise(F.round("prod_pet_m3", 6))
-    w = W.partitionBy("kind").orderBy(F.col("periodo").desc(), oil_sort.desc_nulls_last(),
-                                      F.col("entity_id").asc_nulls_last())
-    return both.withColumn("ordinal", F.row_number().over(w).cast("bigint"))
+    both = reduce(DataFrame.unionByName, [
+        _months(fact, key, name).select(F.lit(kind).alias("kind"), F.col(key).alias("entity_id"), "periodo", "prod_pet_m3",
+                                        "well_count", "exact_oil")
+        for kind, key, name in (("company", "idempresa", "empresa"), ("area", "idareapermisoconcesion", "areapermisoconcesion"))])
+    missing = F.coalesce(F.isnan("prod_pet_m3"), F.lit(True))
+    oil = both.withColumn("oil", F.when(~missing, F.col("prod_pet_m3")))
+    w = W.partitionBy("kind").orderBy(F.col("periodo").desc(), *X.descending("oil", "exact_oil")[:2],
+                                      F.when(~missing, F.col("exact_oil")).desc_nulls_last(), F.col("entity_id").asc_nulls_last())
+    return oil.withColumn("ordinal", F.row_number().over(w).cast("bigint")).drop("oil", "exact_oil")
 
 
 def approx_distinct_wells(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -216,6 +215,6 @@ MONTHLY_LEADERBOARD_SQL = COMPANY_MONTH_SQL.replace("\nSELECT idempresa, periodo
   UNION ALL SELECT 'area', idareapermisoconcesion, periodo, prod_pet_m3, well_count FROM am
 )
 SELECT *, row_number() OVER (PARTITION BY kind ORDER BY periodo DESC,
-          CASE WHEN lower(CAST(prod_pet_m3 AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE round(prod_pet_m3, 6) END
+          CASE WHEN lower(CAST(prod_pet_m3 AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE round(prod_pet_m3, 9) END
             DESC NULLS LAST, entity_id ASC NULLS LAST) AS ordinal
 FROM both_kinds"""

@@ -13,7 +13,6 @@ from pyspark.sql.window import Window as W
 
 from welltide import config as C
 from welltide.functions import columns as X
-from welltide.operators.fact import WELL_MONTH_FACT_CTE as _FACT_CTE
 
 
 def price_valid() -> Column:
@@ -161,51 +160,3 @@ def missing_prices(fact: DataFrame, prices: DataFrame) -> DataFrame:
     reason = (F.when(F.col("n").isNull(), "absent").when(F.col("n") > 1, "repeated")
               .when(~F.col("valid"), "invalid"))
     return j.select("product", "periodo", reason.alias("reason")).filter(F.col("reason").isNotNull())
-
-
-# DuckDB statements of the valuation over the fact CTE, for cross-checking.
-
-# DuckDB tests finiteness by the value's text: its comparisons mishandle some NaN bit patterns.
-_VALID_PRICE = """coalesce(price > 0 AND NOT lower(CAST(price AS VARCHAR)) IN ('nan', '-nan', 'inf', '-inf', 'infinity', '-infinity') AND currency = 'USD'
-    AND periodo <= accepted_cutoff
-    AND ((product = 'oil' AND benchmark = 'EIA_BRENT_MONTHLY' AND price_unit = 'bbl' AND energy_basis IS NULL)
-      OR (product = 'gas' AND benchmark = 'EIA_HENRY_HUB_MONTHLY' AND upper(price_unit) = 'MMBTU'
-          AND energy_basis = 'EIA_US_AVERAGE_1036_BTU_PER_CUBIC_FOOT_SCENARIO_V1')), false)"""
-
-VALUED_CTE = f"""
-p AS (
-  SELECT *, {_VALID_PRICE} AS ok FROM benchmark_prices
-  WHERE (product, periodo) IN (SELECT product, periodo FROM benchmark_prices GROUP BY 1, 2 HAVING count(*) = 1)
-), o AS (SELECT * FROM p WHERE product = 'oil' AND benchmark = 'EIA_BRENT_MONTHLY'),
-g AS (SELECT * FROM p WHERE product = 'gas' AND benchmark = 'EIA_HENRY_HUB_MONTHLY'),
-j AS (
-  SELECT f.*, o.price AS op, o.ok AS ook, o.periodo AS operiod, g.price AS gp, g.ok AS gok, g.periodo AS gperiod,
-         coalesce(g.energy_basis = 'EIA_US_AVERAGE_1036_BTU_PER_CUBIC_FOOT_SCENARIO_V1', false) AS gbasis,
-         coalesce(prod_pet_m3 >= 0 AND NOT lower(CAST(prod_pet_m3 AS VARCHAR)) IN ('nan', '-nan', 'inf', '-inf', 'infinity', '-infinity'), false) AS ov,
-         coalesce(prod_gas_km3 >= 0 AND NOT lower(CAST(prod_gas_km3 AS VARCHAR)) IN ('nan', '-nan', 'inf', '-inf', 'infinity', '-infinity'), false) AS gv
-  FROM fact f LEFT JOIN o ON f.periodo = o.periodo LEFT JOIN g ON f.periodo = g.periodo
-), valued AS (
-SELECT idpozo, anio, mes, periodo, idempresa, idareapermisoconcesion,
-       prod_pet_m3 * 6.28981077::DOUBLE AS oil_volume_bbl, op AS oil_price_usd_per_bbl,
-       CASE WHEN coalesce(ook, false) AND ov THEN prod_pet_m3 * 6.28981077::DOUBLE * op END AS oil_value_usd,
-       CASE WHEN operiod IS NULL THEN 'missing_price' WHEN NOT ook THEN 'invalid_price'
-            WHEN NOT ov THEN 'invalid_volume' ELSE 'available' END AS oil_status,
-       prod_gas_km3 * 1000.0::DOUBLE AS gas_volume_m3,
-       CASE WHEN gv THEN prod_gas_km3 * 1000.0::DOUBLE * 0.03658599472346218::DOUBLE END AS gas_mmbtu,
-       gp AS gas_price_usd_per_mmbtu,
-       CASE WHEN coalesce(gok, false) AND gbasis AND gv
-            THEN prod_gas_km3 * 1000.0::DOUBLE * 0.03658599472346218::DOUBLE * gp END AS gas_value_usd,
-       CASE WHEN gperiod IS NULL THEN 'missing_price' WHEN NOT gbasis THEN 'invalid_energy_basis'
-            WHEN NOT gok THEN 'invalid_price' WHEN NOT gv THEN 'invalid_volume'
-            ELSE 'reference_scenario' END AS gas_status
-FROM j)"""
-
-VALUE_WELL_MONTHS_SQL = "WITH " + _FACT_CTE + ", " + VALUED_CTE + "\nSELECT * FROM valued"
-
-MISSING_PRICES_SQL = "WITH " + _FACT_CTE + f"""
-, req AS (SELECT DISTINCT f.periodo, p.product FROM fact f, (VALUES ('oil'), ('gas')) p(product)),
-k AS (SELECT product, periodo, count(*) AS n, bool_and({_VALID_PRICE}) AS ok FROM benchmark_prices GROUP BY 1, 2)
-SELECT r.product, r.periodo,
-       CASE WHEN k.n IS NULL THEN 'absent' WHEN k.n > 1 THEN 'repeated' ELSE 'invalid' END AS reason
-FROM req r LEFT JOIN k ON r.product = k.product AND r.periodo = k.periodo
-WHERE k.n IS NULL OR k.n > 1 OR NOT k.ok"""

@@ -130,13 +130,12 @@ def production_kpis(mart: DataFrame, period: dt.date = DEFAULT_PERIOD, offset: i
 def record_month(mart: DataFrame, period: dt.date = DEFAULT_PERIOD, mode: str = "volume") -> DataFrame:
     """Highest basin month up to ``period`` per fluid (latest wins a tie); none if any is unvalued.
 
-    A NaN month never compares greater than another, so it cannot be the record.
+    NaN ranks below every number, so it is the record only if all months are NaN.
     """
     b = basin(mart).filter(F.col("periodo") <= _d(period)).withColumn("value", measure(mode))
     agg = b.groupBy("fluid").agg(
         F.count_if(F.col("value").isNull()).alias("_nulls"),
-        F.max(F.when(~F.isnan("value"), F.struct(F.col("value").alias("v"), F.col("periodo").alias("p"))))
-        .alias("_best"),
+        F.max(F.struct((~F.isnan("value")).alias("number"), F.col("value").alias("v"), F.col("periodo").alias("p"))).alias("_best"),
         F.min("periodo").alias("history_start"))
     ok = F.col("_nulls") == 0
     return agg.select("fluid", F.when(ok, F.col("_best.p")).alias("record_periodo"),
@@ -213,7 +212,8 @@ def ranking(mart: DataFrame, dimension: str, fluid: str = "oil", period: dt.date
             mode: str = "volume", offset: int = 12) -> DataFrame:
     """Every entity of a dimension at one fluid-month, with value, base, delta, percent, share.
 
-    Share and order always use volume, also in USD mode.  Filters applied
+    Share and order always use volume, also in USD mode; the mart ranks all
+    entities of a month by their exact volume, and NaN comes first here.  Filters applied
     later never change a share's denominator or a row's position.
     """
     rows = mart.filter((F.col("fluid") == fluid) & (F.col("dimension") == dimension))
@@ -222,12 +222,12 @@ def ranking(mart: DataFrame, dimension: str, fluid: str = "oil", period: dt.date
         "entity_id", measure(mode).alias("base_value"))
     bas = basin(mart, fluid).filter(F.col("periodo") == _d(period)).select(
         "fluid", "periodo", F.col("volume").alias("_basin"))
+    position = W.partitionBy("fluid", "dimension", "periodo").orderBy(F.isnan("volume").desc(), "volume_rank")
     j = cur.join(base, "entity_id", "left").join(F.broadcast(bas), ["fluid", "periodo"], "left")
-    pos = W.partitionBy("fluid", "dimension", "periodo").orderBy(F.round("volume", 6).desc(), F.col("entity_id"))
     return j.select(
         "fluid", "periodo",
         "entity_id", "entity_name", X.display_name("entity_name").alias("display_name"),
-        F.row_number().over(pos).cast("bigint").alias("position"), "volume_rank", "volume", "value",
+        F.row_number().over(position).cast("bigint").alias("position"), "volume_rank", "volume", "value",
         "base_value", (F.col("value") - F.col("base_value")).alias("delta"),
         X.ratio_pct("value", "base_value").alias("pct"),
         F.when(X.is_positive("_basin"), 100 * F.col("volume") / F.col("_basin")).alias("share_pct"),

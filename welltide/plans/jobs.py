@@ -122,8 +122,7 @@ def headline_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f = fact_of(spark, tables_dir)
-    return R.monthly_leaderboard(R.company_month(f), R.area_month(f))
+    return R.monthly_leaderboard(fact_of(spark, tables_dir))
 
 
 def approx_distinct_wells(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,7 +167,7 @@ def operator_group_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def entity_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return MartParts(spark, tables_dir).aggregates
+    return MartParts(spark, tables_dir).aggregates.drop("exact_volume")
 
 
 def entity_names(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,7 +179,7 @@ def price_context(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dense_month_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return MartParts(spark, tables_dir).grid.drop("_agg_loaded_at")
+    return MartParts(spark, tables_dir).grid.drop("exact_volume", "_agg_loaded_at")
 
 
 def entity_volume_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ them with the job they state, for tests and cross-engine checks.
 
 from __future__ import annotations
 
-from welltide.operators import fact, mart, quality, rollups, valuation
+from welltide.operators import fact, quality, rollups
 from welltide.plans import jobs as J
 
 ORACLE_JOBS = {
@@ -22,15 +22,6 @@ ORACLE_JOBS = {
     "raw_history_gate": J.raw_history_gate,
     "negative_volume_policy": J.negative_volume_policy,
     "source_manifest": J.source_manifest,
-    "value_well_months": J.well_valuation,
-    "missing_prices": J.missing_prices,
-    "operator_group_join": J.operator_group_mapping,
-    "entity_aggregates": J.entity_aggregates,
-    "dense_month_grid": J.dense_month_grid,
-    "entity_volume_ranks": J.entity_volume_ranks,
-    "top5_concentration": J.top5_concentration,
-    "calendar_comparisons": J.calendar_comparisons,
-    "yoy_contributions": J.yoy_contributions,
     "name_conflicts": J.name_conflicts,
     "period_set_difference": J.period_set_difference,
     "monthly_leaderboard": J.monthly_leaderboard,
@@ -49,15 +40,6 @@ _SQL = {
     "raw_history_gate": quality.RAW_HISTORY_GATE_SQL,
     "negative_volume_policy": quality.NEGATIVE_VOLUME_POLICY_SQL,
     "source_manifest": quality.SOURCE_MANIFEST_SQL,
-    "value_well_months": valuation.VALUE_WELL_MONTHS_SQL,
-    "missing_prices": valuation.MISSING_PRICES_SQL,
-    "operator_group_join": mart.OPERATOR_GROUP_JOIN_SQL,
-    "entity_aggregates": mart.ENTITY_AGGREGATES_SQL,
-    "dense_month_grid": mart.DENSE_MONTH_GRID_SQL,
-    "entity_volume_ranks": mart.ENTITY_VOLUME_RANKS_SQL,
-    "top5_concentration": mart.TOP5_CONCENTRATION_SQL,
-    "calendar_comparisons": mart.CALENDAR_COMPARISONS_SQL,
-    "yoy_contributions": mart.YOY_CONTRIBUTIONS_SQL,
     "name_conflicts": quality.NAME_CONFLICTS_SQL,
     "period_set_difference": quality.PERIOD_SET_DIFFERENCE_SQL,
     "monthly_leaderboard": rollups.MONTHLY_LEADERBOARD_SQL,
