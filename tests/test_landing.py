@@ -59,3 +59,13 @@ def test_landing_writes_a_version_and_receipt(spark, sf0001):
     back = LD.read_landed(spark, table, receipt["version"])
     assert receipt["rows"] == back.count() == raw.count() - receipt["rejected"]
     assert any(n.startswith("_receipt-") for n in os.listdir(table))
+
+
+def test_the_newest_landing_is_current_and_lists_its_rejects(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "landed")
+    LD.land_declarations(decl_df(spark, [decl(idpozo=1)]), table)
+    LD.land_declarations(decl_df(spark, [decl(idpozo=2), decl(idpozo=0, mes=13)]), table)
+    assert [r["idpozo"] for r in LD.read_landed(spark, table).collect()] == [2]
+    assert [(r["idpozo"], r["reasons"]) for r in LD.read_rejected(spark, table).collect()] == [(0, ["month_out_of_range", "well_id_not_positive"])]
+    LD.land_declarations(decl_df(spark, []), table)
+    assert LD.read_landed(spark, table).count() == LD.read_rejected(spark, table).count() == 0

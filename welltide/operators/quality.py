@@ -10,9 +10,9 @@ second one is tiny.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 import datetime as dt
+from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -300,12 +300,9 @@ def entity_reconciliation(grid: DataFrame, rel: float = 1e-10) -> DataFrame:
         F.when(F.count_if(F.col("estimated_value_usd").isNull()) == 0, F.sum("estimated_value_usd")).alias("sum_usd"))
     j = parts.join(F.broadcast(basin), ["fluid", "periodo"], "left")
 
-    def close(a: str, b: str) -> Column:
-        return F.coalesce(F.abs(F.col(a) - F.col(b)) <= F.lit(rel) * F.greatest(F.abs(a), F.abs(b)), F.lit(False))
-    usd_ok = ((F.col("sum_usd").isNull() & F.col("basin_usd").isNull())
-              | (F.col("sum_usd").isNotNull() & F.col("basin_usd").isNotNull() & close("sum_usd", "basin_usd")))
+    usd_ok = (F.col("sum_usd").isNull() & F.col("basin_usd").isNull()) | X.is_close("sum_usd", "basin_usd", rel)
     return j.select("fluid", "periodo", "dimension", "basin_volume", "sum_volume", "basin_usd", "sum_usd",
-                    close("sum_volume", "basin_volume").alias("volume_ok"), usd_ok.alias("usd_ok"))
+                    X.is_close("sum_volume", "basin_volume", rel).alias("volume_ok"), usd_ok.alias("usd_ok"))
 
 
 def period_enforcement(grid: DataFrame, fact_all: DataFrame, headline: DataFrame,
@@ -462,35 +459,44 @@ def publication_contract(mart: DataFrame) -> DataFrame:
 
 def release_gate(mart: DataFrame, window: C.Window, now: dt.datetime,
                  extraction_warn_days: int = 40, extraction_fail_days: int = 70,
-                 lag_warn_months: int = 2, lag_fail_months: int = 3, rel: float = 1e-10) -> DataFrame:
-    """Gate a release: contiguous accepted months ending at the cutoff, source and period age,
-    and company and area totals reconciling with the basin."""
+                 lag_warn_months: int = 2, lag_fail_months: int = 3, rel: float = 1e-10,
+                 generated_at: dt.datetime | None = None, ingested_at: dt.datetime | None = None,
+                 max_delay: dt.timedelta = dt.timedelta(hours=24)) -> DataFrame:
+    """Gate a release: contiguous accepted months ending at the cutoff, source and period age, timing,
+    and company and area totals reconciling with the basin.
+
+    A release is generated after its data was ingested, within ``max_delay``
+    and not in the future, and no load may be newer than the ingestion.  By
+    default both happened at ``now``.  A fluid without basin rows fails.
+    """
+    generated, ingested = (F.lit(t or now).cast("timestamp") for t in (generated_at, ingested_at))
+    clock = F.lit(now).cast("timestamp")
     basin = mart.filter((F.col("dimension") == "basin") & (F.col("reported_well_rows") > 0))
-    months = basin.groupBy("fluid").agg(
+    fluids = mart.sparkSession.range(1).select(F.explode(F.array(F.lit("oil"), F.lit("gas"))).alias("fluid"))
+    months = fluids.join(basin.groupBy("fluid").agg(
         F.min("periodo").alias("first"), F.max("periodo").alias("last"),
-        F.count_distinct("periodo").alias("n"), F.max("source_loaded_at").alias("loaded"))
+        F.count_distinct("periodo").alias("n"), F.max("source_loaded_at").alias("loaded")), "fluid", "left")
     span = F.months_between(F.col("last"), F.col("first")).cast("int") + 1
-    contiguous = months.select(
-        F.concat(F.lit("contiguous_months_"), "fluid").alias("check"),
-        F.when((F.col("n") == span) & (F.col("last") == F.lit(window.end)), "pass").otherwise("fail").alias("status"),
-        F.concat_ws(" ", F.col("first").cast("string"), F.col("last").cast("string"), F.col("n").cast("string"))
-        .alias("detail"))
-    age_days = (F.unix_timestamp(F.lit(now).cast("timestamp")) - F.unix_timestamp("loaded")) / 86400
-    extraction = months.agg(F.max("loaded").alias("loaded")).select(
-        F.lit("extraction_age").alias("check"),
-        F.when(age_days > extraction_fail_days, "fail").when(age_days > extraction_warn_days, "warn")
-        .otherwise("pass").alias("status"), F.round(age_days, 2).cast("string").alias("detail"))
-    lag = F.months_between(F.trunc(F.lit(now).cast("timestamp"), "month"), F.lit(window.end)).cast("int")
-    period = months.agg(F.count(F.lit(1)).alias("_n")).select(
-        F.lit("period_lag").alias("check"),
-        F.when(lag > lag_fail_months, "fail").when(lag > lag_warn_months, "warn").otherwise("pass").alias("status"),
-        lag.cast("string").alias("detail"))
-    rec = entity_reconciliation(mart, rel).agg(
-        F.count_if(~(F.col("volume_ok") & F.col("usd_ok"))).alias("bad"))
-    totals = rec.select(F.lit("totals_reconcile").alias("check"),
-                        F.when(F.col("bad") == 0, "pass").otherwise("fail").alias("status"),
-                        F.col("bad").cast("string").alias("detail"))
-    return contiguous.unionByName(extraction).unionByName(period).unionByName(totals)
+
+    def check(df: DataFrame, name: Column, fail: Column, detail: Column, warn: Column = F.lit(False)) -> DataFrame:
+        """What can't be told counts as failed."""
+        status = F.when(F.coalesce(fail, F.lit(True)), "fail").when(warn, "warn").otherwise("pass")
+        return df.select(name.alias("check"), status.alias("status"), detail.cast("string").alias("detail"))
+
+    loads = months.agg(F.max("loaded").alias("loaded"))
+    age_days = (F.unix_timestamp(clock) - F.unix_timestamp("loaded")) / 86400
+    lag = F.months_between(F.trunc(clock, "month"), F.lit(window.end)).cast("int")
+    late = F.unix_timestamp(generated) - F.unix_timestamp(ingested) > max_delay.total_seconds()
+    totals = entity_reconciliation(mart, rel).agg(F.count_if(~(F.col("volume_ok") & F.col("usd_ok"))).alias("bad"))
+    return reduce(DataFrame.unionByName, [
+        check(months, F.concat(F.lit("contiguous_months_"), "fluid"), (F.col("n") != span) | (F.col("last") != F.lit(window.end)),
+              F.concat_ws(" ", "first", "last", "n")),
+        check(loads, F.lit("extraction_age"), (age_days > extraction_fail_days) | (age_days < 0), F.round(age_days, 2),
+              age_days > extraction_warn_days),
+        check(loads, F.lit("period_lag"), lag > lag_fail_months, lag, lag > lag_warn_months),
+        check(loads, F.lit("generation_timing"), (F.col("loaded") > ingested) | (ingested > generated) | (generated > clock) | late,
+              F.concat_ws(" ", "loaded", ingested, generated)),
+        check(totals, F.lit("totals_reconcile"), F.col("bad") > 0, F.col("bad"))])
 
 
 # DuckDB statements of the raw-table gates, written independently of the

@@ -7,6 +7,8 @@ valuation.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window as W
@@ -160,3 +162,21 @@ def missing_prices(fact: DataFrame, prices: DataFrame) -> DataFrame:
     reason = (F.when(F.col("n").isNull(), "absent").when(F.col("n") > 1, "repeated")
               .when(~F.col("valid"), "invalid"))
     return j.select("product", "periodo", reason.alias("reason")).filter(F.col("reason").isNotNull())
+
+
+def check_well_count(valued: DataFrame, fact: DataFrame) -> None:
+    """Fail if the price join lost or repeated a well-month."""
+    counts = valued.count(), fact.count()
+    if counts[0] != counts[1]:
+        raise ValueError(f"{counts[0]} valued well-months differ from the fact's {counts[1]}")
+
+
+def check_entity_sums(valued: DataFrame, rel: float = 1e-12) -> None:
+    """Fail unless companies and areas add up to the basin in every month, in volume and, where it has one, in USD."""
+    measures = ["oil_volume_bbl", "oil_value_usd", "gas_volume_m3", "gas_value_usd"]
+    sums = valued.groupBy("periodo").pivot("entity_type", ["basin", "company", "area"]).agg(*[F.sum(m).alias(m) for m in measures])
+    differ = [~(X.is_close(f"basin_{m}", f"{kind}_{m}", rel) | F.isnan(f"basin_{m}") & F.isnan(f"{kind}_{m}")) & F.col(f"basin_{m}").isNotNull()
+              for kind in ("company", "area") for m in measures]
+    found = sums.where(F.coalesce(reduce(Column.__or__, differ), F.lit(True))).limit(1).collect()
+    if found:
+        raise ValueError(f"company or area totals differ from the basin: {found[0].asDict()}")

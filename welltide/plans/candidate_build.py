@@ -38,7 +38,10 @@ class GateFailed(RuntimeError):
 def run_candidate_build(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                         window: C.Window = C.DEFAULT_WINDOW, now: dt.datetime = C.DEFAULT_NOW,
                         stop_on_warn: bool = True) -> DataFrame:
-    """Run the whole build and return its stage report (stops at the first failed gate)."""
+    """Run the whole build and return its stage report (stops at the first failed gate).
+
+    The release is generated at ``now``, when its data was landed as well.
+    """
     out = out_dir or new_folder(spark, "candidate")
     report: list[tuple] = []
 
@@ -66,6 +69,9 @@ def run_candidate_build(spark: SparkSession, tables_dir: str, out_dir: str | Non
         if first:
             raise GateFailed(f"{what}: {first[0].asDict()}")
 
+    def grain():
+        gate(Q.grain_check(ctx["landed"]), F.lit(True), "grain")
+
     def raw_gates():
         gate(Q.raw_history_errors(Q.raw_history_gate(ctx["landed"])), F.lit(True), "raw history")
         gate(Q.payload_lineage(ctx["landed"]), ~F.col("passes"), "payload lineage")
@@ -93,6 +99,10 @@ def run_candidate_build(spark: SparkSession, tables_dir: str, out_dir: str | Non
         gate(Q.column_constraints(f), (F.col("severity") == "error") & ~F.col("passed"), "column constraints")
         gate(Q.rollup_reconciliation(f, R.company_month(f), R.area_month(f), R.headline_rate(f)),
              ~F.col("passes"), "rollup reconciliation")
+        try:
+            R.check_headline_at_cutoff(R.headline_rate(f), window)
+        except ValueError as e:
+            raise GateFailed(str(e))
 
     def valuation():
         p = T.benchmark_prices(spark, tables_dir)
@@ -108,6 +118,10 @@ def run_candidate_build(spark: SparkSession, tables_dir: str, out_dir: str | Non
             .partitionBy("fluid", "dimension").parquet(path)
         ctx["mart"] = spark.read.parquet(path)
 
+    def quotes():
+        used = ctx["mart"].filter(F.col("dimension") == "basin").select("fluid", "periodo", "price_usd_per_unit")
+        gate(Q.quote_binding(used, ctx["quotes"]), ~F.col("bound"), "quote binding")
+
     def publication():
         m = ctx["mart"]
         gate(Q.publication_contract(m), ~F.col("passed"), "publication contract")
@@ -117,9 +131,9 @@ def run_candidate_build(spark: SparkSession, tables_dir: str, out_dir: str | Non
     def export():
         return RL.release_export(ctx["mart"], os.path.join(out, "release")).count()
 
-    for name, fn in [("land", land), ("raw_gates", raw_gates), ("freshness", freshness), ("prices", prices),
+    for name, fn in [("land", land), ("grain", grain), ("raw_gates", raw_gates), ("freshness", freshness), ("prices", prices),
                      ("fact", build_fact), ("fact_gates", fact_gates), ("valuation", valuation),
-                     ("mart", mart), ("publication_gates", publication), ("export", export)]:
+                     ("mart", mart), ("quote_binding", quotes), ("publication_gates", publication), ("export", export)]:
         if not stage(name, fn):
             break
     return spark.createDataFrame(report, REPORT_SCHEMA)

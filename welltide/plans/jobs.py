@@ -23,10 +23,11 @@ from welltide.operators import rollups as R
 from welltide.operators import valuation as V
 from welltide.operators import quality as Q
 from welltide.operators import views as VW
-from welltide.session import new_folder, scratch_path, stage_table
+from welltide.session import checkpoint_root, new_folder, scratch_path, stage_table
 from welltide.sources import annual_csv as AC
 from welltide.sources import landing as LD
 from welltide.sources import price_pages as PP
+from welltide.sources import published as P
 from welltide.sources import release as RL
 from welltide.sources import tables as T
 from welltide.sources.groups import operator_group_scan as _scan_groups
@@ -59,6 +60,15 @@ def fact_of(spark: SparkSession, tables_dir: str, window: C.Window = C.DEFAULT_W
     return stored
 
 
+def table_folder(spark: SparkSession, name: str) -> str:
+    """Where a published table lies; :func:`welltide.sources.published.read_published` finds its current version."""
+    return os.path.join(checkpoint_root(spark), "tables", name)
+
+
+def _published(df: DataFrame, name: str, check=None) -> DataFrame:
+    return P.publish(df, table_folder(df.sparkSession, name), check)
+
+
 def groups_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _scan_groups(T.operator_groups_text(spark, tables_dir))
 
@@ -102,23 +112,24 @@ def well_month_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def company_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.company_month(fact_of(spark, tables_dir))
+    return _published(R.company_month(fact_of(spark, tables_dir)), "company-month")
 
 
 def area_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.area_month(fact_of(spark, tables_dir))
+    return _published(R.area_month(fact_of(spark, tables_dir)), "area-month")
 
 
 def dim_company(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.dim_company(fact_of(spark, tables_dir))
+    return _published(R.dim_company(fact_of(spark, tables_dir)), "companies")
 
 
 def dim_area(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.dim_area(fact_of(spark, tables_dir))
+    return _published(R.dim_area(fact_of(spark, tables_dir)), "areas")
 
 
 def headline_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.headline_rate(fact_of(spark, tables_dir))
+    """The headline of the accepted cutoff; fails if the fact has no row in that month."""
+    return _published(R.headline_rate(fact_of(spark, tables_dir)), "headline-rate", R.check_headline_at_cutoff)
 
 
 def monthly_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,11 +157,16 @@ def base_decline_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- valuation
 
 def well_valuation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return V.value_well_months(fact_of(spark, tables_dir), T.benchmark_prices(spark, tables_dir))
+    """The published valuation of every well-month of the fact, none lost or repeated by the price join."""
+    fact = fact_of(spark, tables_dir)
+    valued = V.value_well_months(fact, T.benchmark_prices(spark, tables_dir))
+    return _published(valued, "well-valuation", lambda written: V.check_well_count(written, fact))
 
 
 def entity_valuation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return V.value_entities(well_valuation(spark, tables_dir))
+    """The published valuation of the basin, companies and areas, whose totals agree."""
+    valued = V.value_well_months(fact_of(spark, tables_dir), T.benchmark_prices(spark, tables_dir))
+    return _published(V.value_entities(valued), "entity-valuation", V.check_entity_sums)
 
 
 def missing_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -514,7 +530,7 @@ def map_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def land_declarations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate and land the raw declarations; returns the landed rows read back from the new version."""
-    table = new_folder(spark, "landed-declarations")
+    table = table_folder(spark, "landed-declarations")
     receipt = LD.land_declarations(T.declarations(spark, tables_dir), table)
     return LD.read_landed(spark, table, receipt["version"])
 

@@ -1,22 +1,22 @@
 """Landing of raw declarations: contract validation, typed partitioned table, receipt, NDJSON.
 
 A landing run never modifies an earlier run: each run writes a new version
-folder under the table folder and, last, a receipt naming it.  Readers take
-the version the newest receipt names, so a run that fails midway leaves the
-previous version current.
+folder under the table folder, a receipt and, last, the pointer that makes the
+version current.  A run that fails midway leaves the previous version current.
 """
 
 from __future__ import annotations
 
 import json
 import os
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from welltide.functions import columns as X
 from welltide.sources.files import lines_digest
+from welltide.sources.published import current_number, current_version, new_version, publish_version
 from welltide.sources.schemas import DECLARATIONS, DECLARATION_COLUMNS
 
 
@@ -43,38 +43,47 @@ def validate_declarations(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def land_declarations(raw: DataFrame, table_dir: str) -> dict:
-    """Land valid rows partitioned by load month, rejected rows beside them, receipt last.
+    """Land valid rows partitioned by load month, rejected rows with their reasons beside them, then a receipt.
 
-    Returns the receipt.  The landed row count is observed while writing and
-    checked against the written table before the receipt is written.
+    Returns the receipt and makes the new version current.  The raw table is
+    read once; Spark splits large load months between files and puts small
+    ones together.  The landed row count is observed while writing and checked
+    against the written table before the receipt is written.
     """
     from pyspark.sql import Observation
     spark = raw.sparkSession
-    version = f"version={uuid.uuid4().hex}"
-    base = os.path.join(table_dir, version)
-    landed, rejected = validate_declarations(raw)
+    after, path = current_number(spark, table_dir), new_version(table_dir)
+    version, landed = os.path.basename(path), F.col("outcome") == "landed"
+    checked = raw.withColumn("reasons", rejection_reasons()).select(
+        *DECLARATION_COLUMNS, "reasons", F.when(F.size("reasons") == 0, "landed").otherwise("rejected").alias("outcome"),
+        F.date_format(X.business_month("_sdc_batched_at", "UTC"), "yyyy-MM").alias("load_month"))
     obs = Observation("landing")
-    # Observed after the range exchange, so the boundary-sampling pass does not count rows.
-    ranged = (landed.withColumn("load_month", F.date_format(X.business_month("_sdc_batched_at", "UTC"), "yyyy-MM"))
-              .repartitionByRange("load_month", "anio", "mes", "idpozo"))
-    (ranged.observe(obs, F.count(F.lit(1)).alias("rows"))
-     .write.mode("errorifexists").partitionBy("load_month").parquet(os.path.join(base, "landed")))
-    rejected.write.mode("errorifexists").parquet(os.path.join(base, "rejected"))
-    rows = int(obs.get["rows"])
-    written = spark.read.parquet(os.path.join(base, "landed")).count()
-    if written != rows:
-        raise ValueError(f"landing receipt mismatch: observed {rows} rows, table holds {written}")
-    receipt = {"version": version, "rows": rows,
-               "rejected": spark.read.parquet(os.path.join(base, "rejected")).count()}
+    (checked.hint("rebalance", "outcome", "load_month").observe(obs, F.count_if(landed).alias("rows"), F.count_if(~landed).alias("rejected"))
+     .write.mode("errorifexists").partitionBy("outcome", "load_month").parquet(path))
+    receipt = {"version": version, "rows": int(obs.get["rows"]), "rejected": int(obs.get["rejected"])}
+    written = read_landed(spark, table_dir, version).count()
+    if written != receipt["rows"]:
+        raise ValueError(f"landing receipt mismatch: observed {receipt['rows']} rows, table holds {written}")
     spark.createDataFrame([(json.dumps(receipt, sort_keys=True),)], "value string").coalesce(1).write.mode(
         "errorifexists").text(os.path.join(table_dir, f"_receipt-{version}"))
+    publish_version(spark, table_dir, path, after)
     return receipt
 
 
-def read_landed(spark: SparkSession, table_dir: str, version: str) -> DataFrame:
-    """The landed rows of one version, in the fixed 44-column schema."""
-    return spark.read.schema(DECLARATIONS).parquet(os.path.join(table_dir, version, "landed")).select(
-        *DECLARATION_COLUMNS)
+def _read_outcome(spark: SparkSession, table_dir: str, version: str | None, outcome: str) -> DataFrame:
+    path = os.path.join(table_dir, version) if version else current_version(spark, table_dir)
+    schema = StructType([*DECLARATIONS.fields, StructField("outcome", StringType()), StructField("reasons", ArrayType(StringType()))])
+    return spark.read.schema(schema).parquet(path).where(F.col("outcome") == outcome)
+
+
+def read_landed(spark: SparkSession, table_dir: str, version: str | None = None) -> DataFrame:
+    """The landed rows of a version, by default the current one, in the fixed 44-column schema."""
+    return _read_outcome(spark, table_dir, version, "landed").select(*DECLARATION_COLUMNS)
+
+
+def read_rejected(spark: SparkSession, table_dir: str, version: str | None = None) -> DataFrame:
+    """The rejected rows of a version with the reasons."""
+    return _read_outcome(spark, table_dir, version, "rejected").select(*DECLARATION_COLUMNS, "reasons")
 
 
 def write_ndjson(landed: DataFrame, folder: str) -> dict:
