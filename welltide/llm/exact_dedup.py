@@ -1,15 +1,16 @@
 """Exact deduplication of texts with an extendible-hash index on shared files.
 
-Every text gets a 64-bit hash; the distinct hashes form an index written to
-the shared folder.  Its buckets are ranges of hash prefixes: the directory
-starts with one bucket and doubles its depth only where a bucket holds more
-keys than it may.  Each bucket is one contiguous key range in the files, owned
-by one task.  Hashes that occur more than once are chains: their texts are
-compared byte by byte, so texts whose hashes merely collide stay apart.
-
-All work is done with DataFrame functions.  Texts move only if their hash
-occurs more than once, and equal texts are combined before they are shuffled,
-so a text that a third of all rows share costs no task more than others do.
+Every text gets a 64-bit hash, and the directory assigns ranges of hash
+prefixes to buckets: it starts with one bucket and doubles its depth only where
+a bucket holds more keys than it may.  Texts are dealt out once by bucket and
+hash.  Their owner chains texts whose hashes collide and compares them byte by
+byte, and the index gets one entry for each different text: which row stays and
+how many share it.  Each bucket is one contiguous key range in the index files.
+Every document then looks its own entry up.
+
+All work is done with DataFrame functions.  Equal texts are combined in each
+task before they are shuffled, so a text that a third of all rows share costs no
+task more than others do, and the plan is the same for any number of texts.
 """
 
 from __future__ import annotations
@@ -26,36 +27,42 @@ MAX_DEPTH = 16
 BUCKET_KEYS = 1_000_000
 
 
-def bucket_directory(keys: DataFrame, bucket_keys: int = BUCKET_KEYS) -> DataFrame:
-    """Bucket of every hash prefix that occurs: prefix, bucket (its first prefix) and depth.
-
-    A bucket at depth d holds all keys that agree in their first d bits.  The
-    shallowest depth at which a prefix's bucket holds at most ``bucket_keys``
-    distinct keys wins; the deepest level takes what is left.  ``keys`` holds
-    one row per distinct ``hash``.
-    """
-    prefixes = keys.groupBy(_prefix()).agg(F.count(F.lit(1)).alias("keys"))
-    nodes = (prefixes.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(MAX_DEPTH))))
-             .withColumn("bucket", F.expr(f"shiftleft(shiftright(prefix, {MAX_DEPTH} - depth), {MAX_DEPTH} - depth)")))
-    fitting = (nodes.groupBy("depth", "bucket").agg(F.sum("keys").alias("held"))
-               .where((F.col("held") <= bucket_keys) | (F.col("depth") == MAX_DEPTH)))
-    return (nodes.join(fitting, ["depth", "bucket"]).groupBy("prefix")
-            .agg(F.min(F.struct("depth", "bucket")).alias("b")).select("prefix", "b.bucket", "b.depth"))
-
-
 def _prefix() -> Column:
     return F.shiftrightunsigned("hash", 64 - MAX_DEPTH).alias("prefix")
 
 
-def write_index(signatures: DataFrame, bucket_keys: int = BUCKET_KEYS) -> DataFrame:
-    """Write one index row per distinct hash (bucket, depth, hash, entries) in key order and read it back."""
-    keys = signatures.groupBy("hash").agg(F.count(F.lit(1)).alias("entries"))
-    keys = materialize(keys, "hash-keys")
-    directory = F.broadcast(bucket_directory(keys, bucket_keys))  # at most 2**16 rows
-    index = (keys.withColumn("prefix", _prefix()).join(directory, "prefix")
-             .select("bucket", "depth", "hash", "entries")
-             .repartitionByRange("bucket", "hash").sortWithinPartitions("bucket", "hash"))
-    return materialize(index, "hash-index")
+def bucket_directory(keys: DataFrame, bucket_keys: int = BUCKET_KEYS) -> DataFrame:
+    """The bucket and depth of every hash prefix in use; a bucket is named by its first prefix.
+
+    A bucket at depth d holds all keys that agree in their first d bits.  One
+    with more than ``bucket_keys`` distinct keys is split in two, down to the
+    deepest level.  ``keys`` holds one row per distinct ``hash``.
+    """
+    start = lambda prefix, depth: F.expr(f"shiftleft(shiftright({prefix}, {MAX_DEPTH} - ({depth})), {MAX_DEPTH} - ({depth}))")
+    nodes = (keys.groupBy(_prefix()).agg(F.count(F.lit(1)).alias("keys"))
+             .withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(MAX_DEPTH))))
+             .groupBy("depth", start("prefix", "depth").alias("bucket")).agg(F.sum("keys").alias("held")))
+    # The buckets are the nodes that fit while the one above them doesn't.
+    split = nodes.where(F.col("held") > bucket_keys).select((F.col("depth") + 1).alias("depth"), F.col("bucket").alias("above"))
+    fitting = nodes.where((F.col("held") <= bucket_keys) | (F.col("depth") == MAX_DEPTH)).withColumn("above", start("bucket", "depth - 1"))
+    buckets = fitting.where("depth = 0").drop("above").unionByName(
+        fitting.where("depth > 0").join(split, ["depth", "above"], "left_semi").drop("above"))
+    last = F.col("bucket") + F.expr(f"shiftleft(1L, {MAX_DEPTH} - depth)") - 1
+    return buckets.select(F.explode(F.sequence("bucket", last)).alias("prefix"), "bucket", "depth")
+
+
+def write_index(texts: DataFrame, directory: DataFrame) -> DataFrame:
+    """Write one entry per different text in key order and read them back.
+
+    ``texts`` has id, text and hash; an entry has bucket, depth, hash, the
+    text's SHA-256 ``sha``, ``keep_id`` and ``group_size``.
+    """
+    # Grouping by the text itself compares the bytes of texts with one hash.
+    entries = (texts.withColumn("prefix", _prefix()).join(F.broadcast(directory), "prefix")  # at most 2**16 rows
+               .groupBy("bucket", "depth", "hash", "text").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+               .select("bucket", "depth", "hash", F.unhex(F.sha2("text", 256)).alias("sha"), "keep_id", "group_size"))
+    entries = materialize(entries, "hash-entries")
+    return materialize(entries.repartitionByRange("bucket", "hash").sortWithinPartitions("bucket", "hash"), "hash-index")
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -73,16 +80,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     texts = texts.withColumn("hash", hash_of(F.col("text")).cast("long"))
     signatures = materialize(texts.select("id", "hash", F.unhex(F.sha2("text", 256)).alias("sha")), "text-signatures")
-    chained = write_index(signatures, bucket_keys).where("entries > 1").select("hash")
-    # Grouping by the text itself compares the bytes; equal texts meet in each task before the shuffle.
-    groups = (texts.join(chained, "hash", "left_semi").groupBy("hash", "text")
-              .agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-              .select("hash", F.unhex(F.sha2("text", 256)).alias("sha"), "keep_id", "group_size"))
-    found = signatures.join(groups, ["hash", "sha"], "left")
-    keep = F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id"))
-    return found.select(F.col("id").alias(id_col), keep.alias("keep_id"),
-                        F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-                        F.col("id").eqNullSafe(keep).alias("kept"), F.lower(F.hex("sha")).alias("text_sha256"))
+    index = write_index(texts, bucket_directory(signatures.select("hash").distinct(), bucket_keys))
+    # A merge join at every size: Spark splits the rows of a frequent text.
+    found = signatures.join(index.select("hash", "sha", "keep_id", "group_size").hint("merge"), ["hash", "sha"])
+    return found.select(F.col("id").alias(id_col), "keep_id", F.col("group_size").cast("long").alias("group_size"),
+                        F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), F.lower(F.hex("sha")).alias("text_sha256"))
 
 
 def exact_document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
