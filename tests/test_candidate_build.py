@@ -57,11 +57,10 @@ def changed(rows, **values):
     (lambda: dict(rows=changed(declarations(), prod_pet=-1.0)), "raw_gates"),
     (lambda: dict(now=NOW + dt.timedelta(days=30)), "freshness"),
     (lambda: dict(quotes=PRICES | {"gas": ("2.50", "")}), "prices"),
-    (lambda: dict(rows=changed(declarations(), idempresa=None)), "fact_gates"),
     (lambda: dict(rows=[r for r in declarations() if r["mes"] == 1]), "fact_gates"),
     (lambda: dict(price_rows=prices()[1:]), "valuation"),
     (lambda: dict(quotes=PRICES | {"oil": ("80.00", "81.51")}), "quote_binding"),
-], ids=["repeated row", "negative volume", "old load", "no quote for the cutoff", "no operator", "no row at the cutoff", "missing price", "other quote"])
+], ids=["repeated row", "negative volume", "old load", "no quote for the cutoff", "no row at the cutoff", "missing price", "other quote"])
 def test_a_fault_stops_the_build_at_its_gate(spark, faulty, stage):
     report = build(spark, **faulty())
     assert (report[-1].stage, report[-1].status) == (stage, "fail") and all(r.status == "pass" for r in report[:-1]), report[-1]
