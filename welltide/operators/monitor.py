@@ -19,6 +19,7 @@ content at every observation without rebuilding snapshots.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -268,55 +269,30 @@ def dedupe_events(events: DataFrame, delivered: DataFrame) -> DataFrame:
 def refresh_plan(catalog: DataFrame, max_age: dt.timedelta = dt.timedelta(days=7)) -> DataFrame:
     """Which annual files are due at each listing; unknown resources flagged for review.
 
-    The age rule depends on the previous due listing, a sequential recurrence,
-    so each resource's listings are walked in time order inside one pandas
-    group.  Groups are one resource's listing history (bounded by listing
-    frequency, not by data size); ``newest`` is computed across resources
-    first with a window.
+    The age rule depends on the previous due listing, so each resource's
+    listings are sorted and folded in time order, carrying the listing before
+    and when the file was last due.  One fold holds one resource's listings,
+    which grow with the listing frequency and not with the data.
     """
-    c = catalog.dropDuplicates()
-    c = c.withColumn("is_newest", F.coalesce(F.col("year") == F.max("year").over(W.partitionBy("listed_at")),
-                                           F.lit(False)))
-    age_s = max_age.total_seconds()
-
-    def walk(pdf):
-        import pandas as pd
-        pdf = pdf.sort_values("listed_at", kind="mergesort")
-        last_due, prev = None, None
-        due, reason, review = [], [], []
-        for row in pdf.itertuples(index=False):
-            if pd.isna(row.year):
-                due.append(False), reason.append(None), review.append(True)
-                prev = row
-                continue
-            r = None
-            if prev is None:
-                r = "unseen"
-            elif row.is_newest:
-                r = "newest"
-            elif last_due is not None and (row.listed_at - last_due).total_seconds() >= age_s:
-                r = "age"
-            elif any(_differs(getattr(row, f), getattr(prev, f)) for f in ("url", "size_bytes", "last_modified")):
-                r = "changed"
-            due.append(r is not None), reason.append(r), review.append(False)
-            if r is not None:
-                last_due = row.listed_at
-            prev = row
-        return pd.DataFrame({"listed_at": pdf["listed_at"].values, "resource_id": pdf["resource_id"].values,
-                             "year": pdf["year"].astype("Int64").values, "due": due, "reason": reason,
-                             "review": review})
-    schema = "listed_at timestamp, resource_id string, year bigint, due boolean, reason string, review boolean"
-    return c.groupBy("resource_id").applyInPandas(walk, schema)
-
-
-def _differs(a, b) -> bool:
-    import pandas as pd
-    na, nb = pd.isna(a), pd.isna(b)
-    if na and nb:
-        return False
-    if na or nb:
-        return True
-    return a != b
+    fields = ["year", "url", "size_bytes", "last_modified"]
+    newest = F.coalesce(F.col("year") == F.max("year").over(W.partitionBy("listed_at")), F.lit(False))
+    listings = catalog.dropDuplicates().withColumn("newest", newest).groupBy("resource_id").agg(
+        F.array_sort(F.collect_list(F.struct("listed_at", *fields, "newest"))).alias("listings"))
+    kind = listings.schema["listings"].dataType.elementType.simpleString()
+    start = F.struct(F.lit(None).cast("timestamp").alias("last_due"), F.lit(None).cast(kind).alias("before"),
+                     F.array().cast("array<struct<listed_at: timestamp, year: bigint, due: boolean, reason: string, review: boolean>>").alias("plan"))
+
+    def step(carried: Column, listing: Column) -> Column:
+        before, review = carried["before"], listing["year"].isNull()
+        old = F.unix_micros(listing["listed_at"]) - F.unix_micros(carried["last_due"]) >= int(max_age.total_seconds() * 1_000_000)
+        same = reduce(Column.__and__, [listing[f].eqNullSafe(before[f]) for f in fields[1:]])
+        reason = F.when(~review, F.when(before.isNull(), "unseen").when(listing["newest"], "newest").when(old, "age").when(~same, "changed"))
+        entry = F.struct(listing["listed_at"], listing["year"], reason.isNotNull().alias("due"), reason.alias("reason"), review.alias("review"))
+        return F.struct(F.when(reason.isNotNull(), listing["listed_at"]).otherwise(carried["last_due"]).alias("last_due"),
+                        listing.alias("before"), F.concat(carried["plan"], F.array(entry)).alias("plan"))
+
+    plan = listings.select("resource_id", F.inline(F.aggregate("listings", start, step, lambda carried: carried["plan"])))
+    return plan.select("listed_at", "resource_id", "year", "due", "reason", "review")
 
 
 # ------------------------------------------------------------------ readiness review
@@ -368,7 +344,7 @@ def month_readiness(replayed: DataFrame, profiles: DataFrame, prices: DataFrame,
         *[F.when(~F.coalesce(ratios[c] >= count_ratio, F.lit(False)), F.lit(f"low_{c}")) for c in READINESS_COUNTS],
         *[F.when(~F.coalesce(ratios[c].between(lo, hi), F.lit(False)), F.lit(f"unusual_{c}"))
           for c in READINESS_VOLUMES],
-        F.when((hours(ts_now, F.col("stable_since")) < stable_hours)
+        F.when((hours(F.col("observed_at"), F.col("stable_since")) < stable_hours)
                | (F.col("observations") < min_observations), F.lit("not_stable")),
         F.when(~F.coalesce(F.col("_prices"), F.lit(False)), F.lit("missing_prices")))
     reasons = F.array_compact(reasons)
@@ -378,12 +354,16 @@ def month_readiness(replayed: DataFrame, profiles: DataFrame, prices: DataFrame,
                     "observed_at", "stable_since", "observations")
 
 
-def readiness_events(previous: DataFrame, current: DataFrame, failures: DataFrame) -> DataFrame:
+def readiness_events(previous: DataFrame, current: DataFrame, failures: DataFrame,
+                     previous_failures: DataFrame | None = None) -> DataFrame:
     """Ready and withdrawn events between two runs; any source failure demotes every pending month.
 
     ``failures`` holds the run's source errors or quality failures; when it
-    has any row the run is degraded and no month counts as ready.
+    has any row the run is degraded and no month counts as ready.  The same
+    holds for the run before with ``previous_failures``.
     """
+    if previous_failures is not None and previous_failures.limit(1).count():
+        previous = previous.withColumn("ready", F.lit(False))
     degraded = failures.agg((F.count(F.lit(1)) > 0).alias("degraded"))
     # ``degraded`` is one row; attach it to every month by a constant key.
     cur = current.withColumn("_k", F.lit(1)).join(F.broadcast(degraded.withColumn("_k", F.lit(1))), "_k").drop("_k")
@@ -400,23 +380,24 @@ def bootstrap_state(replayed: DataFrame, profiles: DataFrame, released_basin: Da
                     window: C.Window = C.DEFAULT_WINDOW, rel: float = 1e-9) -> DataFrame:
     """Seed monitor state from accepted months whose profile matches the published release.
 
-    A month seeds only when its in-scope oil (in barrels), in-scope rows and
-    oil-producing wells equal the released basin oil row; the rest are
-    listed with the reasons they do not match.
+    A month seeds only when its in-scope rows and, for oil and for gas, its
+    volume in release units and its producing wells equal the released basin
+    rows; the rest are listed with the reasons they do not match.
     """
     last = W.partitionBy("periodo").orderBy(F.col("observed_at").desc())
     state = replayed.withColumn("_r", F.row_number().over(last)).filter(F.col("_r") == 1).select(
         "periodo", "observed_at", "stable_since", "observations")
-    rel_oil = released_basin.filter(F.col("fluid") == "oil").select(
-        "periodo", F.col("volume").alias("_vol"), F.col("reported_well_rows").alias("_rows"),
-        F.col("positive_producing_wells").alias("_wells"))
-    acc = profiles.filter(F.col("periodo").between(F.lit(window.start), F.lit(window.end)))
-    j = acc.join(state, "periodo", "left").join(rel_oil, "periodo", "left")
-    vol = (F.col("oil_m3").cast("double") * F.lit(C.OIL_BBL_PER_M3))
-    reasons = F.array_compact(F.array(
-        F.when(F.col("_vol").isNull(), F.lit("not_released")),
-        F.when(~X.is_close(vol, F.col("_vol"), rel), F.lit("volume_differs")),
-        F.when(~F.coalesce(F.col("vm_rows") == F.col("_rows"), F.lit(False)), F.lit("rows_differ")),
-        F.when(~F.coalesce(F.col("oil_wells") == F.col("_wells"), F.lit(False)), F.lit("wells_differ"))))
+    j = profiles.filter(F.col("periodo").between(F.lit(window.start), F.lit(window.end))).join(state, "periodo", "left")
+    reasons = []
+    for fluid, volume in (("oil", F.col("oil_m3").cast("double") * F.lit(C.OIL_BBL_PER_M3)), ("gas", F.col("gas_km3").cast("double") / 1000)):
+        released = released_basin.filter(F.col("fluid") == fluid).select(
+            "periodo", *[F.col(c).alias(f"_{fluid}_{c}") for c in ("volume", "reported_well_rows", "positive_producing_wells")])
+        j = j.join(released, "periodo", "left")
+        same = {"volume_differs": X.is_close(volume, F.col(f"_{fluid}_volume"), rel),
+                "rows_differ": F.col("vm_rows") == F.col(f"_{fluid}_reported_well_rows"),
+                "wells_differ": F.col(f"{fluid}_wells") == F.col(f"_{fluid}_positive_producing_wells")}
+        missing = F.col(f"_{fluid}_reported_well_rows").isNull()
+        reasons += [F.when(missing, f"{fluid}_not_released"), *[F.when(~missing & ~F.coalesce(ok, F.lit(False)), f"{fluid}_{r}") for r, ok in same.items()]]
+    reasons = F.array_compact(F.array(*reasons))
     return j.select("periodo", "observed_at", "stable_since", "observations",
                     (F.size(reasons) == 0).alias("seeded"), reasons.alias("reasons"))

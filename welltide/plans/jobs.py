@@ -7,6 +7,7 @@ they compose take every parameter explicitly.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from welltide.operators import fact as FACT
 from welltide.operators import geo as G
 from welltide.operators import mart as MART
 from welltide.operators import monitor as M
+from welltide.operators import monitor_runs as MR
 from welltide.operators import outlook as OUT
 from welltide.operators import revisions as RV
 from welltide.operators import rollups as R
@@ -649,13 +651,26 @@ def month_readiness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def readiness_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readiness changes between the run a week before the default clock and the run at it."""
-    import datetime as _dt
-    before = _readiness_at(spark, tables_dir, C.DEFAULT_NOW - _dt.timedelta(days=7))
-    current = _readiness_at(spark, tables_dir, C.DEFAULT_NOW)
+    clocks = [C.DEFAULT_NOW - dt.timedelta(days=7 * k) for k in (2, 1, 0)]
     failures = M.revision_events(T.declarations(spark, tables_dir), parts=parts_of(spark, tables_dir)).filter(
-        (F.col("kind") == "source_quality_failure")
-        & (F.col("observed_at") > F.lit(C.DEFAULT_NOW - _dt.timedelta(days=7)).cast("timestamp")))
-    return M.readiness_events(before, current, failures)
+        F.col("kind") == "source_quality_failure")
+    earlier, recent = (failures.filter((F.col("observed_at") > F.lit(a).cast("timestamp")) & (F.col("observed_at") <= F.lit(b).cast("timestamp")))
+                       for a, b in zip(clocks, clocks[1:]))
+    return M.readiness_events(_readiness_at(spark, tables_dir, clocks[1]), _readiness_at(spark, tables_dir, clocks[2]), recent, earlier)
+
+
+def monitor_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily report of the source monitor; the events behind its counts are published beside it."""
+    runs = T.monitor_runs(spark, tables_dir)
+    observed = MR.deliveries_observed(T.month_deliveries(spark, tables_dir))
+    profiles = monthly_profile(spark, tables_dir)
+    readiness = stage_table(MR.run_readiness(runs, observed, profiles, T.benchmark_prices(spark, tables_dir)), "run-readiness")
+    catalog = refresh_plan(spark, tables_dir).where("review").select(F.lit("annual_resource_requires_review").alias("kind"), F.col("listed_at").alias("happened_at"))
+    others = (revision_events(spark, tables_dir).select("kind", "periodo", F.col("observed_at").alias("happened_at"))
+              .unionByName(price_revision_events(spark, tables_dir).select("kind", "fluid", "periodo", F.col("retrieved_at").alias("happened_at")),
+                           allowMissingColumns=True).unionByName(catalog, allowMissingColumns=True))
+    events = _published(MR.run_events(readiness).unionByName(MR.assign_to_runs(others, runs)), "monitor-events")
+    return _published(MR.monitor_report(readiness, events), "monitor-report")
 
 
 def bootstrap_state(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -73,6 +73,15 @@ ANNUAL_FILES = _struct([
     ("file_id", _L), ("year", _L), ("name", _S), ("retrieved_at", _TS), ("content", _S),
 ])
 
+MONTH_DELIVERIES = _struct([
+    ("delivered_at", _TS), ("periodo", _DT), ("idpozo", _L), ("idempresa", _S), ("formacion", _S),
+    ("tipo_de_recurso", _S), ("prod_pet", _D), ("prod_gas", _D),
+])
+
+MONITOR_RUNS = _struct([
+    ("run_id", _L), ("run_at", _TS), ("accepted_through", _DT), ("failure", _S),
+])
+
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "well_declarations": DECLARATIONS,
     "benchmark_prices": BENCHMARK_PRICES,
@@ -82,6 +91,8 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "source_catalog": SOURCE_CATALOG,
     "membership_revisions": MEMBERSHIP_REVISIONS,
     "annual_files": ANNUAL_FILES,
+    "month_deliveries": MONTH_DELIVERIES,
+    "monitor_runs": MONITOR_RUNS,
 }
 
 # Polygons as GeoJSON nests them: polygon -> ring -> point -> [lon, lat].

@@ -49,3 +49,11 @@ def membership_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def annual_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "annual_files")
+
+
+def month_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "month_deliveries")
+
+
+def monitor_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "monitor_runs")
