@@ -52,25 +52,21 @@ def with_period(df: DataFrame) -> DataFrame:
 
 
 # Final tie-break among rows still tied after amendment, batch and extraction
-# time: an explicit content order, so the kept row does not depend on the
-# partitioning or on the engine.
-TIE_BREAK = [("_sdc_received_at", "desc"), ("_source_sha256", "desc"), ("id", "desc"), ("periodo", "desc"),
-             ("idempresa", "asc"), ("empresa", "asc"), ("idareapermisoconcesion", "asc"),
-             ("areapermisoconcesion", "asc"), ("prod_pet", "desc"), ("prod_gas", "desc"), ("prod_agua", "desc"),
-             ("tef", "desc"), ("fecha_data", "desc"), ("sigla", "asc"), ("formprod", "asc"),
-             ("sub_tipo_recurso", "asc"), ("cuenca", "asc"), ("provincia", "asc"), ("idareayacimiento", "asc"),
-             ("areayacimiento", "asc"), ("tipopozo", "asc"), ("tipoestado", "asc")]
+# time: the largest content in this order of columns, so the kept row does not
+# depend on the partitioning or on the engine.
+TIE_BREAK = ["_sdc_received_at", "_source_sha256", "id", "periodo", "idempresa", "empresa", "idareapermisoconcesion",
+             "areapermisoconcesion", "prod_pet", "prod_gas", "prod_agua", "tef", "fecha_data", "sigla", "formprod",
+             "sub_tipo_recurso", "cuenca", "provincia", "idareayacimiento", "areayacimiento", "tipopozo", "tipoestado"]
 
 
 def dedupe_order() -> list[Column]:
     """Amended first, then latest batch, then latest extraction (NULL times as 1970),
     then :data:`TIE_BREAK` (NULLs last) so the choice among still-tied rows is deterministic."""
-    tail = [F.col(c).desc_nulls_last() if d == "desc" else F.col(c).asc_nulls_last() for c, d in TIE_BREAK]
     return [
         X.amended_flag().desc(),
         X.epoch_if_null("_sdc_batched_at").desc(),
         X.epoch_if_null("_sdc_extracted_at").desc(),
-        *tail,
+        *[F.col(c).desc_nulls_last() for c in TIE_BREAK],
     ]
 
 
@@ -160,7 +156,7 @@ fact AS (
                       coalesce(_sdc_extracted_at, TIMESTAMPTZ '1970-01-01 00:00:00+00') DESC,
                       """ + ", ".join(
     f"{'coalesce(periodo, make_date(CAST(anio AS INTEGER), CAST(mes AS INTEGER), 1))' if c == 'periodo' else c} "
-    f"{d.upper()} NULLS LAST" for c, d in TIE_BREAK) + """) AS rn
+    "DESC NULLS LAST" for c in TIE_BREAK) + """) AS rn
     FROM well_declarations
     WHERE formacion = 'vaca muerta' AND tipo_de_recurso = 'NO CONVENCIONAL'
       AND idpozo IS NOT NULL AND anio IS NOT NULL AND mes BETWEEN 1 AND 12

@@ -1,7 +1,7 @@
 """Snapshot audits and reviewed revisions of the released mart.
 
-Before/after comparisons join two facts on the well-month key (a full outer
-join, shuffled by key, no skew).  Reviewed revisions are applied as signed
+Before/after comparisons join two facts on the well-month key, which no hot
+operator skews; facts stored in buckets by that key are not shuffled for it.  Reviewed revisions are applied as signed
 deltas that are aggregated per mart key and joined back, so totals are
 conserved by construction.  An invalid revision rejects the whole batch: the
 output is empty rather than partly applied.
@@ -18,6 +18,7 @@ from welltide import config as C
 from welltide.functions import columns as X
 from welltide.operators.fact import KEY, build_well_month_fact
 
+COMPARED_COLUMNS = [*KEY, "periodo", "idempresa", "idareapermisoconcesion", "prod_pet_m3", "prod_gas_km3"]
 CLASSES = ["added", "removed", "modified", "identical"]
 
 

@@ -172,10 +172,13 @@ def check_well_count(valued: DataFrame, fact: DataFrame) -> None:
 
 
 def check_entity_sums(valued: DataFrame, rel: float = 1e-12) -> None:
-    """Fail unless companies and areas add up to the basin in every month, in volume and, where it has one, in USD."""
+    """Fail unless companies and areas add up to the basin in every month, in volume and, where it has one, in USD.
+
+    Spark counts NaN and infinity as equal to themselves.
+    """
     measures = ["oil_volume_bbl", "oil_value_usd", "gas_volume_m3", "gas_value_usd"]
     sums = valued.groupBy("periodo").pivot("entity_type", ["basin", "company", "area"]).agg(*[F.sum(m).alias(m) for m in measures])
-    differ = [~(X.is_close(f"basin_{m}", f"{kind}_{m}", rel) | F.isnan(f"basin_{m}") & F.isnan(f"{kind}_{m}")) & F.col(f"basin_{m}").isNotNull()
+    differ = [~(X.is_close(f"basin_{m}", f"{kind}_{m}", rel) | F.col(f"basin_{m}").eqNullSafe(F.col(f"{kind}_{m}"))) & F.col(f"basin_{m}").isNotNull()
               for kind in ("company", "area") for m in measures]
     found = sums.where(F.coalesce(reduce(Column.__or__, differ), F.lit(True))).limit(1).collect()
     if found:

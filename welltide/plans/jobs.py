@@ -25,7 +25,7 @@ from welltide.operators import rollups as R
 from welltide.operators import valuation as V
 from welltide.operators import quality as Q
 from welltide.operators import views as VW
-from welltide.session import checkpoint_root, new_folder, scratch_path, stage_table
+from welltide.session import checkpoint_root, new_folder, scratch_path, stage_bucketed, stage_table
 from welltide.sources import annual_csv as AC
 from welltide.sources import landing as LD
 from welltide.sources import price_pages as PP
@@ -464,14 +464,24 @@ def refresh_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- snapshot audits and revisions
 
+def _compared_facts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The fact at the audit cutoff and the current one, stored once in buckets by well-month so that they join in place."""
+    facts = []
+    for name in ("fact_before", "fact_after"):
+        key = _store_key(spark, name, tables_dir, C.DEFAULT_WINDOW)
+        if key not in _STORED:
+            fact = RV.fact_as_of(T.declarations(spark, tables_dir), C.DEFAULT_SNAPSHOT_T0) if name == "fact_before" else fact_of(spark, tables_dir)
+            _STORED[key] = stage_bucketed(fact.select(*RV.COMPARED_COLUMNS), name, RV.KEY)
+        facts.append(_STORED[key])
+    return facts[0], facts[1]
+
+
 def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = T.declarations(spark, tables_dir)
-    return RV.snapshot_diff(RV.fact_as_of(raw, C.DEFAULT_SNAPSHOT_T0), fact_of(spark, tables_dir))
+    return RV.snapshot_diff(*_compared_facts(spark, tables_dir))
 
 
 def dimension_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = T.declarations(spark, tables_dir)
-    return RV.dimension_transitions(RV.fact_as_of(raw, C.DEFAULT_SNAPSHOT_T0), fact_of(spark, tables_dir))
+    return RV.dimension_transitions(*_compared_facts(spark, tables_dir))
 
 
 def apply_membership_revision(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -514,8 +524,10 @@ def interior_anchors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def points_in_polygons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The centre of each feature's bounds: whether the feature itself holds it, and which features do."""
     feats = geojson_scan(spark, tables_dir)
-    return G.points_in_polygons(G.bbox_centre_points(feats), feats.select("feature_id", "polygons"), "feature_id")
+    own = G.points_in_polygons(G.bbox_centre_points(feats), feats.select("feature_id", "polygons"), "feature_id")
+    return G.locate_points(own, feats, "feature_id", "feature_id")
 
 
 def prepare_area_map(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -92,3 +92,16 @@ def stage_table(df: DataFrame, name: str = "staged") -> DataFrame:
     would compute it twice).
     """
     return materialize(df, name)
+
+
+def stage_bucketed(df: DataFrame, name: str, keys: list[str]) -> DataFrame:
+    """Write a table to the shared folder in buckets by ``keys`` and read it back.
+
+    Two tables staged by the same keys join on these without being shuffled again.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = f"{name}_{uuid.uuid4().hex}"
+    (df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys).format("parquet")
+     .option("path", scratch_path(spark, name)).saveAsTable(table))
+    return spark.table(table)

@@ -1,89 +1,66 @@
 """Keep the well-month fact current from a stream of declaration loads.
 
-State is the set of winning in-scope declarations per well-month *before*
-the window cut (a later load may move a key in or out of the window).  It is
-stored as a versioned table partitioned by year: each micro-batch rewrites
-only the years its rows touch, writes them under a new version folder, and
-then commits a manifest naming the current folder of every year.  The
-manifest is written last, so a batch that dies midway leaves the previous
-version current; a replayed batch finds its manifest and does nothing.
-
-There is no watermark: late rows for any old month are merged like any
-other.  Deduplication is a total order on content (amended, latest batch,
-latest extraction, then a content hash), so the merged state does not depend
-on the order in which loads arrive.
+The state is the winning in-scope declaration of every well-month *before* the
+window cut, as a later load may move one in or out of the window.  It is an
+aggregate without a watermark, so Spark keeps it by key in its state store: a
+batch costs what it changes, rows for any old month are merged like others, and
+a restart resumes from the checkpoint.  The largest row by amendment, load and
+extraction time and then content wins, so neither the order in which loads
+arrive nor a repeated load changes the result.
+
+The current fact is read from the checkpoint itself.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from welltide import config as C
-from welltide.operators.fact import dedupe_declarations, fact_projection, scope_filter, with_period
-from welltide.sources.schemas import DECLARATIONS, DECLARATION_COLUMNS
-from welltide.streaming import versioned as VS
+from welltide.functions import columns as X
+from welltide.operators.fact import KEY, TIE_BREAK, fact_projection, scope_filter, with_period
+from welltide.sources.schemas import DECLARATIONS
 
 STREAM_COLUMNS = ["idpozo", "anio", "mes", "periodo", "prod_pet_m3", "prod_gas_km3", "idempresa",
                   "idareapermisoconcesion", "source_batched_at"]
+# Keeps state on disk and writes only changes to the checkpoint.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
-def current_manifest(spark: SparkSession, state_dir: str) -> tuple[int, dict[str, str]]:
-    """The newest committed manifest: (batch id, year -> data folder)."""
-    return VS.current_manifest(spark, state_dir)
-
-
-def read_state(spark: SparkSession, state_dir: str, years: list[int] | None = None) -> DataFrame | None:
-    _, manifest = current_manifest(spark, state_dir)
-    paths = [p for y, p in manifest.items() if years is None or int(y) in years]
-    if not paths:
-        return None
-    return spark.read.schema(DECLARATIONS).parquet(*paths).select(*DECLARATION_COLUMNS)
+def winning_declarations(declarations: DataFrame) -> DataFrame:
+    """Per well-month the row ``kept``, the same one that the batch job keeps."""
+    order = [X.amended_flag().alias("amended"), X.epoch_if_null("_sdc_batched_at").alias("batched"),
+             X.epoch_if_null("_sdc_extracted_at").alias("extracted")]
+    rest = [c for c in DECLARATIONS.fieldNames() if c not in (*KEY, *TIE_BREAK)]
+    return with_period(scope_filter(declarations)).groupBy(*KEY).agg(F.max(F.struct(*order, *TIE_BREAK, *rest)).alias("kept"))
 
 
-def upsert_batch(batch: DataFrame, batch_id: int, state_dir: str,
-                 formation: str = C.SCOPE_FORMATION, resource: str = C.SCOPE_RESOURCE) -> None:
-    """Merge one micro-batch of declarations into the versioned state."""
-    spark = batch.sparkSession
-    done, manifest = current_manifest(spark, state_dir)
-    if batch_id <= done:
-        return
-    new = scope_filter(batch, formation, resource).select(*DECLARATION_COLUMNS)
-    years = sorted(r["anio"] for r in new.select("anio").distinct().collect())
-    if years:
-        old = read_state(spark, state_dir, years)
-        merged_input = new if old is None else old.unionByName(new)
-        merged = dedupe_declarations(with_period(merged_input))
-        out = os.path.join(state_dir, f"v={batch_id:012d}")
-        # Year folders keep ``anio`` inside the files, so each folder reads back on its own.
-        (merged.withColumn("year_part", F.col("anio")).repartitionByRange("anio", "mes", "idpozo")
-         .write.mode("errorifexists").partitionBy("year_part").parquet(out))
-        manifest = dict(manifest)
-        for y in years:
-            manifest[str(y)] = os.path.join(out, f"year_part={y}")
-    VS.commit_manifest(spark, state_dir, batch_id, manifest)
-
-
-def start_fact_stream(spark: SparkSession, loads_dir: str, state_dir: str, checkpoint_dir: str,
-                      files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Stream declaration load files from ``loads_dir`` into the versioned fact state."""
+def start_fact_stream(spark: SparkSession, loads_dir: str, checkpoint_dir: str, files_per_trigger: int = 1,
+                      available_now: bool = True) -> StreamingQuery:
+    """Stream declaration load files from ``loads_dir`` into the fact state under ``checkpoint_dir``."""
     # Old loads are never skipped for their age.
     stream = (spark.readStream.schema(DECLARATIONS).option("maxFilesPerTrigger", files_per_trigger)
               .option("maxFileAge", "36500d").parquet(loads_dir))
-    writer = (stream.writeStream.foreachBatch(lambda df, bid: upsert_batch(df, bid, state_dir))
-              .option("checkpointLocation", checkpoint_dir))
+    writer = winning_declarations(stream).writeStream.outputMode("update").format("noop").option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def current_fact(spark: SparkSession, state_dir: str, window: C.Window = C.DEFAULT_WINDOW) -> DataFrame:
-    """The fact over the committed state: the window cut and the fact projection."""
-    state = read_state(spark, state_dir)
-    if state is None:
-        return spark.createDataFrame([], fact_projection(spark.createDataFrame([], DECLARATIONS)).schema) \
-            .select(*STREAM_COLUMNS)
-    kept = state.filter(F.col("periodo").between(F.lit(window.start), F.lit(window.end)))
-    return fact_projection(kept).select(*STREAM_COLUMNS)
+    # A query takes the settings of its start along; the session keeps its own.
+    before = {k: spark.conf.get(k, None) for k in STATE_STORE}
+    try:
+        for k, v in STATE_STORE.items():
+            spark.conf.set(k, v)
+        return writer.start()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def current_fact(spark: SparkSession, checkpoint_dir: str, window: C.Window = C.DEFAULT_WINDOW) -> DataFrame:
+    """The fact after the last committed batch: the window cut and the fact projection."""
+    state = spark.read.format("statestore").load(checkpoint_dir)
+    value = state.schema["value"].dataType.fieldNames()[0]
+    rows = state.select("key.*", F.col("value")[value].alias("kept")).select(*KEY, "kept.*")
+    return fact_projection(rows.where(F.col("periodo").between(F.lit(window.start), F.lit(window.end)))).select(*STREAM_COLUMNS)

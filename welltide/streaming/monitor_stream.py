@@ -99,9 +99,11 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str,
     if months_old is not None:
         seed = months_old.filter(F.col("anio").isin(years)).select(*MONTH_COLUMNS)
         late = new_first.join(seed.select("anio", "mes", F.col("observed_at").alias("_last")), ["anio", "mes"]) \
-            .filter(F.col("first_at") < F.col("_last"))
-        if late.limit(1).count():
-            raise MonitorInputError("a load is older than a stored month observation")
+            .filter(F.col("first_at") <= F.col("_last"))
+        # Repeated content left no change above, so a change at the stored time is other content: a new well, say.
+        for row in late.limit(1).collect():
+            raise MonitorInputError("a load is older than a stored month observation" if row["first_at"] < row["_last"]
+                                    else "different content at an already stored observation time")
         fresh = new_first.join(seed.select("anio", "mes"), ["anio", "mes"], "left_anti")
     else:
         seed = None
