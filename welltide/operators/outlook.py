@@ -68,6 +68,27 @@ def reporting_triangle(raw: DataFrame, window: C.Window = C.DEFAULT_WINDOW) -> D
                       percent("oil_m3").alias("oil_pct"), percent("gas_km3").alias("gas_pct"))
 
 
+def recent_month_estimates(triangle: DataFrame) -> DataFrame:
+    """What each month will come to once late declarations have arrived, from how earlier months filled up.
+
+    ``triangle`` comes from :func:`reporting_triangle`.  The step from one lag
+    to the next is the ratio of both totals over all months that have both; the
+    steps that a month still lies ahead of multiply what is known of it.
+    """
+    fluids = ("oil_m3", "gas_km3")
+    own = W.partitionBy("periodo").orderBy("lag_months")
+    steps = triangle.select("lag_months", *fluids, *[F.lead(f).over(own).alias(f"next_{f}") for f in fluids],
+                            F.lead("lag_months").over(own).alias("next_lag")).where("next_lag IS NOT NULL")
+    factor = lambda f: F.when(F.sum(f) == 0, 1.0).otherwise(F.try_divide(F.sum(f"next_{f}"), F.sum(f)))
+    steps = steps.groupBy("lag_months").agg(*[factor(f).alias(f) for f in fluids])
+    ahead = W.orderBy("lag_months").rowsBetween(0, W.unboundedFollowing)  # one row per lag
+    ahead = steps.select(F.col("lag_months").alias("last_lag"), *[F.product(f).over(ahead).alias(f"factor_{f}") for f in fluids])
+    last = triangle.groupBy("periodo").agg(F.max(F.struct("lag_months", *fluids)).alias("known"))
+    known = last.select("periodo", F.col("known.lag_months").alias("last_lag"), *[f"known.{f}" for f in fluids])
+    return known.join(ahead, "last_lag", "left").select(
+        "periodo", "last_lag", *fluids, *[(F.col(f) * F.coalesce(f"factor_{f}", F.lit(1.0))).alias(f"expected_{f}") for f in fluids])
+
+
 def vintage_type_curves(fact: DataFrame, history_start: dt.date = C.DEFAULT_WINDOW.start) -> DataFrame:
     """Average and median oil rate by month on production, for the wells that started in each year.
 

@@ -25,6 +25,7 @@ from welltide.operators import rollups as R
 from welltide.operators import valuation as V
 from welltide.operators import quality as Q
 from welltide.operators import views as VW
+from welltide.operators import well_history as WH
 from welltide.session import checkpoint_root, new_folder, scratch_path, stage_bucketed, stage_table
 from welltide.sources import annual_csv as AC
 from welltide.sources import landing as LD
@@ -146,6 +147,22 @@ def reporting_triangle(spark: SparkSession, tables_dir: str) -> DataFrame:
     return OUT.reporting_triangle(T.declarations(spark, tables_dir))
 
 
+def recent_month_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return OUT.recent_month_estimates(stage_table(reporting_triangle(spark, tables_dir), "reporting-triangle"))
+
+
+def growth_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return WH.growth_attribution(MART.operator_group_join(fact_of(spark, tables_dir), groups_of(spark, tables_dir)))
+
+
+def well_ownership_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return WH.ownership_history(fact_of(spark, tables_dir))
+
+
+def suspect_volumes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return WH.suspect_volumes(fact_of(spark, tables_dir))
+
+
 def vintage_type_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
     return OUT.vintage_type_curves(fact_of(spark, tables_dir))
 
