@@ -33,8 +33,8 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the documents as token shards and return where each one lies."""
-    return encode_documents(docs)
+    """Write the documents as token shards in the order of the mix and return where each one lies."""
+    return encode_documents(docs, sort=False)
 
 
 STAGES = [

@@ -42,6 +42,13 @@ def test_shards_hold_what_the_tokenizer_gives(spark, vocabulary):
     assert sorted(map(tuple, got)) == sorted(expected)
 
 
+def test_unsorted_shards_keep_the_order_of_a_mix(spark):
+    mix = [(i * 7 % 10, f"source {i % 3} text {i}") for i in range(40)]
+    docs = spark.createDataFrame(mix, "doc_id long, text string").coalesce(1)
+    found = token_shards.encode_documents(docs, sort=False).orderBy("start").collect()
+    assert [r["doc_id"] for r in found] == [i for i, _ in mix]
+
+
 def test_an_empty_table_gives_empty_shards(spark):
     assert token_shards.encode_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
@@ -110,3 +117,9 @@ def test_toxicity_of_unseen_spellings(spark):
     assert all(0 <= r["score"] <= 1 for r in toxicity.score_toxicity(odd, model).collect())
     kept = toxicity.drop_toxic(docs, labels.limit(0))
     assert kept.count() == len(rows) and kept.columns == docs.columns
+    # Each row goes by its own text, also without an id or with one that others have; a column may be called toxic.
+    bad, good = text(60, *["scumbag"] * 4), text(60)
+    mixed = spark.createDataFrame([(None, bad, "x"), (None, good, "x"), (1000, bad, "x"), (1000, good, None)], "doc_id long, text string, toxic string")
+    clashing = docs.select("doc_id", "text", F.lit("z").alias("toxic")).unionByName(mixed)
+    left = toxicity.drop_toxic(clashing, labels).where("toxic <> 'z' or toxic is null").collect()
+    assert sorted(map(repr, map(tuple, left))) == sorted(map(repr, [(None, good, "x"), (1000, good, None)]))

@@ -173,10 +173,11 @@ def unpack(planes: list[bytes], n_ids: int, plane_bits: int = 8, block_ids: int
 
 def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
                        end_id: int = END_ID, plane_bits: int = 8, block_ids: int = BLOCK_IDS,
-                       chunk_ids: int = CHUNK_IDS) -> None:
+                       chunk_ids: int = CHUNK_IDS, sort: bool = True) -> None:
     """Encode all documents in ascending order of id and write them to the new folder ``path``.
 
-    Each document ends with ``end_id``; a null text is empty.  Rows that repeat
+    Without ``sort``, each shard holds one partition of ``docs`` in its own
+    order, as a mix of sources needs it.  Each document ends with ``end_id``; a null text is empty.  Rows that repeat
     an id lie next to each other in order of their text; a null id comes first.
     An empty table writes a folder without chunks.
     """
@@ -211,7 +212,8 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, id_col:
             yield flush()
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).cast("binary").alias("text"))
-    chunks = texts.repartitionByRange("id").sortWithinPartitions("id", "text").mapInArrow(write, CHUNK_SCHEMA)
+    texts = texts.repartitionByRange("id").sortWithinPartitions("id", "text") if sort else texts
+    chunks = texts.mapInArrow(write, CHUNK_SCHEMA)
     chunks.write.option("compression", "none").parquet(os.path.join(path, "chunks"))
     written = docs.sparkSession.read.schema(CHUNK_SCHEMA).parquet(os.path.join(path, "chunks"))
     chunk_index(written).write.parquet(os.path.join(path, "index"))
@@ -251,10 +253,13 @@ def token_digests(tokens: DataFrame) -> DataFrame:
     return tokens.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write documents as token shards to the shared folder and read back their digests."""
+def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None, sort: bool = True) -> DataFrame:
+    """Write documents as token shards to the shared folder and read back their digests.
+
+    ``sort`` is as in :func:`write_token_shards`.
+    """
     path = scratch_path(docs.sparkSession, "token-shards")
-    write_token_shards(docs, path, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY))
+    write_token_shards(docs, path, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY), sort=sort)
     return token_digests(read_token_shards(docs.sparkSession, path))
 
 

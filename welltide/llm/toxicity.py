@@ -169,9 +169,9 @@ def sample_passages(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
 
     known = labels.select(F.col(id_col).alias("_id"), F.col("toxic").cast("int").alias("toxic"))
     chosen = [known.where(F.col("toxic") == y).orderBy(F.xxhash64("_id"), "_id").limit(documents) for y in (0, 1)]
-    texts = docs.join(F.broadcast(chosen[0].unionByName(chosen[1])), F.col(id_col) == F.col("_id"))
-    parts = texts.where(F.col(text_col).isNotNull()).select("toxic", F.col(text_col).alias("text")).mapInArrow(
-        split, "toxic int, passage string")
+    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).where("text IS NOT NULL")
+    parts = (texts.join(F.broadcast(chosen[0].unionByName(chosen[1])), "_id").select("toxic", "text")
+             .mapInArrow(split, "toxic int, passage string"))
     rows = [r for y in (0, 1) for r in parts.where(F.col("toxic") == y).orderBy(F.xxhash64("passage"), "passage")
             .limit(passages).collect()]
     return [r["passage"] for r in rows], np.array([r["toxic"] for r in rows], np.int64)
@@ -204,10 +204,20 @@ def train_on(docs: DataFrame, labels: DataFrame) -> Model:
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                threshold: float = THRESHOLD) -> DataFrame:
-    """Keep the documents that score below ``threshold``, with all their columns."""
-    scored = score_toxicity(docs, train_on(docs, labels), id_col, text_col).where(F.col("score") >= threshold)
-    toxic = scored.select(F.col(id_col).alias("_toxic")).distinct()
-    return docs.join(toxic, F.col(id_col) == F.col("_toxic"), "left_anti")
+    """Keep the documents that score below ``threshold``, with all their columns.
+
+    Each row is judged by its own text, so rows without an id or with the same
+    one are kept or dropped each for itself.
+    """
+    model = docs.sparkSession.sparkContext.broadcast(train(*sample_passages(docs, labels.where(~held_out("doc_id")), id_col, text_col)))
+    at = docs.columns.index(text_col)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = Scorer(model.value)
+        for batch in batches:
+            yield batch.filter(pa.array([scorer.score(t.as_py() or "") < threshold for t in batch.column(at)], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
