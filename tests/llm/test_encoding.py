@@ -118,8 +118,8 @@ def test_toxicity_of_unseen_spellings(spark):
     kept = toxicity.drop_toxic(docs, labels.limit(0))
     assert kept.count() == len(rows) and kept.columns == docs.columns
     # Each row goes by its own text, also without an id or with one that others have; a column may be called toxic.
-    bad, good = text(60, *["scumbag"] * 4), text(60)
+    bad, good = text(60, "scumbag", "scumbags"), text(60)
     mixed = spark.createDataFrame([(None, bad, "x"), (None, good, "x"), (1000, bad, "x"), (1000, good, None)], "doc_id long, text string, toxic string")
     clashing = docs.select("doc_id", "text", F.lit("z").alias("toxic")).unionByName(mixed)
-    left = toxicity.drop_toxic(clashing, labels).where("toxic <> 'z' or toxic is null").collect()
+    left = toxicity.drop_toxic(clashing, labels, threshold=0.5).where("toxic <> 'z' or toxic is null").collect()
     assert sorted(map(repr, map(tuple, left))) == sorted(map(repr, [(None, good, "x"), (1000, good, None)]))
