@@ -79,7 +79,8 @@ def apply_membership_revision(baseline_gas: DataFrame, records: DataFrame) -> Da
 
     ``baseline_gas`` is the gas slice of the dense grid.  A record with a
     missing id, a delta that is NULL, not finite or not positive, or one
-    without all three target rows rejects the whole revision.
+    without all three target rows rejects the whole revision.  So does a year
+    in which a dimension gains another total than was reviewed.
     """
     keys = ["dimension", "entity_id", "periodo"]
     fan = F.array(F.struct(F.lit("basin").alias("dimension"), F.lit(C.BASIN_ID).alias("entity_id")),
@@ -97,6 +98,7 @@ def apply_membership_revision(baseline_gas: DataFrame, records: DataFrame) -> Da
     adds = targets.groupBy(*keys).agg(F.sum("gas_delta_million_m3").alias("_dv"), F.count(F.lit(1)).alias("_dw"))
     j = baseline_gas.join(adds, keys, "left")
     vol = F.col("volume") + F.coalesce(F.col("_dv"), F.lit(0.0))
+    problems = problems.unionByName(unreviewed_gains(j.withColumn("gain", vol - F.col("volume")), r).select(F.lit(1).alias("_p")))
     out = j.select(*keys, vol.alias("volume"), (vol / F.col("days_in_month")).alias("rate"),
                    (F.col("positive_producing_wells") + F.coalesce(F.col("_dw"), F.lit(0))).cast("bigint")
                    .alias("positive_producing_wells"))
@@ -109,6 +111,18 @@ def annual_delta_totals(records: DataFrame) -> DataFrame:
         F.sum("gas_delta_million_m3").alias("gas_delta_million_m3"), F.count(F.lit(1)).alias("records"))
 
 
+def unreviewed_gains(revised: DataFrame, records: DataFrame, rel: float = 1e-6) -> DataFrame:
+    """Years and dimensions whose rows gain another total than the records of that year add up to.
+
+    ``revised`` has one row per entity and month with its ``gain``.  A year
+    with a volume that is not a number has no total and is left out.
+    """
+    gains = revised.groupBy(F.year("periodo").alias("year"), "dimension").agg(F.sum("gain").alias("gain"))
+    reviewed = annual_delta_totals(records).select("year", F.col("gas_delta_million_m3").alias("reviewed"))
+    compared = gains.join(F.broadcast(reviewed), "year", "left").fillna(0.0, ["reviewed"])
+    return compared.where(X.is_finite("gain") & ~X.is_close("gain", "reviewed", rel, 1e-9))
+
+
 def apply_area_transfers(baseline_area: DataFrame, transitions: DataFrame) -> DataFrame:
     """Move volume and producing wells between areas for reviewed transfers, conserving totals.
 

@@ -129,7 +129,10 @@ def run_candidate_build(spark: SparkSession, tables_dir: str, out_dir: str | Non
         gate(Q.release_gate(m, window, now), F.col("status") == "fail", "release gate")
 
     def export():
-        return RL.release_export(ctx["mart"], os.path.join(out, "release")).count()
+        release = os.path.join(out, "release")
+        files = RL.release_export(ctx["mart"], release).count()
+        RL.write_price_export(RL.price_export(T.benchmark_prices(spark, tables_dir)), os.path.join(out, "prices"), release)
+        return files
 
     for name, fn in [("land", land), ("grain", grain), ("raw_gates", raw_gates), ("freshness", freshness), ("prices", prices),
                      ("fact", build_fact), ("fact_gates", fact_gates), ("valuation", valuation),

@@ -42,12 +42,12 @@ from welltide.sources.groups import operator_group_scan as _scan_groups
 # and the mart are inputs of many jobs, and writing them to the shared
 # checkpoint folder both avoids recomputation and cuts lineage so a lost
 # executor does not replay the whole plan.  Keyed by application, table,
-# source folder and window.
+# state of the source folder and window.
 _STORED: dict[tuple, DataFrame] = {}
 
 
 def _store_key(spark: SparkSession, name: str, tables_dir: str, window: C.Window) -> tuple:
-    return (spark.sparkContext.applicationId, name, os.path.abspath(tables_dir), window)
+    return (spark.sparkContext.applicationId, name, T.folder_state(spark, tables_dir), window)
 
 
 def fact_of(spark: SparkSession, tables_dir: str, window: C.Window = C.DEFAULT_WINDOW) -> DataFrame:
@@ -522,8 +522,9 @@ def validate_polygons(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def match_geometry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which areas have a shape; fails if none has."""
     names = MartParts(spark, tables_dir).names
-    return G.match_geometry(geojson_scan(spark, tables_dir), G.area_catalog(names))
+    return G.require_match(stage_table(G.match_geometry(geojson_scan(spark, tables_dir), G.area_catalog(names)), "area-shapes"))
 
 
 def _matched_area_polygons(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -548,8 +549,11 @@ def points_in_polygons(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prepare_area_map(spark: SparkSession, tables_dir: str) -> DataFrame:
-    feats = geojson_scan(spark, tables_dir)
-    return G.prepare_area_map(feats, match_geometry(spark, tables_dir), G.validate_polygons(feats))
+    """The map layer, also written as JSON with a summary; no rows and no files if a matched shape is invalid."""
+    feats, matched = geojson_scan(spark, tables_dir), match_geometry(spark, tables_dir)
+    layer = stage_table(G.prepare_area_map(feats, matched, G.validate_polygons(feats)), "area-map")
+    G.write_area_map(layer, matched, new_folder(spark, "area-map-layer"))
+    return layer
 
 
 def map_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -595,8 +599,10 @@ def verified_shard_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    export = RL.price_export(T.benchmark_prices(spark, tables_dir))
-    RL.write_price_export(export, new_folder(spark, "price-export"))
+    """Both valid price series; the written export names the release that was valued with them."""
+    export, release = RL.price_export(T.benchmark_prices(spark, tables_dir)), new_folder(spark, "release")
+    RL.release_export(mart_of(spark, tables_dir), release)
+    RL.write_price_export(export, new_folder(spark, "price-export"), release)
     return export
 
 
@@ -650,13 +656,13 @@ def candidate_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monitor_events_as_of(spark: SparkSession, tables_dir: str, loaded_by=None) -> DataFrame:
     """All monitor events (source revisions and price revisions) seen by a run at ``loaded_by``."""
-    raw = T.declarations(spark, tables_dir)
+    raw, parts = T.declarations(spark, tables_dir), parts_of(spark, tables_dir)
     pages = T.price_pages(spark, tables_dir)
     if loaded_by is not None:
         ts = F.lit(loaded_by).cast("timestamp")
-        raw = raw.filter(F.col("_sdc_batched_at") <= ts)
+        raw, parts = (t.filter(F.col("_sdc_batched_at") <= ts) for t in (raw, parts))
         pages = pages.filter(F.col("retrieved_at") <= ts)
-    return M.source_events(M.revision_events(raw)).unionByName(
+    return M.source_events(M.revision_events(raw, parts=parts)).unionByName(
         M.price_events(PP.price_revision_events(pages)))
 
 

@@ -49,6 +49,11 @@ def _write_manifest(spark: SparkSession, folder: str, manifest: dict) -> None:
         .write.mode("errorifexists").text(os.path.join(folder, "_manifest"))
 
 
+def read_manifest(spark: SparkSession, folder: str) -> dict:
+    """The manifest of a release folder; fails if its writer has not finished."""
+    return json.loads(spark.read.text(os.path.join(folder, "_manifest")).first()[0])
+
+
 def release_export(mart: DataFrame, folder: str) -> DataFrame:
     """Write basin and entity release rows as sorted JSON; return the per-file manifest.
 
@@ -60,7 +65,7 @@ def release_export(mart: DataFrame, folder: str) -> DataFrame:
     counts = {}
     for name, df in (("basin", basin), ("entities", entities)):
         _write_json(df.orderBy(*RELEASE_ORDER), os.path.join(folder, name))
-        counts[name] = spark.read.json(os.path.join(folder, name)).count()
+        counts[name] = spark.read.text(os.path.join(folder, name)).count()
     hashes = file_hashes(spark, folder, "*.json")
     d = folder_digest(hashes).collect()[0]
     _write_manifest(spark, folder, {"rows": counts, "sha256": d["digest"], "bytes": d["bytes"], "files": d["files"]})
@@ -142,9 +147,14 @@ def price_export(prices: DataFrame) -> DataFrame:
     return p.select(*cols, row_digest(*cols).alias("row_digest"))
 
 
-def write_price_export(export: DataFrame, folder: str, release_sha256: str | None = None) -> dict:
-    """Write the price export sorted by product and month with an all-rows digest bound to a release."""
+def write_price_export(export: DataFrame, folder: str, release_folder: str) -> dict:
+    """Write the price export sorted by product and month, with a digest over all rows.
+
+    The manifest also names the release in ``release_folder`` by its digest,
+    so that prices can't be paired with another release.
+    """
     spark = export.sparkSession
+    release_sha256 = read_manifest(spark, release_folder)["sha256"]
     _write_json(export.orderBy("product", "periodo"), os.path.join(folder, "prices"))
     d = export.agg(F.sha2(F.array_join(F.array_sort(F.collect_list("row_digest")), "\n"), 256).alias("d"),
                    F.count(F.lit(1)).alias("n")).collect()[0]

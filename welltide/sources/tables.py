@@ -13,6 +13,14 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+def folder_state(spark: SparkSession, tables_dir: str) -> tuple:
+    """Where the tables lie and the size and time of each, which differ once a table has been replaced."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(tables_dir)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    tables = sorted((s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(path))
+    return fs.makeQualified(path).toString(), *tables
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one landed Parquet table under ``tables_dir`` with its fixed schema."""
     schema = TABLE_SCHEMAS[name]
