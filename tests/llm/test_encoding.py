@@ -65,6 +65,14 @@ def test_control_strings_in_turns_survive(spark):
     assert lengths == {c: sum(len(s or "") for i, _, r, s in turns if i == c and r == "assistant") for c in (1, 2)}
 
 
+def test_a_key_after_a_placeholder_is_found():
+    key = "Zq8xV2mN7pL4kR9tW3yB6hJ1"  # made up for the test
+    for before, after in (("https://x.io/example/", ""), ("/example/", "/placeholder"), ("", "/0123456789")):
+        text = f"{before}{key}{after}"
+        assert [text[s:e] for s, e, _ in secret_scan.find_secrets(text)] == [key]
+    assert secret_scan.find_secrets(f"/example{key}/Example-{key} 0123456789ABCDEFabcdef/x") == []
+
+
 def test_secret_patterns_and_entropy():
     # Made-up credentials.
     text = 'é api_key = "abcd1234" token:short PASSWORD=x; AKIAABCDEFGHIJKL12 ' + "0f" * 16 + " ſecret=abcdefgh1 Zq8xV2mN7pL4kR9tW3yB6hJ1 ordinarywordsthatarelong"

@@ -6,8 +6,10 @@ import os
 import re
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
+from welltide.llm import decontamination
 from welltide.llm.decontamination import benchmark_overlap, remove_contaminated
 from welltide.llm.mixing import REPEATS, SHARE, WEIGHTS, mix_documents, mix_plan
 
@@ -31,11 +33,13 @@ def expected_overlap(text, items, n=10):
     return len(own), len(hit), sorted(found)
 
 
-def test_words_inside_benchmark_windows(spark, sf0001):
+@pytest.mark.parametrize("broadcast", [decontamination.MAX_BROADCAST_WINDOWS, 0])
+def test_words_inside_benchmark_windows(spark, sf0001, monkeypatch, broadcast):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_WINDOWS", broadcast)
     docs = spark.read.parquet(os.path.join(sf0001, "documents.parquet")).select("doc_id", "text")
     items = [(r["item_id"], r["text"]) for r in spark.read.parquet(os.path.join(sf0001, "benchmark.parquet")).collect()]
     items += [(100, "Short one"), (101, None), (102, "--"), (103, "É a b c d e f g h i j"), (104, "one")]
-    extra = [(-1, None), (-2, ""), (-3, "a SHORT, one"), (-4, "é a b c d e f g h i j"), (-5, "É a-b c d e f g h i j É a b c d e f g h i"),
+    extra = [(None, "one"), (-8, "one"), (-8, "one"), (-1, None), (-2, ""), (-3, "a SHORT, one"), (-4, "é a b c d e f g h i j"), (-5, "É a-b c d e f g h i j É a b c d e f g h i"),
              (-6, ".short one short one."), (-7, "short\none " * 3000)]
     docs = docs.unionByName(spark.createDataFrame(extra, "doc_id long, text string"))
     found = benchmark_overlap(docs, spark.createDataFrame(items, "item_id long, text string"))

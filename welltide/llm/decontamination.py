@@ -7,7 +7,9 @@ around it is compared.  Almost every word of a document is settled by one
 lookup, and no window of a document is ever built unless its anchor word hits.
 
 All work is done with DataFrame functions.  The windows are broadcast only up
-to ``MAX_BROADCAST_WINDOWS``; a larger benchmark is joined by a shuffle.
+to ``MAX_BROADCAST_WINDOWS``.  For a larger benchmark, the hashes of all runs of
+words are joined with those of the windows by a shuffle, and the texts of
+documents with a hit are compared afterwards; results are the same.
 """
 
 from __future__ import annotations
@@ -61,27 +63,58 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     benchmark without words gives no hits.
     """
     windows = benchmark_windows(benchmark, item_col, "text", window)
-    if windows.count() <= MAX_BROADCAST_WINDOWS:
-        windows = F.broadcast(windows)
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), _words(text_col).alias("words"))
+    hits = hits_by_anchor(texts, windows) if windows.count() <= MAX_BROADCAST_WINDOWS else hits_by_hash(texts, windows)
+    inside = F.flatten(F.transform("hits", lambda h: F.sequence(h["start"], h["start"] + h["length"] - 1)))
+    return hits.select(F.col("id").alias(id_col), "text_key", F.col("n_words").cast("long").alias("n_words"), "hits",
+                       F.size(F.array_distinct(inside)).cast("long").alias("n_hit"), "items")
+
+
+def hits_by_anchor(texts: DataFrame, windows: DataFrame) -> DataFrame:
+    """Words, hits and items of each text, found by looking every word up among the broadcast windows' anchors."""
     # An outer explode keeps the split from being computed a second time as a filter.
-    scanned = (docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), _words(text_col).alias("words"))
-               .select("id", "text_key", "words", F.posexplode_outer("words").alias("at", "word"))
-               .join(windows, F.lower(_folded("word")) == F.lower("anchor"), "left"))
+    scanned = (texts.select("id", "text_key", "words", F.posexplode_outer("words").alias("at", "word"))
+               .join(F.broadcast(windows), F.lower(_folded("word")) == F.lower("anchor"), "left"))
     first = F.col("at") - F.col("offset")
     same = (first >= 0) & (_folded(F.array_join(F.slice("words", F.greatest(first, F.lit(0)) + 1, F.col("length")), " ")) == F.col("window"))
     # The first word of each document passes too: it carries the number of words, also of documents without a hit.
     kept = scanned.where((F.col("at") == 0) | same)
     empty_first = F.when(F.element_at("words", 1) == "", 1).otherwise(0)
     empty_last = F.when((F.size("words") > 1) & (F.element_at("words", -1) == ""), 1).otherwise(0)
-    hits = (kept.select("id", "text_key", (F.size("words") - empty_first - empty_last).alias("n_words"),
+    return (kept.select("id", "text_key", (F.size("words") - empty_first - empty_last).alias("n_words"),
                         F.when(same, F.struct((first + 1 - empty_first).alias("start"), "length")).alias("hit"),
                         F.when(same, F.col("items")).alias("items"))
             .groupBy("id", "text_key")
             .agg(F.max("n_words").alias("n_words"), F.collect_set("hit").alias("hits"),
                  F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items")))
-    inside = F.flatten(F.transform("hits", lambda h: F.sequence(h["start"], h["start"] + h["length"] - 1)))
-    return hits.select(F.col("id").alias(id_col), "text_key", F.col("n_words").cast("long").alias("n_words"), "hits",
-                       F.size(F.array_distinct(inside)).cast("long").alias("n_hit"), "items")
+
+
+def hits_by_hash(texts: DataFrame, windows: DataFrame) -> DataFrame:
+    """The same as :func:`hits_by_anchor` for windows of any number; a run of words travels as one hash and its place."""
+    texts = texts.withColumn("words", F.array_remove("words", ""))
+    lengths = [r["length"] for r in windows.select("length").distinct().collect()]  # at most one for each word of a window
+
+    def run(start: Column, length: Column) -> Column:
+        return _folded(F.array_join(F.slice("words", start, length), " "))
+    starts = F.when(F.size("words") >= F.col("length"), F.sequence(F.lit(1), F.size("words") - F.col("length") + 1))
+    hashes = F.transform(starts, lambda i: F.struct(i.cast("int").alias("start"), F.xxhash64(run(i, F.col("length"))).alias("hash")))
+    placed = (texts.select("id", "text_key", "words", F.explode(F.array(*map(F.lit, lengths))).alias("length"))
+              .select("id", "text_key", "length", F.inline(hashes)))
+    found = (placed.join(windows.select(F.xxhash64("window").alias("hash"), "length", "window", "items"), ["hash", "length"])
+             .groupBy("id", "text_key").agg(F.collect_set(F.struct("start", "length", "window", "items")).alias("found")))
+    sizes = texts.groupBy("id", "text_key").agg(F.max(F.size("words")).alias("n_words"))
+
+    def joined(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+        right = right.withColumnsRenamed({"id": "_id", "text_key": "_key"})
+        return left.join(right, F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), how).drop("_id", "_key")
+    # Equal hashes are settled by the words themselves.
+    same = (joined(texts, found, "inner")
+            .select("id", "text_key", F.filter("found", lambda h: run(h["start"], h["length"]) == h["window"]).alias("found"))
+            .groupBy("id", "text_key").agg(F.first("found").alias("found")))
+    none = F.array().cast("array<struct<start: int, length: int, window: string, items: array<string>>>")
+    return (joined(sizes, same, "left").withColumn("found", F.coalesce("found", none))
+            .select("id", "text_key", "n_words", F.transform("found", lambda h: F.struct(h["start"].alias("start"), h["length"].alias("length"))).alias("hits"),
+                    F.array_sort(F.array_distinct(F.flatten(F.transform("found", lambda h: h["items"])))).alias("items")))
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",

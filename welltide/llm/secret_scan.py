@@ -36,14 +36,15 @@ CLASSES = (
     (re.compile(r"[0-9A-Z]{%d,}" % WINDOW), 3.4),
     (re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % WINDOW), 3.9),
 )
-# Long strings that are no secrets: words without a digit, UUIDs, paths of words and numbers, placeholders and alphabets.
+# Long strings that are no secrets: words without a digit, UUIDs, paths of words and numbers.
 # Each takes time in proportion to the string, which can be very long.
 ALLOWED = (
     re.compile(r"[^0-9]*"),
     re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),
     re.compile(r"(?!.*([A-Za-z][0-9]|[0-9][A-Za-z]))[^+]*"),
-    re.compile(r".*(example|placeholder|0123456789|abcdefgh).*", re.IGNORECASE),
 )
+# What marks a made-up value; only the part of a path that holds it is left out, as a real key may follow.
+PLACEHOLDERS = ("example", "placeholder", "0123456789", "abcdefgh")
 _TERM = [0.0] + [c * math.log2(c) for c in range(1, WINDOW + 1)]
 
 
@@ -69,6 +70,22 @@ def random_spans(run: str, limit: float, window: int = WINDOW) -> Iterator[tuple
         yield start, end
 
 
+def candidates(text: str) -> Iterator[tuple[int, str]]:
+    """Starts and texts of key-like strings, split where a part between slashes is a placeholder."""
+    for found in CANDIDATE.finditer(text):
+        lowered = found[0].lower()
+        if not any(p in lowered for p in PLACEHOLDERS):
+            yield found.start(), found[0]
+            continue
+        at = start = 0
+        for part in lowered.split("/"):
+            if any(p in part for p in PLACEHOLDERS):
+                yield found.start() + start, found[0][start:max(start, at - 1)]
+                start = at + len(part) + 1
+            at += len(part) + 1
+        yield found.start() + start, found[0][start:]
+
+
 def find_secrets(text: str, allowed: Sequence[re.Pattern] = ALLOWED) -> list[tuple[int, int, str]]:
     """Spans (start, end, kind) in code points, end exclusive, by start and then kind as listed."""
     found = [(m.start(), m.end(), kind) for kind, (pattern, group, least) in PATTERNS.items()
@@ -76,11 +93,11 @@ def find_secrets(text: str, allowed: Sequence[re.Pattern] = ALLOWED) -> list[tup
     known = sorted((start, end) for start, end, _ in found)
     # The furthest end of all known spans up to each one tells whether one of them covers a new span.
     furthest = list(accumulate((end for _, end in known), max))
-    for candidate in CANDIDATE.finditer(text):
-        if any(a.fullmatch(candidate[0]) for a in allowed):
+    for at, candidate in candidates(text):
+        if len(candidate) < WINDOW or any(a.fullmatch(candidate) for a in allowed):
             continue
-        spans = {(candidate.start() + run.start() + s, candidate.start() + run.start() + e)
-                 for pattern, limit in CLASSES for run in pattern.finditer(candidate[0]) for s, e in random_spans(run[0], limit)}
+        spans = {(at + run.start() + s, at + run.start() + e)
+                 for pattern, limit in CLASSES for run in pattern.finditer(candidate) for s, e in random_spans(run[0], limit)}
         last = -1
         for start, end in sorted(spans, key=lambda s: (s[0], -s[1])):
             before = bisect_right(known, (start, math.inf))
