@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import T0
@@ -47,6 +48,18 @@ def test_annual_files_land_or_name_a_reason(spark, tmp_path):
     assert receipt == {1: (2, 0), 2: (0, 1), 3: (0, 1), 4: (0, 1), 5: (1, 9)}
 
 
+def test_files_must_hold_as_many_records_as_reviewed(spark, tmp_path):
+    record = {"anio": 2024, "mes": 1, "idpozo": 7}
+    texts = [csv_file(record, {**record, "mes": 13}), csv_file()]
+    files = spark.createDataFrame([(k, 2024, "", T0, text) for k, text in enumerate(texts)], ANNUAL_FILES)
+    reviewed = spark.createDataFrame([(0, 2), (1, 0)], "file_id long, records long")
+    assert AC.land_annual_files(files, str(tmp_path / "right"), reviewed).count() == 3
+    for k, (file_id, records) in enumerate([(0, 1), (1, 1), (9, 1)]):
+        with pytest.raises(ValueError, match=f"file {file_id} "):
+            AC.land_annual_files(files, str(tmp_path / str(k)), spark.createDataFrame([(file_id, records)], reviewed.schema))
+        assert not (tmp_path / str(k) / "receipt").exists()
+
+
 def page(*years: tuple[int, list[str]], release: str = "Release Date: 9/9/2026") -> str:
     return release + "".join(f"<tr><td>{y}</td>{''.join(f'<td>{c}</td>' for c in cells)}</tr>" for y, cells in years)
 
