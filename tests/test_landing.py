@@ -8,6 +8,7 @@ import os
 import tempfile
 
 from tests.builders import decl, decl_df
+from welltide.plans import jobs
 from welltide.sources import landing as LD
 from welltide.sources import tables as T
 
@@ -39,6 +40,16 @@ def test_ndjson_checksum_needs_no_whole_file_and_no_order(spark):
     assert LD.read_ndjson(spark, os.path.join(base, "one")).count() == 39
 
 
+def test_ndjson_job_writes_compressed_files_with_the_same_checksum(spark, sf0001, monkeypatch):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    monkeypatch.setattr(jobs, "new_folder", lambda _, name: os.path.join(base, name))
+    back = jobs.ndjson_roundtrip(spark, sf0001)
+    checksum = json.loads(spark.read.text(os.path.join(base, "declarations-ndjson", "_checksum")).first()[0])
+    assert LD.write_ndjson(back, os.path.join(base, "plain"))["sha256"] == checksum["sha256"]
+    stored = sum(os.path.getsize(os.path.join(base, "declarations-ndjson", n)) for n in os.listdir(os.path.join(base, "declarations-ndjson")) if n.startswith("part-"))
+    assert 0 < stored < checksum["bytes"] / 5
+
+
 def test_validation_rejects_contract_breaks_and_keeps_the_rest(spark):
     rows = [decl(idpozo=1, proyecto="", observaciones=None), decl(idpozo=2, mes=13),
             decl(idpozo=0), decl(idpozo=3, anio=2023, periodo=dt.date(2024, 1, 1)), decl(idpozo=4, prod_gas=float("inf")),

@@ -86,17 +86,23 @@ def read_rejected(spark: SparkSession, table_dir: str, version: str | None = Non
     return _read_outcome(spark, table_dir, version, "rejected").select(*DECLARATION_COLUMNS, "reasons")
 
 
-def write_ndjson(landed: DataFrame, folder: str) -> dict:
+# A compressed file is read by one task, so this bounds what one task reads.
+NDJSON_ROWS_PER_FILE = 250_000
+
+
+def write_ndjson(landed: DataFrame, folder: str, compression: str = "none") -> dict:
     """Write rows as newline-delimited JSON, keys sorted, NULLs explicit; write and return the checksum.
 
     The checksum is taken from the written lines, whatever their order, and
-    lies in ``_checksum`` beside them.
+    lies in ``_checksum`` beside them; ``compression`` (such as gzip) doesn't
+    change it.  Every line repeats all keys, so large tables need compression.
 
     Non-finite doubles are written as NaN / Infinity / -Infinity tokens and
     read back by the same reader.
     """
     cols = sorted(landed.columns)
     (landed.select(*cols).write.mode("errorifexists").option("ignoreNullFields", "false")
+     .option("compression", compression).option("maxRecordsPerFile", NDJSON_ROWS_PER_FILE)
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(folder))
     spark = landed.sparkSession
     lines = spark.read.text(folder)
