@@ -2,8 +2,8 @@
 
 All are hash aggregations with map-side partial aggregation, so a hot
 operator (one legal id may hold a tenth of all rows) is reduced before the
-shuffle.  Distinct wells are bits of bitmaps that each task builds for a range
-of well numbers, so the fact is shuffled once and never copied per count.
+shuffle.  Wells of a month are its rows less the few repeats; the dimensions
+count wells by bitmaps that each task builds for a range of well numbers.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql.window import Window as W
 from welltide import config as C
 from welltide.functions import columns as X
 from welltide.operators.fact import WELL_MONTH_FACT_CTE as _FACT
+from welltide.operators.fact import repeated_wells
 
 
 def _period_fields() -> list:
@@ -29,16 +30,17 @@ _SUMS = ("prod_pet_m3", "prod_gas_km3", "prod_agua_m3", "tef")
 
 
 def _months(fact: DataFrame, key: str, name: str) -> DataFrame:
-    """Monthly totals of each ``key``: first per range of wells, with bitmaps of them, then over the ranges."""
-    parts = fact.groupBy(key, "periodo", X.well_range().alias("well_range")).agg(
-        F.max(name).alias(name), F.count(F.lit(1)).alias("rows"), F.collect_set("idempresa").alias("companies"),
-        F.bitmap_count(X.well_bitmap()).alias("wells"),
-        F.bitmap_count(X.well_bitmap(when=X.is_positive("prod_pet_m3"))).alias("oil_wells"),
+    """Monthly totals of each ``key``: first per operator and name, by hash, then over these; wells are rows less their repeats."""
+    oil = X.is_positive("prod_pet_m3")
+    parts = fact.groupBy(*dict.fromkeys((key, name, "periodo", "idempresa"))).agg(
+        F.count(F.lit(1)).alias("rows"), F.count(F.lit(1)).alias("wells"), F.count_if(oil).alias("oil_wells"),
         F.sum(X.exact_decimal("prod_pet_m3")).alias("exact_oil"), *[F.sum(c).alias(c) for c in _SUMS],
         F.max("source_batched_at").alias("source_batched_at"), F.max("fecha_data").alias("fecha_data"))
-    return parts.groupBy(key, "periodo").agg(
+    repeats = repeated_wells(fact, key, oil.alias("oil")).groupBy(key, "periodo", "idpozo").agg(
+        (1 - F.count(F.lit(1))).alias("wells"), (1 - F.greatest(F.count_if("oil"), F.lit(1))).alias("oil_wells"))
+    return parts.unionByName(repeats.drop("idpozo"), allowMissingColumns=True).groupBy(key, "periodo").agg(
         F.max(name).alias(name), F.sum("rows").alias("well_month_row_count"), F.sum("wells").alias("well_count"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("companies")))).cast("bigint").alias("company_count"),
+        F.size(F.collect_set("idempresa")).cast("bigint").alias("company_count"),
         F.sum("oil_wells").alias("wells_with_oil"), F.sum("exact_oil").alias("exact_oil"),
         *[F.sum(c).alias("tef_sum" if c == "tef" else c) for c in _SUMS],
         F.max("source_batched_at").alias("source_batched_at_max"), F.max("fecha_data").alias("fecha_data_max"))
