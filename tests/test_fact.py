@@ -51,3 +51,9 @@ def test_window_applies_after_dedupe(spark):
 def test_key_is_unique_on_the_sample(spark, sf0001):
     from welltide.plans.jobs import fact_of
     assert key_violations(fact_of(spark, sf0001)).count() == 0
+
+
+def test_rows_are_shuffled_once_and_unsorted(spark):
+    plan = build_well_month_fact(decl_df(spark, [decl()]), W)._jdf.queryExecution().executedPlan().toString()
+    after, before = plan.split("Exchange ")
+    assert before.startswith("rangepartitioning(anio") and "Sort " in after and "Sort " not in before
