@@ -41,3 +41,10 @@ def test_profile_counts_repeats_in_the_latest_load(spark):
     p = M.monthly_profile(decl_df(spark, rows)).collect()[0]
     assert (p["rows"], p["vm_rows"], p["duplicate_rows"], p["negative_fields_outside_product"]) == (3, 2, 1, 1)
     assert str(p["oil_m3"]) == "20.000000"
+
+
+def test_the_latest_load_is_found_without_a_second_shuffle(spark):
+    rows = [decl(idpozo=1), decl(idpozo=1, prod_pet=2.0, _sdc_batched_at=T0 + dt.timedelta(days=1)), decl(idpozo=2)]
+    latest = M.latest_parts(M.load_parts(decl_df(spark, rows)))
+    assert latest._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert sorted((r["idpozo"], r["oil_m3"]) for r in latest.collect()) == [(1, 2), (2, 10)]

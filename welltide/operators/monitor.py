@@ -95,14 +95,16 @@ def _exact(c: str) -> Column:
     return F.when(X.is_finite(x), x.cast("string").cast("decimal(38,6)"))
 
 
-def load_parts(raw: DataFrame) -> DataFrame:
+def load_parts(raw: DataFrame, tasks: int | None = None) -> DataFrame:
     """One narrow row per (well-month, delivering load): counts, exact in-scope totals,
     producing flags, negative fields and the digest slices of the load's rows.
 
     Everything the profile, the fingerprint and the replay need is additive
     over the rows of one well-month in one load, so the wide raw rows are
-    reduced here, once, by a map-side partially aggregated group-by on a key
-    that no operator or file skew concentrates.
+    reduced here, once.  Few rows share a key, so their hashes are shuffled
+    before they are added up, by well-month, which no operator or file skew
+    concentrates.  Windows over well-months then need no shuffle of their own.
+    ``tasks`` fixes into how many parts they are dealt.
     """
     vm = in_scope()
     neg = (F.coalesce(F.col("prod_pet") < 0, F.lit(False)).cast("int")
@@ -113,6 +115,7 @@ def load_parts(raw: DataFrame) -> DataFrame:
         (vm & X.is_positive("prod_pet")).alias("_oilpos"), (vm & X.is_positive("prod_gas")).alias("_gaspos"),
         F.when(~vm, neg).otherwise(F.lit(0)).alias("_neg"),
         *[h.alias(f"_h{k}") for k, h in enumerate(row_hash_slices())])
+    r = r.repartition(tasks, *KEY) if tasks else r.repartition(*KEY)
     hs = [F.col(f"_h{k}") for k in range(SLICES)]
     return r.groupBy(*KEY, "_sdc_batched_at").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if("_vm").alias("vm_rows"),
