@@ -84,6 +84,9 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str,
         parts_new = parts_b
         timeline = parts_b.withColumn("_old", F.lit(False))
 
+    # One layout for all that follows: the windows over well-months and the stored parts.
+    timeline = timeline.repartitionByRange("anio", "mes", "idpozo").persist(StorageLevel.MEMORY_AND_DISK)
+
     # Per well-month change of the month digest at each new load.
     prev = W.partitionBy(*KEY).orderBy("_sdc_batched_at")
     deltas = timeline.select(
@@ -175,16 +178,17 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str,
 
     out = os.path.join(state_dir, f"v={batch_id:012d}")
     keys_latest = M.latest_parts(timeline.drop("_old"))
-    (keys_latest.withColumn("year_part", F.col("anio")).repartitionByRange("anio", "mes", "idpozo")
+    (keys_latest.withColumn("year_part", F.col("anio"))
      .write.mode("errorifexists").partitionBy("year_part").parquet(os.path.join(out, "keys")))
     for y in {r["anio"] for r in parts_new.select("anio").distinct().collect()}:
         keys_manifest[str(y)] = os.path.join(out, "keys", f"year_part={y}")
-    months_new.coalesce(1).write.mode("errorifexists").parquet(os.path.join(out, "months"))
+    months_new.repartition(1).write.mode("errorifexists").parquet(os.path.join(out, "months"))
     events.write.mode("errorifexists").parquet(os.path.join(out, "events"))
     VS.commit_manifest(spark, state_dir, batch_id, {
         "keys": keys_manifest, "months": os.path.join(out, "months"),
         "events": list(manifest.get("events", [])) + [os.path.join(out, "events")]})
     cur.unpersist()
+    timeline.unpersist()
     parts_b.unpersist()
 
 
