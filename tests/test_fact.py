@@ -57,3 +57,10 @@ def test_rows_are_shuffled_once_and_unsorted(spark):
     plan = build_well_month_fact(decl_df(spark, [decl()]), W)._jdf.queryExecution().executedPlan().toString()
     after, before = plan.split("Exchange ")
     assert before.startswith("rangepartitioning(anio") and "Sort " in after and "Sort " not in before
+
+
+def test_more_rows_make_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("welltide.session.ROWS_PER_TASK", 2)
+    fact = build_well_month_fact(decl_df(spark, [decl(idpozo=k) for k in range(1, 61)]), W)
+    assert fact.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert fact.count() == 60
