@@ -8,6 +8,7 @@ from tests.builders import decl, decl_df
 from welltide.config import Window
 from welltide.operators import revisions as RV
 from welltide.operators.fact import build_well_month_fact
+from welltide.plans import jobs as J
 from welltide.session import stage_bucketed
 
 
@@ -33,3 +34,13 @@ def test_buckets_compare_without_a_shuffle(spark):
             assert "SortMergeJoin" in plan and "hashpartitioning(idpozo" not in plan
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_more_rows_make_more_buckets(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(J, "_STORED", {})
+    monkeypatch.setattr("welltide.session.ROWS_PER_TASK", 100)
+    before, after = J._compared_facts(spark, sf0001)
+    buckets = -(-after.count() // 100)
+    assert buckets > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    plan = before.join(after.hint("merge"), RV.KEY)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(f"out of {buckets}") == 2 and "Exchange" not in plan
