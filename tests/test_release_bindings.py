@@ -78,8 +78,8 @@ def test_membership_revision_gains_what_was_reviewed_or_nothing(spark):
 
 def test_a_replaced_table_changes_the_state_of_its_folder(spark, sf0001):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    shutil.copy(T.table_path(sf0001, "operator_groups"), folder)
+    shutil.copyfile(T.table_path(sf0001, "operator_groups"), T.table_path(folder, "operator_groups"))
     before = T.folder_state(spark, folder)
     assert T.folder_state(spark, folder + "/") == before
-    shutil.copy(T.table_path(sf0001, "monitor_runs"), T.table_path(folder, "operator_groups"))
+    shutil.copyfile(T.table_path(sf0001, "monitor_runs"), T.table_path(folder, "operator_groups"))
     assert T.folder_state(spark, folder) != before
