@@ -64,3 +64,16 @@ def test_more_rows_make_more_tasks(spark, monkeypatch):
     fact = build_well_month_fact(decl_df(spark, [decl(idpozo=k) for k in range(1, 61)]), W)
     assert fact.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert fact.count() == 60
+
+
+def test_names_of_many_rows_are_shuffled_as_numbers(spark, monkeypatch):
+    rows = [decl(idpozo=k, empresa=name, idempresa=op, provincia=None if k % 3 else "Sur", prod_pet=float(k), rectificado=flag)
+            for k in range(1, 31) for name, op, flag in ((None, "OP1", "f"), ("Operator One", None, "t" if k % 2 else "f"))]
+    raw = decl_df(spark, rows)
+    plain = build_well_month_fact(raw, W).collect()
+    monkeypatch.setattr("welltide.session.ROWS_PER_TASK", 20)
+    fact = build_well_month_fact(raw, W)
+    assert sorted(fact.collect()) == sorted(plain) and len(plain) == 30
+    plan = fact._jdf.queryExecution().optimizedPlan().toString()
+    shuffled = plan[plan.index("RepartitionByExpression"):].splitlines()[1]
+    assert "_shared0" in shuffled and "empresa" not in shuffled and "provincia" not in shuffled
