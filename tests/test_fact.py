@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 
 from tests.builders import T0, decl, decl_df
 from welltide.config import Window
 from welltide.operators.fact import build_well_month_fact, key_violations
+from welltide.sources.tables import table_path
 
 W = Window(dt.date(2024, 1, 1), dt.date(2024, 3, 1))
 LATER = T0 + dt.timedelta(days=30)
@@ -77,3 +79,13 @@ def test_names_of_many_rows_are_shuffled_as_numbers(spark, monkeypatch):
     plan = fact._jdf.queryExecution().optimizedPlan().toString()
     shuffled = plan[plan.index("RepartitionByExpression"):].splitlines()[1]
     assert "_shared0" in shuffled and "empresa" not in shuffled and "provincia" not in shuffled
+
+
+def test_the_stored_fact_leaves_out_its_hashed_id(spark):
+    from welltide.plans.jobs import fact_of
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    raw = decl_df(spark, [decl(idpozo=k, mes=m) for k in (1, 2) for m in (1, 2)])
+    raw.write.parquet(table_path(folder, "well_declarations"))
+    fact = fact_of(spark, folder)
+    assert "well_month_id" not in spark.read.parquet(*fact.inputFiles()).columns
+    assert sorted(fact.collect()) == sorted(build_well_month_fact(raw).collect()) and fact.count() == 4
